@@ -55,7 +55,8 @@ def revenue_correlations(
 ) -> DataFrame:
     """One row: how monthly neighbourhood revenue correlates with each census measure, by output name."""
     census = broadcast_if_small(lgas.select(F.col("lga_name").alias(_AREA), *measures.values()))
-    return mart.join(census, _AREA).agg(*(correlation(_REVENUE, column).alias(name) for name, column in measures.items()))
+    correlations = (correlation(_REVENUE, column).alias(name) for name, column in measures.items())
+    return mart.join(census, _AREA).agg(*correlations)
 
 
 def best_listing_mix(mart: DataFrame, listings: DataFrame, count: int = 5) -> DataFrame:

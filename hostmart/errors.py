@@ -29,6 +29,7 @@ class BuildFailedError(HostmartError):
     """Models failed. They and the models that depend on them keep their earlier tables."""
 
     def __init__(self, failed: dict[str, BaseException], skipped: list[str]) -> None:
-        super().__init__(f"failed models: {sorted(failed)}; not built because of them: {sorted(skipped)}")
+        reasons = "; ".join(f"{name} failed: {error}" for name, error in failed.items())
+        super().__init__(f"{reasons}; not built because of that: {', '.join(sorted(skipped)) or 'nothing'}")
         self.failed = failed
         self.skipped = skipped

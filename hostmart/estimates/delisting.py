@@ -32,10 +32,11 @@ def score_last_known_month(panel: DataFrame) -> DataFrame:
     Training rows are counted per combination of signs first, so the fit reads a table of fixed size.
     """
     rows = materialize(_signs_and_outcomes(panel))
-    scoring_month = F.add_months(F.lit(latest_month(rows)), -1)
+    scoring_month = F.add_months(latest_month(rows), -1)
     cells = materialize(rows.where(F.col("month_start") < scoring_month).groupBy(*SIGNS, "gone").count())
     probability = _fitted_probability(cells.withColumn("label", F.col("gone").cast("double")))
-    return rows.where(F.col("month_start") == scoring_month).select(*PANEL_KEY, "gone", probability.alias("probability"))
+    scored = rows.where(F.col("month_start") == scoring_month)
+    return scored.select(*PANEL_KEY, "gone", probability.alias("probability"))
 
 
 def _signs_and_outcomes(panel: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def predict_latest_prices(panel: DataFrame) -> DataFrame:
 
     Rows with equal features are averaged first. The fit is the same, and its iterations read only these cells.
     """
-    latest = F.lit(latest_month(panel))
+    latest = latest_month(panel)
     cells = materialize(
         panel.where((F.col("month_start") < latest) & F.col("price").isNotNull())
         .groupBy(*FEATURES)
@@ -33,7 +33,7 @@ def predict_latest_prices(panel: DataFrame) -> DataFrame:
     if lowest == highest:
         predicted = F.exp(F.lit(lowest))
     else:
-        ridge = LinearRegression(weightCol="weight", regParam=_PRIOR_ROWS / rows, standardization=False, tol=1e-5)
+        ridge = LinearRegression(weightCol="weight", regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=25)
         listings = ridge.fit(_with_features(cells)).transform(_with_features(listings))
         predicted = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return listings.select("listing_id", "month_start", "price", predicted.alias("predicted_price"))

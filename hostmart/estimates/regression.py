@@ -49,7 +49,11 @@ def _sums_of_products(panel: DataFrame, census_medians: DataFrame) -> dict[tuple
     cells = (
         panel.where("is_active AND revenue IS NOT NULL")
         .groupBy(census_key("lga_code").alias(CENSUS_KEY), "accommodates")
-        .agg(F.count("*").cast(_EXACT).alias("size"), F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"))
+        .agg(
+            F.count("*").cast(_EXACT).alias("size"),
+            F.sum(cents).alias("cents"),
+            F.sum(cents * cents).alias("squares"),
+        )
         .join(broadcast_if_small(census_medians), CENSUS_KEY)
         .withColumn("intercept", F.lit(1))
         .dropna(subset=list(TERMS))

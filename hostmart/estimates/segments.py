@@ -18,7 +18,7 @@ Centres = Sequence[Sequence[float]]
 
 def segment_listings(panel: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """The active, fully measured listings of the latest month, each with a segment number from 0."""
-    is_current = F.col("is_active") & (F.col("month_start") == F.lit(latest_month(panel)))
+    is_current = F.col("is_active") & (F.col("month_start") == latest_month(panel))
     listings = panel.where(is_current).where(" AND ".join(f"{name} >= 0" for name in MEASURES))
     listings = listings.withColumn("point", _standardised_point(listings))
     points = materialize(listings.groupBy("point").count())
@@ -28,10 +28,9 @@ def segment_listings(panel: DataFrame, segments: int = 5, seed: int = 1) -> Data
 
 def _standardised_point(listings: DataFrame) -> Column:
     axes = [scale(name).cast("double") for name, scale in MEASURES.items()]
-    moments = listings.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes))
-    return F.array(
-        *((axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, moments.first()))
-    )
+    moments = (F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)
+    scales = zip(axes, listings.agg(*moments).first())
+    return F.array(*((axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in scales))
 
 
 def _fit_centres(points: DataFrame, segments: int, seed: int) -> Centres:

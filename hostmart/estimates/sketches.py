@@ -19,9 +19,10 @@ def distinct_hosts_and_listings(deliveries: DataFrame, relative_error: float = 0
         F.approx_count_distinct(F.nullif(column, F.lit(MISSING)), relative_error).alias(name)
         for column, name in (("host_id", "hosts"), ("listing_id", "listings"))
     )
+    scope = F.get(F.lit(_SCOPES), F.grouping_id().cast("int"))
     return (
         rows.cube("area", "delivery_date")
-        .agg(F.get(F.lit(_SCOPES), F.grouping_id().cast("int")).alias("scope"), F.count("*").alias("row_count"), *estimates)
+        .agg(scope.alias("scope"), F.count("*").alias("row_count"), *estimates)
         .select("scope", "area", "delivery_date", "row_count", "hosts", "listings")
     )
 

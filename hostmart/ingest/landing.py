@@ -19,10 +19,11 @@ _LINES_PER_PIECE = 500
 
 def listing_rows(records: DataFrame) -> DataFrame:
     """The usable CSV records as file_name, record_no and the listing columns; empty fields are missing values."""
-    return records.where(F.col("values").isNotNull()).selectExpr(
+    fields = {name: f"get(values, {position})" for position, name in enumerate(LISTING_COLUMNS)}
+    return records.where("values IS NOT NULL").selectExpr(
         "file_name",
         "record_no",
-        *(f"if(values[{i}] != '', values[{i}], '{MISSING}') AS {name}" for i, name in enumerate(LISTING_COLUMNS)),
+        *(f"if({field} != '', {field}, '{MISSING}') AS {name}" for name, field in fields.items()),
     )
 
 
@@ -82,13 +83,11 @@ def load_landing_folder(warehouse: Warehouse, folder: LandingFolder, delivery_da
         return named.withColumn("delivery_date", F.lit(delivery_date))
 
     incomplete = as_delivered(audit.where("status = 'missing_columns'").select("file_name", "missing_columns"))
-    too_wide = as_delivered(
-        records.where("has_columns AND record_no > 0 AND values IS NULL").select("file_name", "record_no", "record")
-    )
+    too_wide = as_delivered(records.selectExpr("file_name", "record_no", "too_wide AS record").dropna())
     added, _, _ = run_together(
         warehouse.spark,
         lambda: load_deliveries(warehouse, as_delivered(listing_rows(records))),
-        lambda: quarantine(warehouse, "files_lacking_columns", incomplete, key=DELIVERED_FILE),
+        lambda: quarantine(warehouse, "files_lacking_columns", incomplete),
         lambda: quarantine(warehouse, "records_with_extra_fields", too_wide),
     )
     folder.archive(audit.where("status != 'missing_columns'"))

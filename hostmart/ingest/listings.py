@@ -1,11 +1,10 @@
 """Loading delivered listing rows: the first arrival of each listing and scrape date wins."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmart.functions.parsing import iso_date
+from hostmart.operators.calendar import in_months_of, latest
 from hostmart.operators.keys import first_per_key, new_keys_only
 from hostmart.schema import (
     ARRIVAL_ORDER,
@@ -76,30 +75,29 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 def append_new_keys(table: StoredTable, rows: DataFrame) -> DataFrame:
     """Append first arrivals to a table that is partitioned by scrape_month, and return the rows added."""
     added = new_keys_only(rows, stored_in_same_months(table, rows), LISTING_KEY, ARRIVAL_ORDER)
-    return table.append(added.withColumn("scrape_month", scrape_month()))
+    return table.append(with_scrape_month(added))
 
 
 def stored_in_same_months(table: StoredTable, rows: DataFrame) -> DataFrame:
     """The only stored rows that can share a key with `rows`; other partitions are never opened."""
     if table.is_empty:
         return table.read()
-    months = [month for (month,) in rows.select(scrape_month()).distinct().collect()]
-    return table.read().where(F.col("scrape_month").isin(months))
+    return in_months_of(with_scrape_month(rows), table.read(), "scrape_month")
 
 
-def scrape_month() -> Column:
-    """The partition of a raw listing row: yyyy-MM, or 'undated'."""
-    return F.when(iso_date("scraped_date").isNotNull(), F.substring("scraped_date", 1, 7)).otherwise("undated")
+def with_scrape_month(rows: DataFrame) -> DataFrame:
+    """Add the partition of a raw listing row: yyyy-MM, or 'undated'."""
+    is_dated = iso_date("scraped_date").isNotNull()
+    return rows.withColumn("scrape_month", F.when(is_dated, F.substring("scraped_date", 1, 7)).otherwise("undated"))
 
 
-def quarantine(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str] = ARRIVAL_ORDER) -> None:
-    """Keep refused input in a quarantine table, once per key however often it is offered."""
-    table = warehouse.table("quarantine", name, partition_by="delivery_date")
-    rows = first_per_key(rows, key, key)
-    table.append(rows.join(table.read(), list(key), "left_anti") if table.exists else rows)
+def quarantine(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Keep refused input in a quarantine table, each row once however often it is offered."""
+    table = warehouse.table("quarantine", name, rows.schema.toNullable(), partition_by="delivery_date")
+    table.append(rows.distinct().subtract(table.read()))
 
 
 def split_off_latest_delivery(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows delivered before the latest delivery_date, and those delivered on it."""
-    day, latest = F.col("delivery_date"), F.lit(deliveries.agg(F.max("delivery_date")).first()[0])
-    return deliveries.where(day < latest), deliveries.where(day == latest)
+    day, last_day = F.col("delivery_date"), latest(deliveries, "delivery_date")
+    return deliveries.where(day < last_day), deliveries.where(day == last_day)

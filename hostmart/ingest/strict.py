@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostmart.ingest.listings import checked_text, quarantine, scrape_month, stored_in_same_months
+from hostmart.ingest.listings import checked_text, quarantine, stored_in_same_months, with_scrape_month
 from hostmart.operators.claims import refused_claimants
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.schema import DELIVERED_FILE, LISTING_KEY
@@ -28,8 +28,8 @@ def append_whole_files(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
     refused = report.where("status NOT IN ('loaded', 'already_loaded')").select(*_FILE, "status")
     run_together(
         warehouse.spark,
-        lambda: table.append(loaded.withColumn("scrape_month", scrape_month())),
-        lambda: quarantine(warehouse, "refused_files", refused, key=refused.columns),
+        lambda: table.append(with_scrape_month(loaded)),
+        lambda: quarantine(warehouse, "refused_files", refused),
     )
     return report
 

@@ -76,7 +76,7 @@ def listing_churn(panel: DataFrame) -> DataFrame:
             F.count_if("leaves").alias("leaving_listings"),
         )
     )
-    outcome_is_known = F.col("month_start") < F.lit(latest_month(churn))
+    outcome_is_known = F.col("month_start") < latest_month(churn)
     return churn.withColumn("leaving_listings", F.when(outcome_is_known, F.col("leaving_listings")))
 
 

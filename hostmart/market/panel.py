@@ -1,7 +1,5 @@
 """The monthly panel: one clean row per listing and calendar month."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from hostmart.functions.parsing import amount, whole_number
 from hostmart.functions.text import UNKNOWN, if_missing, is_known, is_set, tidy_name
 from hostmart.ingest.listings import accepted_rows
 from hostmart.models.bronze import dated_rows
+from hostmart.operators.calendar import in_months_of, latest
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.operators.keys import first_per_key
 from hostmart.schema import ARRIVAL_ORDER
@@ -64,13 +63,13 @@ def panel_of_sources(spark: SparkSession, data_dir: str, lga_codes: bool = False
     return with_lga_code(panel, read_table(spark, data_dir, "lga_codes")) if lga_codes else panel
 
 
-def latest_month(panel: DataFrame) -> date | None:
-    return panel.agg(F.max("month_start")).first()[0]
+def latest_month(panel: DataFrame) -> Column:
+    return latest(panel, "month_start")
 
 
 def last_twelve_months(panel: DataFrame) -> DataFrame:
     """The twelve calendar months that end with the panel's latest. A stored panel skips all other months."""
-    return panel.where(F.col("month_start") > F.add_months(F.lit(latest_month(panel)), -12))
+    return panel.where(F.col("month_start") > F.add_months(latest_month(panel), -12))
 
 
 def panel_table(warehouse: Warehouse) -> StoredTable:
@@ -85,23 +84,17 @@ def merge_into_panel(table: StoredTable, candidates: DataFrame) -> DataFrame:
     """
     candidates = materialize(candidates)
     stored = table.read() if table.exists else candidates.limit(0)
-    previous = _in_months_of(candidates, stored).selectExpr(*PANEL_KEY, "updated_at AS previous_updated_at")
+    previous = in_months_of(candidates, stored, "month_start")
+    action = F.when(F.col("previous_updated_at").isNull(), "insert").otherwise("update")
     changes = materialize(
-        candidates.join(previous, PANEL_KEY, "left")
+        candidates.join(previous.selectExpr(*PANEL_KEY, "updated_at AS previous_updated_at"), PANEL_KEY, "left")
         .where("previous_updated_at IS NULL OR updated_at > previous_updated_at")
-        .selectExpr(
-            *candidates.columns, "if(previous_updated_at IS NULL, 'insert', 'update') AS action", "previous_updated_at"
-        )
+        .select(*candidates.columns, action.alias("action"), "previous_updated_at")
     )
-    unchanged = _in_months_of(changes, stored).join(changes, PANEL_KEY, "left_anti")
+    unchanged = in_months_of(changes, stored, "month_start").join(changes, PANEL_KEY, "left_anti")
     table.replace_partitions(unchanged.unionByName(changes.select(*candidates.columns)))
     return changes
 
 
-def _in_months_of(rows: DataFrame, panel: DataFrame) -> DataFrame:
-    months = [month for (month,) in rows.select("month_start").distinct().collect()]
-    return panel.where(F.col("month_start").isin(months))
-
-
 def _name(column: str) -> Column:
     return if_missing(column, UNKNOWN, otherwise=tidy_name(column))

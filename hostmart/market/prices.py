@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hostmart.functions.arithmetic import mean_amount
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.operators.quantiles import grouped_histogram, quantile
+from hostmart.operators.rollup import credit_entities, distinct_entities, rollup_depth
 from hostmart.sources.scratch import materialize
 
-_ROLLUP_LEVELS = ("lga_code", "room_type", "property_type")
+_LEVELS = ("lga_code", "room_type", "property_type")
 _PEER_GROUP = ["month_start", "area", "room_type"]
 
 
@@ -24,28 +25,33 @@ def price_rollup(facts: DataFrame, room_types: DataFrame, property_types: DataFr
         .join(broadcast_if_small(room_types), "room_id", "left")
         .join(broadcast_if_small(property_types), "property_id", "left")
     )
-    depths = [["month_year", *_ROLLUP_LEVELS[:depth]] for depth in range(len(_ROLLUP_LEVELS) + 1)]
+    finest = ["month_year", *_LEVELS]
+    parts = named.groupBy(*finest).agg(
+        F.count("*").alias("rows"), F.sum("price").alias("prices"), F.count("price").alias("priced")
+    )
+    for entity in ("listing_id", "host_id"):
+        parts = parts.unionByName(credit_entities(named, entity, ["month_year"], _LEVELS), allowMissingColumns=True)
     return (
-        named.groupingSets(depths, "month_year", *_ROLLUP_LEVELS)
+        parts.groupingSets([finest[: depth + 1] for depth in range(len(finest))], *finest)
         .agg(
-            (len(_ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("listing_id").alias("listings"),
-            F.count_distinct("host_id").alias("hosts"),
-            mean_amount(F.sum("price"), F.count("price")).alias("avg_price"),
+            rollup_depth(_LEVELS).alias("depth"),
+            F.sum("rows").alias("fact_rows"),
+            distinct_entities("listing_id", _LEVELS).alias("listings"),
+            distinct_entities("host_id", _LEVELS).alias("hosts"),
+            mean_amount(F.sum("prices"), F.sum("priced")).alias("avg_price"),
         )
-        .select("month_year", "depth", *_ROLLUP_LEVELS, "fact_rows", "listings", "hosts", "avg_price")
+        .select("month_year", "depth", *_LEVELS, "fact_rows", "listings", "hosts", "avg_price")
     )
 
 
 def price_outliers(panel: DataFrame, min_peers: int = 10, spreads: int = 3) -> DataFrame:
     """Prices more than `spreads` interquartile ranges outside the quartiles of their area, room type and month."""
     priced = priced_rows(panel)
-    quartiles = materialize(
-        grouped_histogram(priced.groupBy(*_PEER_GROUP, "price").count(), _PEER_GROUP, "price", "count")
-        .agg(F.sum("count").alias("peers"), quantile("price", "0.25").alias("q1"), quantile("price", "0.75").alias("q3"))
-        .where(F.col("peers") >= min_peers)
+    histogram = priced.groupBy(*_PEER_GROUP, "price").count()
+    groups = grouped_histogram(histogram, _PEER_GROUP, "price", "count").agg(
+        F.sum("count").alias("peers"), quantile("price", "0.25").alias("q1"), quantile("price", "0.75").alias("q3")
     )
+    quartiles = materialize(groups.where(F.col("peers") >= min_peers))
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     side = F.when(price > q3 + (q3 - q1) * spreads, "high").when(price < q1 - (q3 - q1) * spreads, "low")
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hostmart.ingest.listings import accepted_rows, split_off_latest_delivery
 from hostmart.market import areas, hosts, prices
 from hostmart.market.panel import merge_into_panel, monthly_panel, panel_of_sources, panel_table, with_lga_code
-from hostmart.models.direct import DirectModels
+from hostmart.models.direct import FACT_INPUTS, REVENUE_INPUTS, DirectModels
+from hostmart.schema import ARRIVAL_ORDER
 from hostmart.sources.scratch import materialize
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
@@ -83,10 +84,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly listing counts and prices from the star schema, with subtotals by LGA, room and property type."""
-    models = DirectModels(spark, data_dir, store_raw=True)
+    models = DirectModels(spark, data_dir, shared=FACT_INPUTS)
     return prices.price_rollup(models["fact_listing"], models["dim_room_type"], models["dim_property_type"])
 
 
 def _panel_and_homes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    models = DirectModels(spark, data_dir, store_raw=True)
+    models = DirectModels(spark, data_dir, shared=REVENUE_INPUTS + ARRIVAL_ORDER)
     return monthly_panel(models["raw_listing"]), hosts.host_homes(models["bronze_listing"], models["raw_lga_suburbs"])

@@ -1,6 +1,5 @@
 """Every model of the warehouse: where it lives, what it is built from, and how it is published."""
 
-import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +25,7 @@ class Model:
     transform: Callable[..., DataFrame]
     kind: str = "table"
     rejects: Callable[[DataFrame], DataFrame] | None = None
+    takes_conventions: bool = False
 
     @property
     def view_name(self) -> str:
@@ -34,7 +34,7 @@ class Model:
 
     def rows(self, *inputs: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
         """The model over the given inputs, not yet stored."""
-        if "conventions" in inspect.signature(self.transform).parameters:
+        if self.takes_conventions:
             return self.transform(*inputs, conventions=conventions)
         return self.transform(*inputs)
 
@@ -49,7 +49,7 @@ class Model:
         rows = self.rows(*inputs, conventions=conventions)
         if self.kind == "view":
             rows.createOrReplaceTempView(self.view_name)
-            return warehouse.spark.table(self.view_name)
+            return rows
         writes = [partial(warehouse.table(self.layer, self.name).replace, rows, label)]
         if self.rejects:
             writes.append(partial(warehouse.table("quarantine", self.name).replace, self.rejects(inputs[0]), label))
@@ -64,54 +64,42 @@ def _snapshot_of_raw(raw: DataFrame) -> DataFrame:
     return snapshot.listing_snapshot(bronze.dated_rows(raw))
 
 
-_malformed_numbers = partial(silver.malformed_cells, readers=silver.NUMBER_READERS)
-_malformed_host_dates = partial(silver.malformed_cells, readers=silver.HOST_READERS)
-
-# In dependency order: a model stands after all of its inputs.
-MODELS = {
-    model.name: model
-    for model in (
-        Model("bronze_listing", "bronze", ("raw_listing",), bronze.bronze_listing, rejects=bronze.undated_rows),
-        Model("bronze_suburb", "bronze", ("raw_lga_suburbs",), bronze.bronze_suburb),
-        Model("bronze_lga_codes", "bronze", ("raw_lga_codes",), _unchanged),
-        Model("bronze_census_g01", "bronze", ("raw_census_g01",), _unchanged),
-        Model("bronze_census_g02", "bronze", ("raw_census_g02",), _unchanged),
-        Model(SNAPSHOT, "silver", ("raw_listing",), _snapshot_of_raw),
-        Model(
-            "silver_listing",
-            "silver",
-            ("bronze_listing", "bronze_lga_codes"),
-            silver.silver_listing,
-            rejects=_malformed_numbers,
-        ),
-        Model(
-            "silver_host",
-            "silver",
-            ("bronze_listing", "raw_lga_suburbs", "bronze_lga_codes"),
-            silver.silver_host,
-            rejects=_malformed_host_dates,
-        ),
-        Model("dim_listing", "gold", ("silver_listing",), _unchanged),
-        Model("dim_host", "gold", ("silver_host",), _unchanged),
-        Model("dim_lga", "gold", ("bronze_census_g01", "bronze_census_g02", "bronze_lga_codes"), star.dim_lga),
-        Model("dim_property_type", "gold", (SNAPSHOT,), star.dim_property_type),
-        Model("dim_room_type", "gold", ("bronze_listing",), star.dim_room_type),
-        Model("dim_suburb", "gold", ("bronze_suburb", "bronze_lga_codes"), star.dim_suburb),
-        Model("fact_listing", "gold", ("dim_listing", "dim_property_type", "dim_room_type"), star.fact_listing),
-        Model(
-            "mart_listing_neighbourhood",
-            "gold",
-            ("dim_listing", "dim_host"),
-            marts.mart_listing_neighbourhood,
-            kind="view",
-        ),
-        Model("mart_property_type", "gold", ("dim_listing", "dim_host"), marts.mart_property_type, kind="view"),
-        Model(
-            "mart_host_neighbourhood",
-            "gold",
-            ("dim_host", "fact_listing"),
-            marts.mart_host_neighbourhood,
-            kind="view",
-        ),
-    )
-}
+def _mart(name: str, inputs: tuple[str, ...], transform: Callable[..., DataFrame]) -> Model:
+    return Model(name, "gold", inputs, transform, kind="view", takes_conventions=True)
+
+
+# A model stands after all of its inputs.
+_IN_DEPENDENCY_ORDER = (
+    Model("bronze_listing", "bronze", ("raw_listing",), bronze.bronze_listing, rejects=bronze.undated_rows),
+    Model("bronze_suburb", "bronze", ("raw_lga_suburbs",), bronze.bronze_suburb, takes_conventions=True),
+    Model("bronze_lga_codes", "bronze", ("raw_lga_codes",), _unchanged),
+    Model("bronze_census_g01", "bronze", ("raw_census_g01",), _unchanged),
+    Model("bronze_census_g02", "bronze", ("raw_census_g02",), _unchanged),
+    Model(SNAPSHOT, "silver", ("raw_listing",), _snapshot_of_raw),
+    Model(
+        "silver_listing",
+        "silver",
+        ("bronze_listing", "bronze_lga_codes"),
+        silver.silver_listing,
+        rejects=partial(silver.malformed_cells, readers=silver.NUMBER_READERS),
+        takes_conventions=True,
+    ),
+    Model(
+        "silver_host",
+        "silver",
+        ("bronze_listing", "raw_lga_suburbs", "bronze_lga_codes"),
+        silver.silver_host,
+        rejects=partial(silver.malformed_cells, readers=silver.HOST_READERS),
+    ),
+    Model("dim_listing", "gold", ("silver_listing",), _unchanged),
+    Model("dim_host", "gold", ("silver_host",), _unchanged),
+    Model("dim_lga", "gold", ("bronze_census_g01", "bronze_census_g02", "bronze_lga_codes"), star.dim_lga),
+    Model("dim_property_type", "gold", (SNAPSHOT,), star.dim_property_type),
+    Model("dim_room_type", "gold", ("bronze_listing",), star.dim_room_type),
+    Model("dim_suburb", "gold", ("bronze_suburb", "bronze_lga_codes"), star.dim_suburb),
+    Model("fact_listing", "gold", ("dim_listing", "dim_property_type", "dim_room_type"), star.fact_listing),
+    _mart("mart_listing_neighbourhood", ("dim_listing", "dim_host"), marts.mart_listing_neighbourhood),
+    _mart("mart_property_type", ("dim_listing", "dim_host"), marts.mart_property_type),
+    _mart("mart_host_neighbourhood", ("dim_host", "fact_listing"), marts.mart_host_neighbourhood),
+)
+MODELS = {model.name: model for model in _IN_DEPENDENCY_ORDER}

@@ -1,36 +1,53 @@
 """Models computed straight from a folder of sources, for runs that have no warehouse behind them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.conventions import ESTABLISHED, Conventions
 from hostmart.ingest.listings import first_arrivals
 from hostmart.ingest.lookups import as_raw_table
 from hostmart.models.catalog import MODELS, RAW_PREFIX
+from hostmart.schema import LISTING_KEY, LISTING_KIND
 from hostmart.sources.scratch import materialize
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 
+# The raw columns behind the host weights, the marts' revenue, all their measures, and the facts.
+WEIGHT_INPUTS = ("host_id", "host_neighbourhood", "host_is_superhost")
+REVENUE_INPUTS = (*WEIGHT_INPUTS, "listing_neighbourhood", "price", "has_availability", "availability_30")
+MEASURE_INPUTS = (*REVENUE_INPUTS, "review_scores_rating")
+FACT_INPUTS = ("host_id", "listing_neighbourhood", *LISTING_KIND, "price", "delivery_date")
+
 
 class DirectModels(dict[str, DataFrame]):
     """Maps the name of a model or raw table to its rows, planning each when it is first asked for.
 
-    A run that reads the listings more than once sets `store_raw`, so that first arrivals are picked only once.
+    A run that reads the listings more than once names the raw columns that it uses in `shared`. First arrivals
+    are then picked once and only those columns are stored; using any other fails instead of giving nulls.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, store_raw: bool = False, conventions: Conventions = ESTABLISHED
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        shared: Sequence[str] = (),
+        conventions: Conventions = ESTABLISHED,
     ) -> None:
         super().__init__()
         self._spark = spark
         self._data_dir = data_dir
-        self._store_raw = store_raw
+        self._shared = shared
         self._conventions = conventions
 
     def __missing__(self, name: str) -> DataFrame:
         if name in MODELS:
             self[name] = MODELS[name].rows(*self._inputs(name), conventions=self._conventions)
+        elif name == "raw_listing":
+            self[name] = self._raw_listing()
         else:
-            self[name] = self._raw_table(name.removeprefix(RAW_PREFIX))
+            source = name.removeprefix(RAW_PREFIX)
+            self[name] = as_raw_table(read_table(self._spark, self._data_dir, source), source)
         return self[name]
 
     def publish(self, name: str) -> DataFrame:
@@ -41,8 +58,15 @@ class DirectModels(dict[str, DataFrame]):
     def _inputs(self, name: str) -> list[DataFrame]:
         return [self[source] for source in MODELS[name].inputs]
 
-    def _raw_table(self, name: str) -> DataFrame:
-        if name != "listing":
-            return as_raw_table(read_table(self._spark, self._data_dir, name), name)
+    def _raw_listing(self) -> DataFrame:
         rows = first_arrivals(read_table(self._spark, self._data_dir, DELIVERIES))
-        return materialize(rows) if self._store_raw else rows
+        if not self._shared:
+            return rows
+        kept = {*LISTING_KEY, *self._shared}
+        stored = materialize(rows.selectExpr(*(name for name in rows.columns if name in kept)))
+        return stored.selectExpr(
+            *(
+                name if name in kept else f"CAST(raise_error('{name} is not a shared column') AS {kind}) AS {name}"
+                for name, kind in rows.dtypes
+            )
+        )

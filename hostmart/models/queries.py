@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.conventions import CORRECTED
 from hostmart.models import bronze, marts, snapshot
-from hostmart.models.direct import DirectModels
+from hostmart.models.direct import FACT_INPUTS, MEASURE_INPUTS, REVENUE_INPUTS, WEIGHT_INPUTS, DirectModels
+from hostmart.schema import LISTING_COLUMNS, LISTING_KIND
 from hostmart.sources.warehouse import Warehouse
 
 
@@ -26,12 +27,12 @@ def listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and typed listing rows with their LGA code; unreadable numbers go to quarantine."""
-    return DirectModels(spark, data_dir, store_raw=True).publish("silver_listing")
+    return DirectModels(spark, data_dir, shared=LISTING_COLUMNS).publish("silver_listing")
 
 
 def silver_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned host fields of every listing row with the host's LGA; unreadable dates go to quarantine."""
-    return DirectModels(spark, data_dir, store_raw=True).publish("silver_host")
+    return DirectModels(spark, data_dir, shared=(*WEIGHT_INPUTS, "host_name", "host_since")).publish("silver_host")
 
 
 def dim_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,36 +67,36 @@ def dim_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly listing facts with keys to host, LGA, property type and room type."""
-    return DirectModels(spark, data_dir, store_raw=True).publish("fact_listing")
+    return DirectModels(spark, data_dir, shared=FACT_INPUTS).publish("fact_listing")
 
 
 def neighbourhood_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity, prices, hosts, reviews, stays and revenue per neighbourhood."""
-    models = DirectModels(spark, data_dir, store_raw=True)
+    models = DirectModels(spark, data_dir, shared=MEASURE_INPUTS)
     return marts.neighbourhood_kpis(models["dim_listing"], models["dim_host"])
 
 
 def property_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month changes in active and inactive listings per kind of listing."""
-    models = DirectModels(spark, data_dir, store_raw=True)
+    models = DirectModels(spark, data_dir, shared=(*REVENUE_INPUTS, *LISTING_KIND))
     return marts.property_type_changes(models["dim_listing"], models["dim_host"])
 
 
 def mart_listing_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart per listing neighbourhood."""
-    return DirectModels(spark, data_dir, store_raw=True).publish("mart_listing_neighbourhood")
+    return DirectModels(spark, data_dir, shared=MEASURE_INPUTS).publish("mart_listing_neighbourhood")
 
 
 def mart_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart per property type, room type and number of guests."""
-    return DirectModels(spark, data_dir, store_raw=True).publish("mart_property_type")
+    return DirectModels(spark, data_dir, shared=(*MEASURE_INPUTS, *LISTING_KIND)).publish("mart_property_type")
 
 
 def mart_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart per host neighbourhood."""
-    return DirectModels(spark, data_dir, store_raw=True).publish("mart_host_neighbourhood")
+    return DirectModels(spark, data_dir, shared=(*FACT_INPUTS, "host_neighbourhood")).publish("mart_host_neighbourhood")
 
 
 def corrected_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood mart with each scrape counted once, calendar order and true percentage changes."""
-    return DirectModels(spark, data_dir, store_raw=True, conventions=CORRECTED)["mart_listing_neighbourhood"]
+    return DirectModels(spark, data_dir, shared=MEASURE_INPUTS, conventions=CORRECTED)["mart_listing_neighbourhood"]

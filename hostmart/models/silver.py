@@ -26,12 +26,17 @@ ALL_READERS: Readers = {"scraped_date": iso_date, **HOST_READERS, **NUMBER_READE
 DEFAULT_HOST_SINCE = "01/01/2000"
 
 
+def with_listing_lga(rows: DataFrame, lga_codes: DataFrame) -> DataFrame:
+    """Add the lga_code of the listing's neighbourhood. A row is repeated for every code of that name."""
+    return lookup_by_name(rows, "listing_neighbourhood", lga_codes, "lga_name", "lga_code")
+
+
 def silver_listing(bronze: DataFrame, lga_codes: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
     """Typed listing rows, one for each LGA code that bears the name of the listing's neighbourhood."""
     score_sources = {score: score for score in SCORE_COLUMNS}
     if not conventions.own_value_score:
         score_sources["review_scores_value"] = "review_scores_communication"
-    return lookup_by_name(bronze, "listing_neighbourhood", lga_codes, "lga_name", "lga_code").select(
+    return with_listing_lga(bronze, lga_codes).select(
         "transaction_id",
         "listing_id",
         month_label("scraped_date").alias("date"),

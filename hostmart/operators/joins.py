@@ -43,13 +43,13 @@ def attach_key_totals(
     values = [name for name in totals.columns if name != key]
     totals = totals.where(F.col(key).isNotNull())
     hottest = totals.where(F.col(size) >= hot_key_rows).orderBy(F.desc(size)).limit(max_hot_keys)
-    salted_key = F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.concat_ws("#", key, spread_by))
+    is_hot = F.col(f"_hot_{size}").isNotNull()
     return (
-        rows.join(F.broadcast(hottest.select(key, F.struct(*values).alias("_hot"))), key, "left")
-        .withColumn("_key", salted_key)
-        .join(totals.select(F.col(key).alias("_key"), F.struct(*values).alias("_cold")), "_key", "left")
-        .withColumn("_totals", F.coalesce("_hot", "_cold"))
-        .select(*rows.columns, "_totals.*")
+        rows.join(F.broadcast(hottest.withColumnsRenamed({name: f"_hot_{name}" for name in values})), key, "left")
+        .withColumn("_key", F.when(is_hot, F.concat_ws("#", key, spread_by)).otherwise(F.col(key)))
+        .join(totals.withColumnRenamed(key, "_key"), "_key", "left")
+        .withColumns({name: F.when(is_hot, F.col(f"_hot_{name}")).otherwise(F.col(name)) for name in values})
+        .selectExpr(*rows.columns, *values)
     )
 
 

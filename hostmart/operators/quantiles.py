@@ -18,11 +18,11 @@ def grouped_histogram(histogram: DataFrame, keys: Sequence[str], value: str, cou
     """
     observations = F.sum(F.when(F.col(value).isNotNull(), F.col(count)))
     by_value = Window.partitionBy(*keys).orderBy(value)
-    return histogram.select(
-        "*",
-        observations.over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("_up_to_value"),
-        observations.over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_in_group"),
-    ).groupBy(*keys)
+    running_counts = {
+        "_up_to_value": observations.over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_in_group": observations.over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    return histogram.withColumns(running_counts).groupBy(*keys)
 
 
 def quantile(value: str, share: str) -> Column:

@@ -1,0 +1,37 @@
+"""Exact distinct counts that add up along a hierarchy.
+
+A rollup with count(distinct) shuffles every row once per depth and counted column. Here each entity is instead
+credited to the first of its finest groups within every coarser one, after which all depths are plain sums.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def credit_entities(rows: DataFrame, entity: str, keys: Sequence[str], levels: Sequence[str]) -> DataFrame:
+    """One row per finest group, with the entities credited to it at each depth as `<entity>_<depth>`."""
+    in_group_order = Window.partitionBy(*keys, entity).orderBy(*levels)
+    groups = (F.struct(*keys, *levels[:depth]) for depth in range(len(levels) + 1))
+    is_first = {
+        f"{entity}_{depth}": ~group.eqNullSafe(F.lag(group).over(in_group_order)) for depth, group in enumerate(groups)
+    }
+    return (
+        rows.select(*keys, *levels, entity)
+        .distinct()
+        .withColumns(is_first)
+        .groupBy(*keys, *levels)
+        .agg(*(F.count_if(name).alias(name) for name in is_first))
+    )
+
+
+def rollup_depth(levels: Sequence[str]) -> Column:
+    """In a rollup over `levels`: how many of them the current row is grouped by."""
+    return len(levels) - F.bit_count(F.grouping_id())
+
+
+def distinct_entities(entity: str, levels: Sequence[str]) -> Column:
+    """Aggregate for a rollup over `credit_entities`: the number of different entities in the group."""
+    credits = (F.sum(f"{entity}_{depth}") for depth in range(len(levels) + 1))
+    return F.get(F.array(*credits), rollup_depth(levels))

@@ -33,14 +33,17 @@ def load_ledger(deliveries: DataFrame) -> DataFrame:
 def key_violations(deliveries: DataFrame) -> DataFrame:
     """The keys that are repeated or incomplete, with how often, in how many variants and when they came."""
     is_complete = is_known("listing_id") & is_known("scraped_date")
+    by_variant, by_file = [*LISTING_KEY, "values"], [*LISTING_KEY, *DELIVERED_FILE]
     return (
         _fingerprinted(listing_text(deliveries))
+        .groupingSets([by_variant, by_file], *by_variant, *DELIVERED_FILE)
+        .count()
         .groupBy(*LISTING_KEY)
         .agg(
             F.when(is_complete, "repeated_key").otherwise("missing_key").alias("problem"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("values").alias("variant_count"),
-            F.count_distinct(*DELIVERED_FILE).alias("file_count"),
+            F.sum(F.when(F.col("values").isNotNull(), F.col("count"))).alias("row_count"),
+            F.count("values").alias("variant_count"),
+            F.count("source_file").alias("file_count"),
             F.min("delivery_date").alias("first_delivery"),
             F.max("delivery_date").alias("last_delivery"),
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostmart.models.direct import DirectModels
+from hostmart.models.direct import FACT_INPUTS, WEIGHT_INPUTS, DirectModels
 from hostmart.models.silver import malformed_cells
 from hostmart.quality import deliveries, layers, places
 from hostmart.sources.source_files import DELIVERIES, read_table
@@ -32,12 +32,12 @@ def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the declared key of each model is from being unique."""
-    return layers.model_key_audit(DirectModels(spark, data_dir, store_raw=True))
+    return layers.model_key_audit(DirectModels(spark, data_dir, shared=FACT_INPUTS + WEIGHT_INPUTS))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of rows in every layer."""
-    return layers.layer_reconciliation(DirectModels(spark, data_dir, store_raw=True))
+    return layers.layer_reconciliation(DirectModels(spark, data_dir, shared=FACT_INPUTS + WEIGHT_INPUTS))
 
 
 def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:

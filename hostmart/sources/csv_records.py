@@ -9,8 +9,8 @@ Both readers return one row per record and one for each file itself (record_no 0
     file_name, record_no
     header       the file's column names, on row 0 only; null for a file without any record
     has_columns  whether the header holds every wanted column
-    record       the record as written
     values       the wanted columns in order; null if one is absent or the record has too many fields
+    too_wide     the record as written, if it has too many fields
 """
 
 from collections.abc import Sequence
@@ -47,27 +47,27 @@ def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     lines = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
     so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    continues = (F.col("earlier") + F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1
+    quotes_before = F.col("earlier") + F.sum("quotes").over(so_far) - F.col("quotes")
+    is_blank = ~F.col("continues") & F.col("line").isin("", "\r")
     marked = materialize(
         _with_total_of_earlier_blocks(lines, F.sum("quotes"))
-        .withColumn("starts", ~continues)
-        .where(~(F.col("starts") & F.col("line").isin("", "\r")))
+        .withColumn("continues", quotes_before % 2 == 1)
+        .withColumn("starts", ~F.col("continues") & ~is_blank)
         .withColumn("started", F.count_if("starts").over(so_far))
         .drop("earlier")
     )
-    numbered = _with_total_of_earlier_blocks(marked, F.count_if("starts")).withColumn(
-        "record_no", F.col("earlier") + F.col("started") - 1
-    )
-    records = _join_lines(numbered)
-    headers = records.where("record_no = 0")
-    layouts = materialize(_with_layout(headers, F.col("record"), columns).drop("record_no", "record"))
-    return _with_values(records.join(broadcast_if_small(layouts), "file_name"), columns)
+    numbered = _with_total_of_earlier_blocks(marked.where("starts OR continues"), F.count_if("starts"))
+    records = _join_lines(numbered.withColumn("record_no", F.col("earlier") + F.col("started") - 1))
+    headers = marked.select("file_name").distinct().join(records.where("record_no = 0"), "file_name", "left")
+    files = materialize(_with_layout(headers.fillna(0), F.col("record"), columns))
+    layouts = broadcast_if_small(files.drop("record_no", "record"))
+    return _with_values(records.where("record_no > 0").join(layouts, "file_name").unionByName(files), columns)
 
 
 def csv_line(columns: Sequence[str]) -> Column:
     """The columns as one CSV record with its line end. Nulls become empty fields."""
-    quoted = (f"""concat('"', replace(ifnull(string(`{name}`), ''), '"', '""'), '"')""" for name in columns)
-    return F.expr(f"concat(concat_ws(',', {', '.join(quoted)}), char(10))")
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
+    return F.concat(F.concat_ws(",", *map(_quote_if_needed, texts)), F.lit("\n"))
 
 
 def _with_total_of_earlier_blocks(lines: DataFrame, block_total: Column) -> DataFrame:
@@ -98,14 +98,15 @@ def _with_layout(files: DataFrame, first_record: Column, columns: Sequence[str])
 
 def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     picked = F.expr(f"array({', '.join(f'get(fields, positions[{i}])' for i in range(len(columns)))})")
-    is_usable = F.col("has_columns") & (F.col("record_no") > 0) & (F.size("fields") <= F.col("width"))
+    is_data = F.col("has_columns") & (F.col("record_no") > 0)
+    fits = F.size("fields") <= F.col("width")
     return records.withColumn("fields", _fields(F.col("record"))).select(
         "file_name",
         "record_no",
         F.when(F.col("record_no") == 0, F.col("header")).alias("header"),
         "has_columns",
-        "record",
-        F.when(is_usable, picked).alias("values"),
+        F.when(is_data & fits, picked).alias("values"),
+        F.when(is_data & ~fits, F.col("record")).alias("too_wide"),
     )
 
 
@@ -114,6 +115,11 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
+def _quote_if_needed(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

@@ -73,12 +73,9 @@ class FileSystem:
             origin.getFileSystem(self._settings), origin, self._files, self._path(target), False, self._settings
         )
 
-    def make_folder(self, path: str) -> None:
-        self._files.mkdirs(self._path(path))
-
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
         folder = self.qualify(f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self.make_folder(folder)
+        self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
         return folder

@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hostmart.functions.arithmetic import booked_nights, total
-from hostmart.functions.months import labelled_month
+from hostmart.functions.months import month_start
+from hostmart.functions.parsing import amount, iso_date, whole_number
 from hostmart.functions.text import is_set
 from hostmart.ingest.listings import accepted_rows, append_new_keys
-from hostmart.models.bronze import bronze_listing
-from hostmart.models.silver import silver_listing
-from hostmart.schema import RAW_SCHEMAS
+from hostmart.models.silver import with_listing_lga
+from hostmart.schema import LISTING_KEY
 from hostmart.sources.stored_table import StoredTable
 from hostmart.sources.warehouse import Warehouse
 
+_COUNTED_COLUMNS = (*LISTING_KEY, "listing_neighbourhood", "price", "has_availability", "availability_30")
+_COUNTED_SCHEMA = StructType([StructField(name, StringType()) for name in (*_COUNTED_COLUMNS, "scrape_month")])
+
 
 def activity_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("gold", "area_activity")
@@ -24,23 +28,25 @@ def add_deliveries(warehouse: Warehouse, deliveries: DataFrame, lga_codes: DataF
     The totals are labelled with the version of the record that they cover, so a stop between the two steps is
     made good by the next batch.
     """
-    counted = warehouse.table("silver", "counted_scrapes", RAW_SCHEMAS["listing"], partition_by="scrape_month")
+    counted = warehouse.table("silver", "counted_scrapes", _COUNTED_SCHEMA, partition_by="scrape_month")
     append_new_keys(counted, accepted_rows(deliveries))
     table = activity_table(warehouse)
     covered = int(table.label) if table.exists else 0
     if covered < counted.version:
-        parts = _as_totals(silver_listing(bronze_listing(counted.read(after_version=covered)), lga_codes))
+        parts = _as_totals(counted.read(after_version=covered), lga_codes)
         table.replace(_combine(parts.unionByName(table.read()) if table.exists else parts), str(counted.version))
 
 
-def _as_totals(listings: DataFrame) -> DataFrame:
+def _as_totals(scrapes: DataFrame, lga_codes: DataFrame) -> DataFrame:
+    """Each dated scrape, cleaned as in the silver layer, as the totals of a group of one."""
     is_active = is_set("has_availability")
-    price = F.when(is_active, F.col("price"))
-    stays = F.when(is_active, booked_nights(F.col("availability_30")))
-    return listings.select(
-        "listing_neighbourhood",
+    price = F.when(is_active, amount("price"))
+    stays = F.when(is_active, booked_nights(whole_number("availability_30")))
+    dated = scrapes.withColumn("day", iso_date("scraped_date")).where("day IS NOT NULL")
+    return with_listing_lga(dated, lga_codes).select(
+        F.lower("listing_neighbourhood").alias("listing_neighbourhood"),
         "lga_code",
-        labelled_month("date").alias("month_start"),
+        month_start("day").alias("month_start"),
         F.lit(1).alias("scrapes"),
         is_active.cast("int").alias("active_scrapes"),
         price.alias("min_price"),

@@ -34,19 +34,17 @@ class Inbox:
     def replay(self, deliveries: DataFrame, waves: int) -> Iterator[str]:
         """Land stored deliveries in up to `waves` spans of time, oldest first, pausing after each."""
         require_columns(deliveries, DELIVERY_SCHEMA.names, "the listing delivery")
+        deliveries = deliveries.to(DELIVERY_SCHEMA)
         day = F.unix_date("delivery_date")
         first, last = deliveries.agg(F.min(day), F.max(day)).first()
         if first is None:
-            self.files.make_folder(self.location)
-            yield self.location
+            deliveries.write.parquet(f"{self.location}/empty")
+            yield f"{self.location}/empty"
             return
         wave = F.format_string("%06d", F.floor((day - first) * waves / (last - first + 1)))
         staging = scratch_path(self.spark, "waves")
-        deliveries.to(DELIVERY_SCHEMA).withColumn("wave", wave).write.parquet(staging, partitionBy="wave")
-        for name in self.files.names(f"{staging}/wave=*"):
-            self.files.move(f"{staging}/{name}", f"{self.location}/{name}")
+        deliveries.withColumn("wave", wave).write.parquet(staging, partitionBy="wave")
+        files = FileSystem(self.spark, staging)
+        for name in files.names(f"{staging}/wave=*"):
+            files.move(f"{staging}/{name}", f"{self.location}/{name}")
             yield f"{self.location}/{name}"
-
-    @property
-    def files(self) -> FileSystem:
-        return FileSystem(self.spark, self.location)

@@ -34,9 +34,11 @@ def start_listing_history(warehouse: Warehouse, inbox: Inbox, every: str | None
 
 
 def start_area_activity(
-    warehouse: Warehouse, inbox: Inbox, lga_codes: DataFrame, every: str | None = None
+    warehouse: Warehouse, inbox: Inbox, every: str | None = None, lga_codes: DataFrame | None = None
 ) -> StreamingQuery:
-    """Keep monthly activity, price range, stays and revenue per neighbourhood current."""
+    """Keep monthly totals per neighbourhood current. The LGA codes default to those in the warehouse."""
+    if lga_codes is None:
+        lga_codes = warehouse.raw("lga_codes").read()
     return _start(
         warehouse,
         "area_activity",

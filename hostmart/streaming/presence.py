@@ -33,7 +33,10 @@ def presence_periods(deliveries: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
         .select("*", F.posexplode_outer("starts").alias("period", "start"))
         .withColumn("stop", F.coalesce(F.get("starts", F.col("period") + 1), F.size(days)))
         .selectExpr(
-            "listing_id", "days[start] AS first_seen", "days[stop - 1] AS last_seen", "bigint(stop - start) AS sightings"
+            "listing_id",
+            "days[start] AS first_seen",
+            "days[stop - 1] AS last_seen",
+            "bigint(stop - start) AS sightings",
         )
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hostmart.ingest.listings import accepted_rows
 from hostmart.models.bronze import dated_rows
+from hostmart.operators.calendar import earliest
 from hostmart.operators.keys import first_per_key
 from hostmart.operators.versions import with_validity
 from hostmart.schema import ARRIVAL_ORDER
@@ -39,8 +40,8 @@ def merge_versions(table: StoredTable, offered: DataFrame) -> None:
     """
     versions = first_per_key(offered, _KEY, ARRIVAL_ORDER)
     if table.exists:
-        oldest = offered.agg(F.date_format(F.min("valid_from"), _MONTH)).first()[0]
-        stored = table.read().where(F.col(_ENDS_IN) >= F.lit(oldest)).select(*_KEY, *_ATTRIBUTES)
+        oldest = F.date_format(earliest(offered, "valid_from"), _MONTH)
+        stored = table.read().where(F.col(_ENDS_IN) >= oldest).select(*_KEY, *_ATTRIBUTES)
         # Stored rows have no arrival and sort first. With at most two rows per listing and day left, one
         # shuffle by listing serves both this choice and the validity periods.
         both = versions.unionByName(stored, allowMissingColumns=True).repartition("listing_id")
