@@ -1,10 +1,13 @@
-"""Comparing results without regard to row order."""
+"""Looking at results and plans. Rows are compared without regard to their order."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.plain_sql import standalone_sql
 
@@ -28,16 +31,35 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(columns: list[tuple[str, str]], rows: list[tuple], data_dir: str, name: str) -> None:
     """The same columns, types and rows as the plain SQL statement of this name."""
     with connect(data_dir) as connection:
         expected = connection.sql(standalone_sql(name))
         types = [_SPARK_TYPES.get(text, text) for text in (str(type_).lower() for type_ in expected.types)]
-        assert rows.dtypes == list(zip(expected.columns, types))
+        assert columns == list(zip(expected.columns, types))
         assert_same_rows(rows, expected.fetchall())
 
 
