@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hostmart.conventions import CORRECTED, ESTABLISHED
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.job(Warehouse(start_session(), options.warehouse), options)
-    except HostmartError as error:
+    except (HostmartError, AnalysisException) as error:
         raise SystemExit(f"hostmart: {error}") from error
 
 
