@@ -14,7 +14,8 @@ from hostmart.ingest.listings import accepted_rows
 from hostmart.ingest.lookups import load_lookup_tables
 from hostmart.market.panel import merge_into_panel, monthly_panel, panel_table, with_lga_code
 from hostmart.models.catalog import MODELS
-from hostmart.plans.build import StoredModels, build_models, build_summary
+from hostmart.models.stored import StoredModels
+from hostmart.plans.build import build_models, build_summary
 from hostmart.plans.loads import first_load, read_deliveries, refresh
 from hostmart.plans.report import write_report
 from hostmart.quality.layers import layer_reconciliation, model_key_audit
@@ -66,13 +67,13 @@ def _load_lookups(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build the models from the raw tables."""
-    _show(build_summary(build_models(warehouse, options.models, options.conventions)))
+    _show(build_summary(build_models(warehouse, options.models, options.conventions, options.incremental)))
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Take in the delivery and any new lookup sources of a folder, then rebuild the models."""
     delivery = read_deliveries(warehouse, options.sources)
-    _show(build_summary(refresh(warehouse, delivery, options.sources, options.conventions)))
+    _show(build_summary(refresh(warehouse, delivery, options.sources, options.conventions, options.incremental)))
 
 
 def _merge_panel(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -141,10 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_lookups, sources=sources).add_argument(
         "--archive", action="store_true", help="move the sources away once they are loaded"
     )
-    command(_build).add_argument(
+    build = command(_build)
+    build.add_argument(
         "--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these and their inputs"
     )
-    command(_refresh, sources=sources)
+    for builder in (build, command(_refresh, sources=sources)):
+        builder.add_argument("--incremental", action="store_true", help="add only new rows to the largest models")
     command(_merge_panel, sources=sources)
     command(_check)
     command(_report, output="folder for the answers")

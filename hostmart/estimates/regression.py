@@ -7,6 +7,7 @@ equations are solved in fractions. Whether the solution is unique is then a fact
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ TERMS = (
 )
 
 _EXACT = "decimal(38,0)"
-_RESULT = "term string, coefficient double, observations bigint, r_squared double"
 
 
 def revenue_regression(panel: DataFrame, census_medians: DataFrame) -> DataFrame:
@@ -39,8 +39,9 @@ def revenue_regression(panel: DataFrame, census_medians: DataFrame) -> DataFrame
         errors = sums["cents", "cents"] - sum(b * target for b, target in zip(solution, targets))
         deviations = sums["cents", "cents"] - Fraction(cents * cents, count)
         r_squared = float(1 - errors / deviations) if deviations else None
-    rows = [(term, coefficient, count, r_squared) for term, coefficient in zip(TERMS, coefficients)]
-    return panel.sparkSession.createDataFrame(rows, _RESULT)
+    terms = pa.table({"term": TERMS, "coefficient": pa.array(coefficients, pa.float64())})
+    fit = {"observations": F.lit(count).cast("bigint"), "r_squared": F.lit(r_squared).cast("double")}
+    return panel.sparkSession.createDataFrame(terms).withColumns(fit)
 
 
 def _sums_of_products(panel: DataFrame, census_medians: DataFrame) -> dict[tuple[str, str], int]:

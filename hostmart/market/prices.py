@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hostmart.functions.arithmetic import mean_amount
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.operators.quantiles import grouped_histogram, quantile
-from hostmart.operators.rollup import credit_entities, distinct_entities, rollup_depth
 from hostmart.sources.scratch import materialize
 
 _LEVELS = ("lga_code", "room_type", "property_type")
@@ -25,20 +24,15 @@ def price_rollup(facts: DataFrame, room_types: DataFrame, property_types: DataFr
         .join(broadcast_if_small(room_types), "room_id", "left")
         .join(broadcast_if_small(property_types), "property_id", "left")
     )
-    finest = ["month_year", *_LEVELS]
-    parts = named.groupBy(*finest).agg(
-        F.count("*").alias("rows"), F.sum("price").alias("prices"), F.count("price").alias("priced")
-    )
-    for entity in ("listing_id", "host_id"):
-        parts = parts.unionByName(credit_entities(named, entity, ["month_year"], _LEVELS), allowMissingColumns=True)
+    depths = [["month_year", *_LEVELS[:depth]] for depth in range(len(_LEVELS) + 1)]
     return (
-        parts.groupingSets([finest[: depth + 1] for depth in range(len(finest))], *finest)
+        named.groupingSets(depths, "month_year", *_LEVELS)
         .agg(
-            rollup_depth(_LEVELS).alias("depth"),
-            F.sum("rows").alias("fact_rows"),
-            distinct_entities("listing_id", _LEVELS).alias("listings"),
-            distinct_entities("host_id", _LEVELS).alias("hosts"),
-            mean_amount(F.sum("prices"), F.sum("priced")).alias("avg_price"),
+            (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("listing_id").alias("listings"),
+            F.count_distinct("host_id").alias("hosts"),
+            mean_amount(F.sum("price"), F.count("price")).alias("avg_price"),
         )
         .select("month_year", "depth", *_LEVELS, "fact_rows", "listings", "hosts", "avg_price")
     )

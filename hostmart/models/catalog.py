@@ -1,6 +1,6 @@
 """Every model of the warehouse: where it lives, what it is built from, and how it is published."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from hostmart.conventions import ESTABLISHED, Conventions
 from hostmart.models import bronze, marts, silver, snapshot, star
 from hostmart.session import run_together
+from hostmart.sources.stored_table import StoredTable
 from hostmart.sources.warehouse import Warehouse
 
 RAW_PREFIX = "raw_"
@@ -17,7 +18,12 @@ SNAPSHOT = "listing_snapshot"
 
 @dataclass(frozen=True)
 class Model:
-    """`inputs` name other models, or raw tables as raw_<table>. `rejects` reads the first of them."""
+    """One relation of the warehouse.
+
+    inputs: other models, or raw tables as raw_<table>, in the order in which `transform` takes them.
+    rejects: gives, from the first input, what goes to the quarantine table of the same name.
+    row_wise: each row comes from a single raw listing row, so new raw rows only ever add rows.
+    """
 
     name: str
     layer: str
@@ -25,6 +31,7 @@ class Model:
     transform: Callable[..., DataFrame]
     kind: str = "table"
     rejects: Callable[[DataFrame], DataFrame] | None = None
+    row_wise: bool = False
     takes_conventions: bool = False
 
     @property
@@ -32,28 +39,33 @@ class Model:
         """The name under which Spark SQL finds the model: its own name, led by its layer."""
         return self.name if self.name.startswith(self.layer) else f"{self.layer}_{self.name}"
 
-    def rows(self, *inputs: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
+    def tables(self, warehouse: Warehouse) -> list[StoredTable]:
+        """The model's table, then its quarantine table if it has one."""
+        layers = [self.layer, "quarantine"] if self.rejects else [self.layer]
+        return [warehouse.table(layer, self.name) for layer in layers]
+
+    def rows(self, inputs: Sequence[DataFrame], conventions: Conventions) -> DataFrame:
         """The model over the given inputs, not yet stored."""
-        if self.takes_conventions:
-            return self.transform(*inputs, conventions=conventions)
-        return self.transform(*inputs)
+        return self.transform(*inputs, conventions) if self.takes_conventions else self.transform(*inputs)
 
     def publish(
         self,
         warehouse: Warehouse,
-        *inputs: DataFrame,
-        conventions: Conventions = ESTABLISHED,
+        inputs: Sequence[DataFrame],
+        conventions: Conventions,
         label: str | None = None,
+        append: bool = False,
     ) -> DataFrame:
-        """Replace the model's table and its quarantine table, or its view, and return what was published."""
-        rows = self.rows(*inputs, conventions=conventions)
+        """Replace the model's view or tables, or append to the tables, and return the model as published."""
+        rows = self.rows(inputs, conventions)
         if self.kind == "view":
             rows.createOrReplaceTempView(self.view_name)
             return rows
-        writes = [partial(warehouse.table(self.layer, self.name).replace, rows, label)]
-        if self.rejects:
-            writes.append(partial(warehouse.table("quarantine", self.name).replace, self.rejects(inputs[0]), label))
-        return run_together(warehouse.spark, *writes)[0]
+        tables = self.tables(warehouse)
+        contents = [rows, self.rejects(inputs[0])] if self.rejects else [rows]
+        write = StoredTable.append if append else StoredTable.replace
+        run_together(warehouse.spark, *(partial(write, *target, label) for target in zip(tables, contents)))
+        return tables[0].read()
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -70,7 +82,14 @@ def _mart(name: str, inputs: tuple[str, ...], transform: Callable[..., DataFrame
 
 # A model stands after all of its inputs.
 _IN_DEPENDENCY_ORDER = (
-    Model("bronze_listing", "bronze", ("raw_listing",), bronze.bronze_listing, rejects=bronze.undated_rows),
+    Model(
+        "bronze_listing",
+        "bronze",
+        ("raw_listing",),
+        bronze.bronze_listing,
+        rejects=bronze.undated_rows,
+        row_wise=True,
+    ),
     Model("bronze_suburb", "bronze", ("raw_lga_suburbs",), bronze.bronze_suburb, takes_conventions=True),
     Model("bronze_lga_codes", "bronze", ("raw_lga_codes",), _unchanged),
     Model("bronze_census_g01", "bronze", ("raw_census_g01",), _unchanged),
@@ -82,6 +101,7 @@ _IN_DEPENDENCY_ORDER = (
         ("bronze_listing", "bronze_lga_codes"),
         silver.silver_listing,
         rejects=partial(silver.malformed_cells, readers=silver.NUMBER_READERS),
+        row_wise=True,
         takes_conventions=True,
     ),
     Model(
@@ -90,9 +110,10 @@ _IN_DEPENDENCY_ORDER = (
         ("bronze_listing", "raw_lga_suburbs", "bronze_lga_codes"),
         silver.silver_host,
         rejects=partial(silver.malformed_cells, readers=silver.HOST_READERS),
+        row_wise=True,
     ),
-    Model("dim_listing", "gold", ("silver_listing",), _unchanged),
-    Model("dim_host", "gold", ("silver_host",), _unchanged),
+    Model("dim_listing", "gold", ("silver_listing",), _unchanged, row_wise=True),
+    Model("dim_host", "gold", ("silver_host",), _unchanged, row_wise=True),
     Model("dim_lga", "gold", ("bronze_census_g01", "bronze_census_g02", "bronze_lga_codes"), star.dim_lga),
     Model("dim_property_type", "gold", (SNAPSHOT,), star.dim_property_type),
     Model("dim_room_type", "gold", ("bronze_listing",), star.dim_room_type),
@@ -103,3 +124,21 @@ _IN_DEPENDENCY_ORDER = (
     _mart("mart_host_neighbourhood", ("dim_host", "fact_listing"), marts.mart_host_neighbourhood),
 )
 MODELS = {model.name: model for model in _IN_DEPENDENCY_ORDER}
+
+
+class DerivedModels(dict[str, DataFrame]):
+    """Maps names to rows. A model that is not among the `given` ones is derived from them when asked for."""
+
+    def __init__(self, given: Mapping[str, DataFrame], conventions: Conventions = ESTABLISHED) -> None:
+        super().__init__(given)
+        self.conventions = conventions
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self._find(name)
+        return self[name]
+
+    def inputs_of(self, name: str) -> list[DataFrame]:
+        return [self[source] for source in MODELS[name].inputs]
+
+    def _find(self, name: str) -> DataFrame:
+        return MODELS[name].rows(self.inputs_of(name), self.conventions)

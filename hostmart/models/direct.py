@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hostmart.conventions import ESTABLISHED, Conventions
 from hostmart.ingest.listings import first_arrivals
 from hostmart.ingest.lookups import as_raw_table
-from hostmart.models.catalog import MODELS, RAW_PREFIX
+from hostmart.models.catalog import MODELS, RAW_PREFIX, DerivedModels
 from hostmart.schema import LISTING_KEY, LISTING_KIND
 from hostmart.sources.scratch import materialize
 from hostmart.sources.source_files import DELIVERIES, read_table
@@ -20,8 +20,8 @@ MEASURE_INPUTS = (*REVENUE_INPUTS, "review_scores_rating")
 FACT_INPUTS = ("host_id", "listing_neighbourhood", *LISTING_KIND, "price", "delivery_date")
 
 
-class DirectModels(dict[str, DataFrame]):
-    """Maps the name of a model or raw table to its rows, planning each when it is first asked for.
+class DirectModels(DerivedModels):
+    """The raw tables and models as they would be after loading all sources in `data_dir`.
 
     A run that reads the listings more than once names the raw columns that it uses in `shared`. First arrivals
     are then picked once and only those columns are stored; using any other fails instead of giving nulls.
@@ -34,29 +34,22 @@ class DirectModels(dict[str, DataFrame]):
         shared: Sequence[str] = (),
         conventions: Conventions = ESTABLISHED,
     ) -> None:
-        super().__init__()
+        super().__init__({}, conventions)
         self._spark = spark
         self._data_dir = data_dir
         self._shared = shared
-        self._conventions = conventions
-
-    def __missing__(self, name: str) -> DataFrame:
-        if name in MODELS:
-            self[name] = MODELS[name].rows(*self._inputs(name), conventions=self._conventions)
-        elif name == "raw_listing":
-            self[name] = self._raw_listing()
-        else:
-            source = name.removeprefix(RAW_PREFIX)
-            self[name] = as_raw_table(read_table(self._spark, self._data_dir, source), source)
-        return self[name]
 
     def publish(self, name: str) -> DataFrame:
         """Publish one model in a temporary warehouse, and return it as read back from there."""
-        warehouse = Warehouse.temporary(self._spark)
-        return MODELS[name].publish(warehouse, *self._inputs(name), conventions=self._conventions)
+        return MODELS[name].publish(Warehouse.temporary(self._spark), self.inputs_of(name), self.conventions)
 
-    def _inputs(self, name: str) -> list[DataFrame]:
-        return [self[source] for source in MODELS[name].inputs]
+    def _find(self, name: str) -> DataFrame:
+        if name in MODELS:
+            return super()._find(name)
+        if name == "raw_listing":
+            return self._raw_listing()
+        source = name.removeprefix(RAW_PREFIX)
+        return as_raw_table(read_table(self._spark, self._data_dir, source), source)
 
     def _raw_listing(self) -> DataFrame:
         rows = first_arrivals(read_table(self._spark, self._data_dir, DELIVERIES))

@@ -39,7 +39,7 @@ def listing_kpis(
     revenue = F.coalesce(
         F.sum(F.col("price") * F.col("stays")), F.when(F.sum("all") > F.sum("active"), F.lit(0))
     ).cast(TOTAL_TYPE)
-    rated = F.sum("rated")
+    ratings = F.sum("rating_points") + F.sum("rating_hundredths").cast(TOTAL_TYPE) / 100
     priced = F.sum(F.when(F.col("price").isNotNull(), F.col("active")))
     groups = grouped_histogram(histogram, keys, "price", "active").agg(
         F.sum("all").alias("total_listings"),
@@ -50,7 +50,7 @@ def listing_kpis(
         quantile("price", "0.5").cast("double").alias("median_price"),
         rounded_ratio(F.sum(F.col("price") * F.col("active")), priced).alias("avg_price"),
         F.sum("superhost").alias("superhost_weight"),
-        rounded_ratio(F.sum("rating"), rated).alias("avg_review_score"),
+        rounded_ratio(ratings, F.sum("rated")).alias("avg_review_score"),
         F.sum("stays").alias("total_stays"),
         revenue.alias("total_estimated_revenue"),
         rounded_ratio(revenue, F.sum("active")).alias("avg_estimated_revenue_per_active_listing"),
@@ -74,14 +74,19 @@ def listing_kpis(
 
 
 def _price_histogram(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Weighted sums per group and price. Inactive rows fall under the null price."""
-    is_active, weight, rating = is_set("has_availability"), F.col("weight"), F.col("review_scores_rating")
+    """Weighted sums per group and price. Inactive rows fall under the null price.
+
+    All sums are integers, several times faster than wide decimals; ratings are split to keep them small.
+    """
+    is_active, weight = is_set("has_availability"), F.col("weight")
+    rating = F.when(is_active, (F.col("review_scores_rating") * 100).cast("bigint"))
     stays = F.when(is_active, booked_nights(F.col("availability_30"))).otherwise(0)
     return weighted.groupBy(*keys, F.when(is_active, F.col("price")).alias("price")).agg(
         F.sum(weight).alias("all"),
         F.sum(F.when(is_active, weight).otherwise(0)).alias("active"),
         F.sum("superhost_weight").alias("superhost"),
-        F.sum(F.when(is_active & rating.isNotNull(), weight)).alias("rated"),
-        F.sum(F.when(is_active, rating * weight)).alias("rating"),
+        F.sum(F.when(rating.isNotNull(), weight)).alias("rated"),
+        F.sum(F.call_function("div", rating, F.lit(100)) * weight).alias("rating_points"),
+        F.sum(rating % 100 * weight).alias("rating_hundredths"),
         F.sum(stays * weight).alias("stays"),
     )

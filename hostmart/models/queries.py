@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.conventions import CORRECTED
-from hostmart.models import bronze, marts, snapshot
+from hostmart.models import bronze, marts, silver, snapshot
 from hostmart.models.direct import FACT_INPUTS, MEASURE_INPUTS, REVENUE_INPUTS, WEIGHT_INPUTS, DirectModels
-from hostmart.schema import LISTING_COLUMNS, LISTING_KIND
+from hostmart.schema import LISTING_KIND
 from hostmart.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,8 @@ def listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and typed listing rows with their LGA code; unreadable numbers go to quarantine."""
-    return DirectModels(spark, data_dir, shared=LISTING_COLUMNS).publish("silver_listing")
+    used = ("host_id", "listing_neighbourhood", *LISTING_KIND, "has_availability", *silver.NUMBER_READERS)
+    return DirectModels(spark, data_dir, shared=used).publish("silver_listing")
 
 
 def silver_host(spark: SparkSession, data_dir: str) -> DataFrame:

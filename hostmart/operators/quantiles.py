@@ -6,6 +6,7 @@ as it has different values, however many observations stand behind them, and is
 
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def grouped_histogram(histogram: DataFrame, keys: Sequence[str], value: str, cou
 
 def quantile(value: str, share: str) -> Column:
     """Aggregate: the value at `share` (such as "0.25") of the sorted observations, interpolated linearly."""
-    position = (F.col("_in_group") - 1) * F.lit(Decimal(share))
-    below = F.min(F.when(F.col("_up_to_value") > F.floor(position), F.col(value)))
-    above = F.min(F.when(F.col("_up_to_value") > F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position % 1)
+    parts, whole = Fraction(share).as_integer_ratio()
+    # The position, from 0, is scaled by `whole` so that every histogram row needs only integer arithmetic.
+    position, reached = (F.col("_in_group") - 1) * parts, F.col("_up_to_value") * whole
+    below = F.min(F.when(reached > position, F.col(value)))
+    above = F.min(F.when(reached - whole >= position, F.col(value)))
+    return below + (above - below) * (F.max(position) % whole) * F.lit(1 / Decimal(whole))

@@ -1,12 +1,16 @@
 """Each end-to-end run as a one-off: from the sources in `data_dir` into a temporary warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.ingest.listings import split_off_latest_delivery
-from hostmart.plans.build import build_models, build_summary, row_counts
-from hostmart.plans.loads import first_load, load_sources, read_deliveries, refresh
+from hostmart.models.direct import DirectModels
+from hostmart.plans.build import build_summary, row_counts
+from hostmart.plans.loads import first_load, read_deliveries, refresh
 from hostmart.plans.report import REPORT_TABLES, write_report
 from hostmart.schema import LISTING_COLUMNS
+from hostmart.session import run_together
 from hostmart.sources.scratch import scratch_path
 from hostmart.sources.warehouse import Warehouse
 
@@ -26,20 +30,27 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in every relation before and after the latest delivery is taken in."""
-    warehouse = Warehouse.temporary(spark)
+    return _sizes_around_latest_delivery(Warehouse.temporary(spark), data_dir, incremental=False)
 
-    def counts_after(delivery: DataFrame, name: str) -> DataFrame:
-        relations = refresh(warehouse, delivery, data_dir) | {"raw_listing": warehouse.raw("listing").read()}
-        return row_counts(relations).withColumnRenamed("row_count", name)
 
-    earlier, latest = split_off_latest_delivery(read_deliveries(warehouse, data_dir))
-    before = counts_after(earlier, "rows_before")
-    return before.join(counts_after(latest, "rows_after"), "relation")
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run as `monthly_refresh`, but the largest models only get the delivery's rows added."""
+    return _sizes_around_latest_delivery(Warehouse.temporary(spark), data_dir, incremental=True)
 
 
 def analyst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the seven written answers."""
-    warehouse = Warehouse.temporary(spark)
-    load_sources(warehouse, read_deliveries(warehouse, data_dir), data_dir)
-    build_models(warehouse, REPORT_TABLES)
+    warehouse, models = Warehouse.temporary(spark), DirectModels(spark, data_dir, shared=LISTING_COLUMNS)
+    run_together(spark, *(partial(warehouse.table("gold", name).replace, models[name]) for name in REPORT_TABLES))
     return write_report(warehouse, scratch_path(spark, "report"))
+
+
+def _sizes_around_latest_delivery(warehouse: Warehouse, data_dir: str, incremental: bool) -> DataFrame:
+    def sizes_after(delivery: DataFrame, name: str) -> DataFrame:
+        models = refresh(warehouse, delivery, data_dir, incremental=incremental)
+        sizes = row_counts(models | {"raw_listing": warehouse.raw("listing").read()})
+        return sizes.withColumnRenamed("row_count", name)
+
+    earlier, latest = split_off_latest_delivery(read_deliveries(warehouse, data_dir))
+    before = sizes_after(earlier, "rows_before")
+    return before.join(sizes_after(latest, "rows_after"), "relation")

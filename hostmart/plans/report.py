@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hostmart.analysis import questions
 from hostmart.conventions import ESTABLISHED, Conventions
-from hostmart.plans.build import StoredModels
+from hostmart.models.stored import StoredModels
 from hostmart.session import run_together
 from hostmart.sources.scratch import materialize
 from hostmart.sources.stored_table import StoredTable

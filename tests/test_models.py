@@ -9,7 +9,7 @@ from hostmart.analysis import questions
 from hostmart.conventions import CORRECTED, ESTABLISHED
 from hostmart.ingest.listings import first_arrivals
 from hostmart.models.bronze import bronze_suburb, dated_rows
-from hostmart.models.direct import DirectModels
+from hostmart.models.catalog import DerivedModels
 from hostmart.models.snapshot import listing_snapshot, merge_snapshot, snapshot_table
 from hostmart.schema import RAW_SCHEMAS
 from tests.compare import assert_same_rows, tuples
@@ -22,11 +22,12 @@ SUBURBS = [("NORTHSHIRE", "FERNVALE"), ("Northshire", "Borderton"), ("Faraway",
 @pytest.fixture
 def models(spark):
     def of(*changes, conventions=ESTABLISHED):
-        built = DirectModels(spark, "unused", conventions=conventions)
-        built["raw_listing"] = first_arrivals(deliveries(spark, *changes))
-        built["raw_lga_codes"] = frame(spark, CODES, RAW_SCHEMAS["lga_codes"])
-        built["raw_lga_suburbs"] = frame(spark, SUBURBS, RAW_SCHEMAS["lga_suburbs"])
-        return built
+        raw = {
+            "raw_listing": first_arrivals(deliveries(spark, *changes)),
+            "raw_lga_codes": frame(spark, CODES, RAW_SCHEMAS["lga_codes"]),
+            "raw_lga_suburbs": frame(spark, SUBURBS, RAW_SCHEMAS["lga_suburbs"]),
+        }
+        return DerivedModels(raw, conventions)
 
     return of
 

@@ -8,10 +8,12 @@ import pytest
 from hostmart import cli
 from hostmart.errors import BuildFailedError, InconsistentWarehouseError, MissingColumnsError
 from hostmart.ingest.listings import load_deliveries, split_off_latest_delivery
+from hostmart.ingest.lookups import load_lookup_tables
 from hostmart.models.catalog import MODELS
 from hostmart.models.silver import malformed_cells
+from hostmart.models.stored import StoredModels
 from hostmart.plans import queries
-from hostmart.plans.build import StoredModels, build_models, row_counts
+from hostmart.plans.build import build_models, row_counts
 from hostmart.plans.loads import first_load, read_deliveries, refresh
 from hostmart.plans.report import write_report
 from hostmart.quality.layers import layer_reconciliation
@@ -24,10 +26,10 @@ from tests.made_up import JULY, deliveries, listing_csv
 
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_dir, tmp_path_factory) -> Warehouse:
-    """A warehouse that was built from the earlier deliveries and then took in the latest."""
+    """A warehouse that was built from the earlier deliveries and then took in the latest incrementally."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     for delivery in split_off_latest_delivery(read_deliveries(warehouse, odd_dir)):
-        refresh(warehouse, delivery, odd_dir)
+        refresh(warehouse, delivery, odd_dir, incremental=True)
     return warehouse
 
 
@@ -75,9 +77,7 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, war
     load_deliveries(warehouse, deliveries(spark, {}))
     build_models(warehouse, targets)
     load_deliveries(warehouse, deliveries(spark, {"listing_id": 2, "delivery_date": JULY}))
-    broken = dataclasses.replace(
-        MODELS["silver_listing"], transform=lambda rows, *_, **__: rows.where("raise_error('stop')")
-    )
+    broken = dataclasses.replace(MODELS["silver_listing"], transform=lambda rows, *_: rows.where("raise_error('stop')"))
     with monkeypatch.context() as patch, pytest.raises(BuildFailedError) as failure:
         patch.setitem(MODELS, "silver_listing", broken)
         build_models(warehouse, targets)
@@ -91,6 +91,21 @@ def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, war
     assert [rebuilt[name].count() for name in targets] == [2, 2, 2]
 
 
+def test_an_incremental_build_keeps_stored_rows_until_a_lookup_changes(spark, warehouse, tmp_path):
+    def build():
+        return build_models(warehouse, ["silver_listing"], incremental=True)["silver_listing"]
+
+    load_deliveries(warehouse, deliveries(spark, {}))
+    first_files = set(build().inputFiles())
+    load_deliveries(warehouse, deliveries(spark, {"listing_id": 2, "delivery_date": JULY}))
+    assert first_files < set(build().inputFiles())
+    assert_same_rows(build().select("listing_id", "lga_code"), [("1", None), ("2", None)])
+
+    (tmp_path / "lga_codes.csv").write_text("LGA_CODE,LGA_NAME\n7,Northshire")
+    load_lookup_tables(warehouse, str(tmp_path))
+    assert_same_rows(build().select("listing_id", "lga_code"), [("1", "7"), ("2", "7")])
+
+
 def test_no_model_is_built_when_a_load_fails(spark, warehouse, tmp_path):
     (tmp_path / "lga_codes.csv").write_text("LGA_CODE\n1")
     with pytest.raises(MissingColumnsError):
