@@ -19,6 +19,7 @@ from hostmart.plans.build import build_models, build_summary
 from hostmart.plans.loads import first_load, read_deliveries, refresh
 from hostmart.plans.report import write_report
 from hostmart.quality.layers import layer_reconciliation, model_key_audit
+from hostmart.registry import all_queries
 from hostmart.schema import LISTING_HEADER
 from hostmart.session import start_session
 from hostmart.sources.landing_folder import LandingFolder
@@ -101,6 +102,12 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(warehouse.spark.sql(options.query))
 
 
+def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a named query straight from Parquet sources, and keep its result as the table results/<name>."""
+    rows = all_queries()[options.name](warehouse.spark, options.sources)
+    _show(warehouse.table("results", options.name).replace(rows))
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run one of the streams over an inbox of Parquet deliveries."""
     inbox = Inbox(warehouse.spark, options.inbox, options.archive_to)
@@ -152,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_check)
     command(_report, output="folder for the answers")
     command(_sql, query="the query text")
+    query = command(_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("sources", help="folder of sources named <source>.parquet")
     stream = command(_stream)
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("inbox", help="folder in which the deliveries land")

@@ -36,7 +36,7 @@ def predict_latest_prices(panel: DataFrame) -> DataFrame:
         ridge = LinearRegression(weightCol="weight", regParam=_PRIOR_ROWS / rows, standardization=False, maxIter=25)
         listings = ridge.fit(_with_features(cells)).transform(_with_features(listings))
         predicted = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
-    return listings.select("listing_id", "month_start", "price", predicted.alias("predicted_price"))
+    return listings.select("listing_id", "month_start", "price", F.round(predicted, 2).alias("predicted_price"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

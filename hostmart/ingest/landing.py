@@ -19,19 +19,18 @@ _LINES_PER_PIECE = 500
 
 def listing_rows(records: DataFrame) -> DataFrame:
     """The usable CSV records as file_name, record_no and the listing columns; empty fields are missing values."""
-    fields = {name: f"get(values, {position})" for position, name in enumerate(LISTING_COLUMNS)}
-    return records.where("values IS NOT NULL").selectExpr(
-        "file_name",
-        "record_no",
-        *(f"if({field} != '', {field}, '{MISSING}') AS {name}" for name, field in fields.items()),
-    )
+    fields = (f"if(values.{name} != '', values.{name}, '{MISSING}') AS {name.lower()}" for name in LISTING_HEADER)
+    return records.where("values IS NOT NULL").selectExpr("file_name", "record_no", *fields)
 
 
 def audit_records(records: DataFrame) -> DataFrame:
     """Per file: whether it can be loaded, how its header differs, and how many records are usable."""
     required = F.lit(list(LISTING_HEADER))
     status = (
-        F.when(F.col("record_count") == 0, "empty").when(F.col("has_columns"), "ok").otherwise("missing_columns")
+        F.when(F.col("is_broken"), "broken_quoting")
+        .when(F.col("record_count") == 0, "empty")
+        .when(F.col("has_columns"), "ok")
+        .otherwise("missing_columns")
     )
     differences = {
         "missing_columns": F.array_except(required, "header"),
@@ -40,6 +39,7 @@ def audit_records(records: DataFrame) -> DataFrame:
     files = records.groupBy("file_name").agg(
         F.max("header").alias("header"),
         F.max("has_columns").alias("has_columns"),
+        F.max("is_broken").alias("is_broken"),
         F.max("record_no").alias("record_count"),
         F.count("values").alias("accepted_count"),
     )
@@ -71,7 +71,7 @@ def audit_file_texts(files: DataFrame) -> DataFrame:
 def load_landing_folder(warehouse: Warehouse, folder: LandingFolder, delivery_date: date) -> DataFrame:
     """Merge the folder's files into the raw listing table in name order, and return the rows added.
 
-    Files that lack a column stay where they are and are reported in quarantine, as are records with too many
+    Files that cannot be read stay where they are and are reported in quarantine, as are records with too many
     fields. The other files are archived last: a stop before that leaves them to be offered again, to no effect.
     """
     # Storing the records fixes the set of files, so nothing that lands meanwhile is archived unread.
@@ -82,15 +82,16 @@ def load_landing_folder(warehouse: Warehouse, folder: LandingFolder, delivery_da
         named = rows.withColumnsRenamed({"file_name": "source_file", "record_no": "line_no"})
         return named.withColumn("delivery_date", F.lit(delivery_date))
 
-    incomplete = as_delivered(audit.where("status = 'missing_columns'").select("file_name", "missing_columns"))
+    is_loaded = F.col("status").isin("ok", "empty")
+    unreadable = as_delivered(audit.where(~is_loaded).select("file_name", "status", "missing_columns"))
     too_wide = as_delivered(records.selectExpr("file_name", "record_no", "too_wide AS record").dropna())
     added, _, _ = run_together(
         warehouse.spark,
         lambda: load_deliveries(warehouse, as_delivered(listing_rows(records))),
-        lambda: quarantine(warehouse, "files_lacking_columns", incomplete),
+        lambda: quarantine(warehouse, "unreadable_files", unreadable),
         lambda: quarantine(warehouse, "records_with_extra_fields", too_wide),
     )
-    folder.archive(audit.where("status != 'missing_columns'"))
+    folder.archive(audit.where(is_loaded))
     return added
 
 

@@ -63,26 +63,26 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 
     Both writes skip what is stored already, so the load can be repeated after a stop at any point.
     """
-    rows = checked_text(deliveries)
+    overlong = checked_text(deliveries).where("overlong").drop("overlong")
     added, _ = run_together(
         warehouse.spark,
-        lambda: append_new_keys(warehouse.raw("listing"), rows.where("NOT overlong").drop("overlong")),
-        lambda: quarantine(warehouse, "overlong_rows", rows.where("overlong").drop("overlong")),
+        lambda: append_new_keys(warehouse.raw("listing"), deliveries),
+        lambda: quarantine(warehouse, "overlong_rows", overlong),
     )
     return added
 
 
-def append_new_keys(table: StoredTable, rows: DataFrame) -> DataFrame:
+def append_new_keys(table: StoredTable, deliveries: DataFrame) -> DataFrame:
     """Append first arrivals to a table that is partitioned by scrape_month, and return the rows added."""
-    added = new_keys_only(rows, stored_in_same_months(table, rows), LISTING_KEY, ARRIVAL_ORDER)
-    return table.append(with_scrape_month(added))
+    stored = stored_in_same_months(table, deliveries)
+    return table.append(with_scrape_month(new_keys_only(accepted_rows(deliveries), stored, LISTING_KEY, ARRIVAL_ORDER)))
 
 
-def stored_in_same_months(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The only stored rows that can share a key with `rows`; other partitions are never opened."""
+def stored_in_same_months(table: StoredTable, deliveries: DataFrame) -> DataFrame:
+    """The only stored rows that can share a key with the deliveries; other partitions are never opened."""
     if table.is_empty:
         return table.read()
-    return in_months_of(with_scrape_month(rows), table.read(), "scrape_month")
+    return in_months_of(with_scrape_month(listing_text(deliveries)), table.read(), "scrape_month")
 
 
 def with_scrape_month(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def append_whole_files(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
     """
     table = warehouse.raw("listing")
     rows = checked_text(deliveries)
-    report = materialize(_file_report(rows, stored_in_same_months(table, rows)))
+    report = materialize(_file_report(rows, stored_in_same_months(table, deliveries)))
     loaded = rows.join(_files_with_status(report, "loaded"), _FILE, "left_semi")
     refused = report.where("status NOT IN ('loaded', 'already_loaded')").select(*_FILE, "status")
     run_together(

@@ -76,7 +76,7 @@ def listing_kpis(
 def _price_histogram(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weighted sums per group and price. Inactive rows fall under the null price.
 
-    All sums are integers, several times faster than wide decimals; ratings are split to keep them small.
+    The sums are integers, which cost less per row than wide decimals. Ratings are split to keep them small.
     """
     is_active, weight = is_set("has_availability"), F.col("weight")
     rating = F.when(is_active, (F.col("review_scores_rating") * 100).cast("bigint"))

@@ -1,15 +1,16 @@
 """CSV files read by their own header, with every record numbered.
 
 Spark's CSV reader binds columns by position for a whole folder, cannot tell a short record from a long one,
-and gives each file with quoted line breaks to a single task. Landing folders need all three, so records are
-cut with SQL expressions here. The dialect: commas; LF or CRLF; double quotes around commas, line breaks and
+and gives each file with quoted line breaks to a single task. None of that suits a landing folder, so records
+are cut with SQL expressions here. The dialect: commas; LF or CRLF; double quotes around commas, line breaks and
 doubled quotes; a byte order mark and empty lines are ignored.
 
 Both readers return one row per record and one for each file itself (record_no 0):
     file_name, record_no
     header       the file's column names, on row 0 only; null for a file without any record
     has_columns  whether the header holds every wanted column
-    values       the wanted columns in order; null if one is absent or the record has too many fields
+    is_broken    whether the file was left unread because of its quoting
+    values       a struct of the wanted columns; null if one is absent or the record has too many fields
     too_wide     the record as written, if it has too many fields
 """
 
@@ -24,6 +25,8 @@ from hostmart.sources.scratch import materialize
 # Possessive quantifiers keep matching linear and off the call stack, whatever the length of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_STRICT_LINE = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
 _BLOCK = ["file_name", "block"]
 
 
@@ -31,7 +34,7 @@ def records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read rows of (file_name, file_text) without a shuffle."""
     text = F.regexp_replace("file_text", "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    files = files.select("file_name", records.alias("records"))
+    files = files.select("file_name", records.alias("records"), F.lit(False).alias("is_broken"))
     numbered = _with_layout(files, F.get("records", 0), columns).select(
         "*", F.posexplode_outer("records").alias("position", "record")
     )
@@ -41,45 +44,66 @@ def records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read files that Spark has cut into blocks, from rows of (file_name, block, position, line).
 
-    A line starts a record when the quotes before it are even in number. Each block counts its own quotes and
-    records, and takes what comes before it from one summary row per block, so a file of any size is spread
-    over the cluster.
+    A line starts a record when the quotes before it are even in number, so a file of any size is spread over
+    the cluster. One stray quote would upset that count for the rest of its file, so such a file gives no records.
     """
-    lines = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    quotes_before = F.col("earlier") + F.sum("quotes").over(so_far) - F.col("quotes")
-    is_blank = ~F.col("continues") & F.col("line").isin("", "\r")
-    marked = materialize(
-        _with_total_of_earlier_blocks(lines, F.sum("quotes"))
-        .withColumn("continues", quotes_before % 2 == 1)
-        .withColumn("starts", ~F.col("continues") & ~is_blank)
-        .withColumn("started", F.count_if("starts").over(so_far))
-        .drop("earlier")
-    )
-    numbered = _with_total_of_earlier_blocks(marked.where("starts OR continues"), F.count_if("starts"))
-    records = _join_lines(numbered.withColumn("record_no", F.col("earlier") + F.col("started") - 1))
-    headers = marked.select("file_name").distinct().join(records.where("record_no = 0"), "file_name", "left")
-    files = materialize(_with_layout(headers.fillna(0), F.col("record"), columns))
-    layouts = broadcast_if_small(files.drop("record_no", "record"))
-    return _with_values(records.where("record_no > 0").join(layouts, "file_name").unionByName(files), columns)
+    lines = _numbered_lines(lines)
+    files = materialize(lines.groupBy("file_name").agg(_has_broken_quoting().alias("is_broken")))
+    sound_lines = lines.join(broadcast_if_small(files.where("NOT is_broken")), "file_name", "left_semi")
+    records = _join_lines(sound_lines.where("continues OR NOT is_empty"))
+    headers = files.join(records.where("record_no = 0"), "file_name", "left").fillna(0)
+    layouts = materialize(_with_layout(headers, F.col("record"), columns))
+    data = records.where("record_no > 0").join(broadcast_if_small(layouts.drop("record_no", "record")), "file_name")
+    return _with_values(data.unionByName(layouts), columns)
 
 
 def csv_line(columns: Sequence[str]) -> Column:
-    """The columns as one CSV record with its line end. Nulls become empty fields."""
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
-    return F.concat(F.concat_ws(",", *map(_quote_if_needed, texts)), F.lit("\n"))
+    """The columns as one CSV record with its line end, quoted only if any field needs it. Nulls become empty fields."""
+    texts = [f"ifnull(string(`{name}`), '')" for name in columns]
+    plain = F.expr(f"concat_ws(',', {', '.join(texts)})")
+    escaped = ", ".join(f"""replace({text}, '"', '""')""" for text in texts)
+    quoted = F.expr(f"""concat('"', concat_ws('","', {escaped}), '"')""")
+    is_plain = plain.rlike(rf'\A(?:[^",\r\n]*+,){{{len(columns) - 1}}}[^",\r\n]*+\z')
+    return F.concat(F.when(is_plain, plain).otherwise(quoted), F.lit("\n"))
+
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's record_no, and whether it `continues` a quoted field.
 
-def _with_total_of_earlier_blocks(lines: DataFrame, block_total: Column) -> DataFrame:
+    A block cannot know whether it begins inside quotes, so it counts its records for both cases. One summary row
+    per block then settles which count applies, and how many records came before.
+    """
+    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    started = (F.count_if((F.col("parity") == opening) & ~F.col("is_empty")).over(so_far) for opening in (0, 1))
+    # Where Spark cuts blocks depends on the size of the cluster at the time, so the files are scanned only once.
+    counted = materialize(
+        lines.withColumns({"quotes": F.regexp_count("line", F.lit('"')), "is_empty": F.col("line").isin("", "\r")})
+        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+        .withColumn("started", F.array(*started))
+    )
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = lines.groupBy(*_BLOCK).agg(block_total.alias("total"))
-    earlier = totals.select(*_BLOCK, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier"))
-    return lines.join(broadcast_if_small(materialize(earlier)), _BLOCK)
+    really_started = F.get("started", F.col("opening").cast("int"))
+    blocks = materialize(
+        counted.groupBy(*_BLOCK)
+        .agg(F.sum("quotes").alias("quotes"), F.max("started").alias("started"))
+        .withColumn("opening", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+        .select(*_BLOCK, "opening", F.coalesce(F.sum(really_started).over(before), F.lit(0)).alias("earlier"))
+    )
+    return counted.join(broadcast_if_small(blocks), _BLOCK).withColumns(
+        {"continues": F.col("parity") != F.col("opening"), "record_no": F.col("earlier") + really_started - 1}
+    )
+
+
+def _has_broken_quoting() -> Column:
+    """Aggregate over a file's lines: whether a quote stands inside a plain field or is never closed."""
+    continues, is_odd = F.col("continues"), F.col("quotes") % 2 == 1
+    on_its_own = F.concat_ws("", F.when(continues, '"'), "line", F.when(continues != is_odd, '"'))
+    return F.some((F.col("quotes") > 0) & ~on_its_own.rlike(_STRICT_LINE)) | (F.sum("quotes") % 2 == 1)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. Only the lines of records with quoted line breaks are shuffled."""
-    is_whole = F.col("starts") & (F.col("quotes") % 2 == 0)
+    is_whole = ~F.col("continues") & (F.col("quotes") % 2 == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
     joined = lines.where(~is_whole).groupBy("file_name", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
     records = lines.where(is_whole).select(*joined.columns).unionByName(joined)
@@ -97,7 +121,7 @@ def _with_layout(files: DataFrame, first_record: Column, columns: Sequence[str])
 
 
 def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    picked = F.expr(f"array({', '.join(f'get(fields, positions[{i}])' for i in range(len(columns)))})")
+    picked = F.struct(*(F.expr(f"get(fields, get(positions, {i})) AS `{name}`") for i, name in enumerate(columns)))
     is_data = F.col("has_columns") & (F.col("record_no") > 0)
     fits = F.size("fields") <= F.col("width")
     return records.withColumn("fields", _fields(F.col("record"))).select(
@@ -105,6 +129,7 @@ def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         "record_no",
         F.when(F.col("record_no") == 0, F.col("header")).alias("header"),
         "has_columns",
+        "is_broken",
         F.when(is_data & fits, picked).alias("values"),
         F.when(is_data & ~fits, F.col("record")).alias("too_wide"),
     )
@@ -115,11 +140,6 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
-def _quote_if_needed(text: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
-
-
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

@@ -77,11 +77,23 @@ def test_loaded_files_are_archived_and_the_rest_is_reported(spark, warehouse, la
     assert_same_rows(added.select("listing_id", "source_file", "line_no"), [("1", "good one+%20.csv", 1)])
     assert_same_rows(quarantined("overlong_rows", "line_no"), [(2,)])
     assert_same_rows(quarantined("records_with_extra_fields", "line_no", "record"), [(3, too_wide)])
-    assert_same_rows(quarantined("files_lacking_columns", "missing_columns"), [("REVIEW_SCORES_VALUE",)])
+    assert_same_rows(quarantined("unreadable_files", "missing_columns"), [("REVIEW_SCORES_VALUE",)])
     assert sorted(path.name for path in landing.iterdir()) == ["_archive", "lacking.csv", "upload.csv.tmp"]
     assert [path.name for path in landing.glob("_archive/*/*")] == ["good one+%20.csv"]
 
 
+def test_a_large_file_with_broken_quoting_is_refused_alone(spark, warehouse, landing):
+    # Made-up damage: quotes inside plain fields, and a quote that is never closed.
+    (landing / "stray.csv").write_text(listing_csv({}, {}).replace("Testa", 'a 5" nail'))
+    (landing / "unclosed.csv").write_text(listing_csv({}).replace("Testa", '"Testa'))
+    (landing / "sound.csv").write_text(listing_csv({"listing_id": 2, "host_name": 'a 5" nail'}))
+    added = load_landing_folder(warehouse, LandingFolder(spark, str(landing), whole_file_bytes=0), JUNE)
+    assert_same_rows(added.select("listing_id", "host_name"), [("2", 'a 5" nail')])
+    refused = warehouse.table("quarantine", "unreadable_files").read().select("source_file", "status")
+    assert_same_rows(refused, [("stray.csv", "broken_quoting"), ("unclosed.csv", "broken_quoting")])
+    assert sorted(path.name for path in landing.glob("*.csv")) == ["stray.csv", "unclosed.csv"]
+
+
 def test_a_stop_before_archiving_adds_no_row_twice(spark, warehouse, landing, monkeypatch):
     (landing / "a.csv").write_text(listing_csv({}))
     folder = LandingFolder(spark, str(landing))

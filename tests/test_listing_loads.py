@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostmart.errors import MissingColumnsError
-from hostmart.ingest.listings import accepted_rows, first_arrivals, load_deliveries, stored_in_same_months
+from hostmart.ingest.listings import first_arrivals, load_deliveries, stored_in_same_months
 from hostmart.ingest.strict import append_whole_files
 from hostmart.sources.source_files import DELIVERIES, read_table
 from tests.compare import assert_same_rows, plan_of
@@ -46,7 +46,7 @@ def test_missing_columns_are_named(spark, warehouse):
 
 def test_a_load_opens_only_the_months_that_it_touches(spark, warehouse):
     load_deliveries(warehouse, deliveries(spark, {}, {"scraped_date": "2020-06-10"}, {"scraped_date": "soon"}))
-    candidates = stored_in_same_months(warehouse.raw("listing"), accepted_rows(deliveries(spark, {})))
+    candidates = stored_in_same_months(warehouse.raw("listing"), deliveries(spark, {}))
     assert "PartitionFilters: [isnotnull(scrape_month" in plan_of(candidates)
     assert_same_rows(candidates.select("scraped_date"), [("2020-05-10",)])
 

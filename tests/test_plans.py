@@ -145,3 +145,9 @@ def test_from_csv_files_to_sql_on_the_command_line(warehouse, tmp_path, capsys):
     assert "fact_listing" in run("build")
     shown = run("sql", "SELECT lga_code, total_estimated_revenue FROM gold_mart_listing_neighbourhood")
     assert "|00001|2000.00|" in shown.replace(" ", "")
+
+
+def test_a_named_query_is_kept_as_a_table(warehouse, small_dir):
+    cli.main(["--warehouse", warehouse.location, "query", "host_concentration", small_dir])
+    rows = warehouse.table("results", "host_concentration").read()
+    assert_matches_sql(rows.dtypes, tuples(rows), small_dir, "host_concentration")
