@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these and their inputs"
     )
     for builder in (build, command(_refresh, sources=sources)):
-        builder.add_argument("--incremental", action="store_true", help="add only new rows to the largest models")
+        builder.add_argument("--incremental", action="store_true", help="add only new rows to the row-wise models")
     command(_merge_panel, sources=sources)
     command(_check)
     command(_report, output="folder for the answers")

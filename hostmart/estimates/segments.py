@@ -34,12 +34,15 @@ def _standardised_point(listings: DataFrame) -> Column:
 
 
 def _fit_centres(points: DataFrame, segments: int, seed: int) -> Centres:
-    """Centres that are all in use. Where k-means leaves one idle, the worst served point takes its place."""
     if len(few := points.take(segments + 1)) <= segments:
         return sorted(row.point for row in few) or [[0.0] * len(MEASURES)]
     k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.01)
     model = k_means.fit(points.withColumn("features", array_to_vector("point")))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    return _without_idle_centres([centre.tolist() for centre in model.clusterCenters()], points, segments)
+
+
+def _without_idle_centres(centres: Centres, points: DataFrame, segments: int) -> Centres:
+    """k-means may leave a centre without points. The worst served point then takes its place."""
     while True:
         assigned = points.select("point", _nearest(centres).alias("nearest"))
         worst_served = assigned.groupBy("nearest.segment").agg(F.max(F.struct("nearest.distance", "point"))).collect()

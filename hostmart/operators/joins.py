@@ -10,13 +10,17 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for these rows, which it derives from the files behind them. Starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark rows that come from stored files for broadcast if their size is within the limit.
 
     Larger ones are left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
 
 
 def lookup_by_name(rows: DataFrame, name: str, lookup: DataFrame, lookup_name: str, *take: Column | str) -> DataFrame:

@@ -34,7 +34,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same run as `monthly_refresh`, but the largest models only get the delivery's rows added."""
+    """The same run as `monthly_refresh`, but the row-wise models only get the delivery's rows added."""
     return _sizes_around_latest_delivery(Warehouse.temporary(spark), data_dir, incremental=True)
 
 

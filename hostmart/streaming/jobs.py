@@ -6,6 +6,7 @@ loses and repeats no row. By default a stream works off what has arrived and sto
 "10 minutes", it keeps running.
 """
 
+import dataclasses
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -48,13 +49,21 @@ def start_area_activity(
     )
 
 
-def start_listing_presence(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-    """Keep the unbroken periods of each listing current. Batches may come in any order."""
+def start_listing_presence(
+    warehouse: Warehouse, inbox: Inbox, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep the unbroken periods of each listing current. Batches may come in any order.
+
+    The first start fixes the number of state partitions for good; it defaults to the session's shuffle partitions.
+    """
+    if state_partitions:
+        inbox = dataclasses.replace(inbox, spark=inbox.spark.newSession())
+        inbox.spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return _start(
         warehouse,
         "listing_presence",
         presence.presence_periods(inbox.stream()),
-        lambda batch: presence.replace_listings(presence.presence_table(warehouse), batch),
+        lambda batch: presence.add_revision(warehouse, batch),
         every,
     )
 

@@ -10,10 +10,6 @@ from hostmart.sources.warehouse import Warehouse
 MAX_GAP_DAYS = 45
 
 
-def presence_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("gold", "listing_presence")
-
-
 def presence_periods(deliveries: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each listing's sightings cut into periods wherever more than `max_gap_days` pass between two.
 
@@ -41,10 +37,17 @@ def presence_periods(deliveries: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
     )
 
 
-def replace_listings(table: StoredTable, periods: DataFrame) -> None:
-    """Store these periods in place of all that their listings had. `periods` is evaluated only once."""
-    if table.exists:
-        both = periods.withColumn("is_new", F.lit(True)).unionByName(table.read().withColumn("is_new", F.lit(False)))
-        newest = both.withColumn("has_new", F.max("is_new").over(Window.partitionBy("listing_id")))
-        periods = newest.where("is_new = has_new").select(*periods.columns)
-    table.replace(periods)
+def add_revision(warehouse: Warehouse, periods: DataFrame) -> None:
+    """Store new periods for some listings, at a cost that does not depend on the others."""
+    table = _revisions(warehouse)
+    table.append(periods.withColumn("revision", F.lit(table.version)))
+
+
+def read_presence(warehouse: Warehouse) -> DataFrame:
+    """Each listing's periods according to its latest revision."""
+    is_latest = F.col("revision") == F.max("revision").over(Window.partitionBy("listing_id"))
+    return _revisions(warehouse).read().withColumn("latest", is_latest).where("latest").drop("revision", "latest")
+
+
+def _revisions(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("gold", "listing_presence")

@@ -9,16 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hostmart.operators.joins import estimated_bytes
 from hostmart.sources.scratch import scratch_path
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 from hostmart.streaming import jobs
 from hostmart.streaming.activity import activity_table
 from hostmart.streaming.inbox import Inbox
-from hostmart.streaming.presence import presence_table
+from hostmart.streaming.presence import read_presence
 from hostmart.streaming.versions import read_versions
 
 WAVES = 3
+SOURCE_BYTES_PER_STATE_PARTITION = 1024**3
 
 
 def stream_load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,9 @@ def stream_area_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods of each listing on the market as a stream tracks them."""
-    return presence_table(_replay(spark, data_dir, jobs.start_listing_presence)).read()
+    source_bytes = estimated_bytes(read_table(spark, data_dir, DELIVERIES))
+    partitions = max(spark.sparkContext.defaultParallelism, source_bytes // SOURCE_BYTES_PER_STATE_PARTITION)
+    return read_presence(_replay(spark, data_dir, partial(jobs.start_listing_presence, state_partitions=partitions)))
 
 
 def _replay(spark: SparkSession, data_dir: str, start: Callable[[Warehouse, Inbox], StreamingQuery]) -> Warehouse:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from hostmart.estimates import queries, sketches
@@ -204,3 +205,9 @@ def test_segments_are_used_as_far_as_points_differ(made_up_panel, different):
     pairs = set(tuples(segment_listings(rows).select("stays", "segment")))
     assert len(pairs) == different
     assert {segment for _, segment in pairs} == set(range(min(different, 5)))
+
+
+def test_centres_that_k_means_leaves_idle_are_replaced(made_up_panel, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.zeros(4), np.zeros(4), np.full(4, 99.0)])
+    rows = segment_listings(made_up_panel(*({"stays": stays} for stays in range(20))))
+    assert {segment for (segment,) in tuples(rows.select("segment"))} == set(range(5))

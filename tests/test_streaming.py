@@ -8,7 +8,7 @@ from hostmart.sources.stored_table import StoredTable
 from hostmart.streaming import jobs
 from hostmart.streaming.activity import activity_table
 from hostmart.streaming.inbox import Inbox
-from hostmart.streaming.presence import presence_table
+from hostmart.streaming.presence import read_presence
 from hostmart.streaming.versions import read_versions
 from tests.compare import assert_same_rows
 from tests.made_up import AUGUST, JULY, deliveries
@@ -38,7 +38,7 @@ STREAMS = {
     ),
     "presence": (
         jobs.start_listing_presence,
-        lambda warehouse: presence_table(warehouse).read(),
+        read_presence,
         [("1", MAY_10, AUGUST_8, 3), ("1", SEPTEMBER_23, SEPTEMBER_23, 1)],
     ),
 }
