@@ -8,7 +8,7 @@ from hostmart.functions.arithmetic import booked_nights, total
 from hostmart.functions.months import month_start
 from hostmart.functions.parsing import amount, iso_date, whole_number
 from hostmart.functions.text import is_set
-from hostmart.ingest.listings import accepted_rows, append_new_keys
+from hostmart.ingest.listings import append_new_keys
 from hostmart.models.silver import with_listing_lga
 from hostmart.schema import LISTING_KEY
 from hostmart.sources.stored_table import StoredTable
@@ -29,7 +29,7 @@ def add_deliveries(warehouse: Warehouse, deliveries: DataFrame, lga_codes: DataF
     made good by the next batch.
     """
     counted = warehouse.table("silver", "counted_scrapes", _COUNTED_SCHEMA, partition_by="scrape_month")
-    append_new_keys(counted, accepted_rows(deliveries))
+    append_new_keys(counted, deliveries)
     table = activity_table(warehouse)
     covered = int(table.label) if table.exists else 0
     if covered < counted.version:

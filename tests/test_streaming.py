@@ -83,3 +83,11 @@ def test_a_later_run_reads_only_new_files_and_archives_consumed_ones(warehouse,
     assert sum(progress.numInputRows for progress in idle.recentProgress) == 0
     assert warehouse.raw("listing").read().count() == 5
     assert {"0", "1"} <= {path.parent.name for path in (tmp_path / "archive").rglob("*.parquet")}
+
+
+def test_state_is_sized_without_touching_the_callers_session(spark, warehouse, inbox, land):
+    land(FIRST_DELIVERY)
+    stream = jobs.start_listing_presence(warehouse, inbox, state_partitions=2)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
