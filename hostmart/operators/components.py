@@ -1,31 +1,24 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In every pass each node merges into the neighbour with the lowest hash. The number of nodes falls by a constant
-factor whatever the shape of the graph, so a long chain needs only logarithmically many passes.
+In every pass each node merges into its lowest neighbour. The first pass ranks nodes by value, which folds up a star
+around its smallest node at once. Later passes rank them by a fresh hash, so the number of nodes falls by a constant
+factor whatever the shape of the graph, and a long chain needs only logarithmically many passes.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostmart.operators.joins import broadcast_if_small
 from hostmart.sources.scratch import materialize
 
-ONE_TASK_LINKS = 500_000
-
 
-def connected_components(links: DataFrame, one_task_links: int = ONE_TASK_LINKS) -> DataFrame:
-    """From undirected links (a, b) between texts, give each linked `node` a member of its `component`.
-
-    The graph is contracted across the cluster until a count shows that what is left fits one task.
-    """
+def connected_components(links: DataFrame) -> DataFrame:
+    """From undirected links (a, b) of any ordered type, give each linked `node` a member of its `component`."""
     links = _stored_links(links)
-    merges = []
-    while links.count() > one_task_links:
+    merges = [materialize(_lowest_neighbours(links, seed=0))]
+    while not (links := _stored_links(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1]))).isEmpty():
         merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
-        links = _stored_links(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1]))
-    labels = materialize(links.repartition(1).mapInPandas(_union_find, "node string, component string"))
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))
     return labels
@@ -37,7 +30,8 @@ def _stored_links(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name")) for end in "ab"]
+    ranks = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in "ab"}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("name")) for end, rank in ranks.items()]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
         .groupBy("node")
@@ -46,22 +40,6 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels. Both sides are plain shuffles, so hubs are split."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    """Replace the nodes in `column` by their labels. Large sides are plain shuffles, so hubs are split."""
+    labels = broadcast_if_small(labels.select(F.col("node").alias(column), F.col("component").alias("_label")))
     return rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
