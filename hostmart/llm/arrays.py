@@ -39,6 +39,14 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return edges.nonzero()[0]
 
 
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the runs of true flags. No run goes on into the next row."""
+    continues = np.zeros(len(flags) + 1, bool)
+    continues[1:-1] = flags[1:] & flags[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
+
+
 def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative keys in order, and where each came from.
 

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostmart.llm.arrays import offsets_of, run_offsets
+from hostmart.operators.joins import broadcast_if_small
+from hostmart.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
+_ROW_BYTES = 512
 
 
 class Shared:
@@ -40,9 +43,16 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(utf8(text), 256))
 
 
+def with_text(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to stored rows the bytes, as `text`, that their `digest` stands for. Copies of a text move only once."""
+    wanted = broadcast_if_small(materialize(rows.select("digest").distinct()))
+    texts = documents.select(text_digest("text").alias("digest"), utf8("text").alias("text"))
+    return rows.join(texts.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "digest")
+
+
 def chunks(*columns: pa.Array) -> Iterator[slice]:
     """Slices of about `CHUNK_BYTES` of whole texts, which keep a task's working arrays small."""
-    sizes = np.sum([pc.binary_length(column).to_numpy() for column in columns], axis=0)
+    sizes = _ROW_BYTES + np.sum([pc.binary_length(column).to_numpy() for column in columns], axis=0)
     for start, stop in pairwise(run_offsets(offsets_of(sizes)[:-1] // CHUNK_BYTES)):
         yield slice(start, stop)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from hostmart.llm.arrays import as_list, binary_rows, flat_bytes, offsets_of
+from hostmart.llm.arrays import as_list, binary_rows, flat_bytes, offsets_of, true_runs
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _FOLDED_OR_ZERO = bytes(byte if byte in _WORD_BYTES else 0 for byte in range(0x100)).lower()
@@ -22,6 +22,7 @@ class Words:
     starts: np.ndarray  # per word, its first byte in the chunk
     stops: np.ndarray
     offsets: np.ndarray  # per text, its first word
+    inside: np.ndarray  # per byte, whether it is in a word
 
     def hashes(self) -> np.ndarray:
         """Per word, 64 bits that are the same in every chunk."""
@@ -32,10 +33,7 @@ def find_words(texts: pa.Array) -> Words:
     data, text_offsets = flat_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(_FOLDED_OR_ZERO), np.uint8)
     inside = folded != 0
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[text_offsets] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    stops = np.flatnonzero(inside & ~continues[1:]) + 1
+    starts, stops = true_runs(inside, text_offsets)
     encoded = binary_rows(folded[inside], offsets_of(stops - starts)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, stops, np.searchsorted(starts, text_offsets))
+    offsets = np.searchsorted(starts, text_offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, stops, offsets, inside)
