@@ -1,12 +1,20 @@
 """The corpus operators with their production settings, each over the whole tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostmart.llm.decontamination import find_contamination
+from hostmart.llm.exact_dedup import backfill, duplicate_groups
+from hostmart.llm.jaccard_join import similarity_classes
+from hostmart.llm.labelled import in_fold
+from hostmart.llm.language_id import fit_languages
 from hostmart.llm.packing import Limits, pack_examples
+from hostmart.llm.quality import fit_quality
+from hostmart.llm.repeated_spans import remove_repeats
 from hostmart.llm.token_counts import count_tokens
 from hostmart.llm.token_files import write_token_files
 from hostmart.llm.tokens import tokenizer_file
+from hostmart.llm.toxicity import fit_toxicity
 from hostmart.sources.scratch import scratch_path
 from hostmart.sources.source_files import read_table
 
@@ -16,6 +24,67 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
 PACKING_LIMITS = Limits(tokens=CONTEXT_TOKENS, segments=64, loss_tokens=CONTEXT_TOKENS)
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
+# The documents that a model does not learn from, so that it can be measured on them: (remainder, divisor).
+QUALITY_HOLD_OUT = (0, 5)
+TOXICITY_HOLD_OUT = LANGUAGE_HOLD_OUT = (1, 3)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, which of its exact copies stays."""
+    groups = duplicate_groups(backfill(read_table(spark, folder, "documents")))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return similarity_classes(read_table(spark, folder, "documents"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the two thirds that are not held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_HOLD_OUT)
+    identified = fit_languages(documents.where(~held_out)).identify(documents)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learned from the labels that are not held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(*TOXICITY_HOLD_OUT)
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    return _with_verdict(model.score(documents), held_out, TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from the labels that are not held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(*QUALITY_HOLD_OUT)
+    model = fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
+    return _with_verdict(model.score(documents), held_out, QUALITY_THRESHOLD)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +104,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds the context."""
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def _with_verdict(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
