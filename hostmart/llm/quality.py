@@ -26,7 +26,7 @@ _SHAPE_SLOTS = 64
 _BYTE_SLOTS = 128
 _SIZE_SLOTS = 16
 _REPEAT_SLOTS = 2
-TERM_SLOTS = _WORD_SLOTS + _SHAPE_SLOTS + _BYTE_SLOTS + _SIZE_SLOTS + _REPEAT_SLOTS
+TERM_SLOTS = _WORD_SLOTS + _SHAPE_SLOTS + _BYTE_SLOTS + _SIZE_SLOTS + 2 * _REPEAT_SLOTS
 _SIZE_WEIGHT = 0.2
 _SMALLEST_COSINE = 1e-4
 _BLOCK_ROWS = 128
@@ -114,8 +114,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, voting: Voting = Voting
 def term_matrix(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of its terms' shares within each family.
 
-    The families are words, word shapes (length and case), bytes between words, the text's size, and whether a run of
-    three words is new or repeated. The last four carry the marks of junk that a bag of words does not show.
+    The families are words, word shapes (length and case), bytes between words, the text's size, whether a word
+    repeats the one before, and whether a run of three words is new. All but the first carry marks of junk that a bag
+    of words does not show.
     """
     words, (data, offsets) = find_words(texts), flat_bytes(texts)
     rows, hashes = owners(words.offsets), words.hashes()
@@ -130,6 +131,7 @@ def term_matrix(texts: pa.Array) -> np.ndarray:
     shapes = 4 * lengths + 2 * capital[words.starts] + capital[words.stops - 1]
     between = np.flatnonzero(~words.inside)
     sizes = np.minimum(np.log2(np.diff(words.offsets) + 1) // 2, _SIZE_SLOTS - 1)
+    followers = np.flatnonzero(rows[1:] == rows[:-1]) + 1
     triples = scramble(scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]) >> 24
     triples = np.sort((rows[2:] << 40 | triples.astype(np.int64))[rows[2:] == rows[:-2]])
     return np.hstack(
@@ -138,6 +140,7 @@ def term_matrix(texts: pa.Array) -> np.ndarray:
             family(rows, shapes, _SHAPE_SLOTS),
             family(owners(np.searchsorted(between, offsets)), data[between], _BYTE_SLOTS),
             family(np.arange(len(texts)), sizes, _SIZE_SLOTS) * _SIZE_WEIGHT,
+            family(rows[followers], hashes[followers] == hashes[followers - 1], _REPEAT_SLOTS),
             family(triples >> 40, np.diff(triples, prepend=-1) == 0, _REPEAT_SLOTS),
         ]
     )

@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-The model is a logistic regression on which words and word stems a text has. Besides fitting the labels, it pays for
+The model is a logistic regression on a text's words, word stems and size. Besides fitting the labels, it pays for
 every change of its logit when an identity term in a labelled sentence is swapped for another of the same kind. The
 penalty is 2 log cosh(change / 2), a smooth absolute value. That is, up to a constant, the logistic loss of the pair's
 feature difference shown once with each label, so Spark's own distributed solver minimises both terms together.
@@ -9,22 +9,21 @@ feature difference shown once with each label, so Spark's own distributed solver
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hostmart.llm.arrays import Ragged, list_rows, owners, row_sums, run_offsets
+from hostmart.llm.arrays import list_rows, owners, row_sums, run_offsets, struct_rows
 from hostmart.llm.labelled import labelled_sample
 from hostmart.llm.tasks import map_texts
-from hostmart.llm.words import find_words
-from hostmart.sources.scratch import scratch_path
+from hostmart.llm.words import Words, find_words
+from hostmart.sources.scratch import materialize, scratch_path
 
 # Names of groups of people. The terms of one row can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -38,6 +37,8 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "elderly", "young"),
 )
 _STEM_BYTES = 6
+_SIZE_STEPS = (16, 64, 256, 1024, 4096)  # words; in a long text a term is likelier to occur by chance
+_LEAST_EVIDENCE = 6.0  # the log-likelihood ratio that a term needs to enter the model
 _SENTENCE_END = r"[.!?\n]+"
 # The intercept is a feature, as differences must not have one. A large value keeps it nearly free of the L1 penalty.
 _INTERCEPT_VALUE = 10.0
@@ -56,11 +57,10 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term. A stem is written with a closing hyphen."""
+    """A weight for each term, each size step and the intercept. A stem is written with a closing hyphen."""
 
     terms: pa.Array
     weights: np.ndarray
-    intercept: float
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: doc_id and score, the probability that its whole text is toxic.
@@ -72,9 +72,7 @@ class ToxicityModel:
         return documents.select("doc_id", score.alias("score"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        features, offsets = _features(self.terms, texts)
-        logits = self.intercept + row_sums(self.weights[features], offsets, np.float64)
-        return pa.array((1 + np.tanh(logits / 2)) / 2)
+        return pa.array((1 + np.tanh(_features(self.terms, texts) @ self.weights / 2)) / 2)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -86,28 +84,28 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     sample = labelled_sample(documents, labels, "toxic", training.max_examples)
     examples, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, examples):
-        return ToxicityModel(pa.array([], pa.binary()), np.zeros(0), np.log((toxic + 1) / (examples - toxic + 1)))
-    terms = _telling_terms(sample, toxic / examples, training.max_terms)
+        log_odds = np.log((toxic + 1) / (examples - toxic + 1))
+        weights = np.append(np.zeros(len(_SIZE_STEPS)), log_odds / _INTERCEPT_VALUE)
+        return ToxicityModel(pa.array([], pa.binary()), weights)
+    terms = _telling_terms(sample, training.max_terms)
 
-    def features_of(text: str) -> Column:
-        return map_texts(spark, lambda texts: list_rows(*_features(terms, texts)), "array<long>", text)
+    def features(texts: pa.Array) -> pa.Array:
+        return _sparse_vectors(_features(terms, texts))
 
-    vector = partial(_sparse_vector, len(terms) + 1)
-    labelled = sample.select("label", features_of("text").alias("terms")).select(
-        F.col("label").cast("double"),
-        F.lit(1.0).alias("weight"),
-        vector((F.col("terms"), 1.0), (F.array(F.lit(len(terms))), _INTERCEPT_VALUE)),
-    )
+    def changes(sentences: pa.Array, swapped: pa.Array) -> pa.Array:
+        return _sparse_vectors(_features(terms, sentences) - _features(terms, swapped))
+
+    vector = VectorUDT.sqlType().simpleString()
+    labelled = sample.withColumn("features", map_texts(spark, features, vector, "text"))
     paired = (
         counterfactual_sentences(sample, training.identity_terms)
-        .select("share", features_of("sentence").alias("before"), features_of("swapped").alias("after"))
-        .groupBy(F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained"))
+        .withColumn("features", map_texts(spark, changes, vector, "sentence", "swapped"))
+        .groupBy("features")
         .agg((F.sum("share") * training.pairing).alias("weight"))
         .withColumn("label", F.explode(F.lit([0.0, 1.0])))
-        .select("label", "weight", vector((F.col("lost"), 1.0), (F.col("gained"), -1.0)))
     )
-    coefficients = _minimise(labelled.unionByName(paired), training.sparsity)
-    return ToxicityModel(terms, coefficients[:-1], coefficients[-1] * _INTERCEPT_VALUE)
+    rows = labelled.selectExpr("features", "1D AS weight", "double(label) AS label").unionByName(paired)
+    return ToxicityModel(terms, _minimise(rows, training.sparsity))
 
 
 def counterfactual_sentences(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -125,9 +123,14 @@ def counterfactual_sentences(texts: DataFrame, identity_terms: Sequence[Sequence
     swapped = F.regexp_replace("sentence", F.format_string(r"(?i)\b%s\b", "pattern"), F.col("other"))
     # Patterns are slow on long texts, so they only see texts that have one of the terms as a word.
     terms = pa.array(sorted({term for kind in identity_terms for term in kind}), pa.binary())
-    mentions = map_texts(texts.sparkSession, lambda some: pa.array(np.diff(_features(terms, some)[1])), "long", "text")
+
+    def count_mentions(some: pa.Array) -> pa.Array:
+        words = find_words(some)
+        is_term = pc.is_in(words.vocabulary, terms).to_numpy(zero_copy_only=False)
+        return pa.array(row_sums(is_term[words.codes], words.offsets))
+
     return (
-        texts.where(mentions > 0)
+        texts.where(map_texts(texts.sparkSession, count_mentions, "long", "text") > 0)
         .select(F.explode(F.split(F.col("text").cast("string"), _SENTENCE_END)).alias("sentence"))
         .select("sentence", F.explode(mentioned).alias("term"))
         .join(F.broadcast(stand_ins), "term")
@@ -135,30 +138,22 @@ def counterfactual_sentences(texts: DataFrame, identity_terms: Sequence[Sequence
     )
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.Array:
-    """The terms whose share of toxic examples departs most, in standard errors, from that of all examples."""
-    terms = map_texts(sample.sparkSession, _all_terms, "array<binary>", "text")
-    best = (
-        sample.select("label", terms.alias("terms"))
+def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
+    """The terms that lean most clearly towards toxic examples, compared with the terms of the sample as a whole."""
+    counts = materialize(
+        sample.select("label", map_texts(sample.sparkSession, _distinct_terms, "array<binary>", "text").alias("terms"))
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("examples"), F.sum("label").alias("toxic"))
-        .where("examples > 1")
-        .orderBy(-F.abs(F.col("toxic") - F.col("examples") * toxic_share) / F.sqrt("examples"), "term")
-        .limit(max_terms)
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("examples"))
     )
-    return pa.array([row.term for row in best.collect()], pa.binary())
-
-
-def _sparse_vector(size: int, *parts: tuple[Column, float]) -> Column:
-    """An MLlib vector in its stored form, from arrays of indices and the value that each array stands for."""
-
-    def entries(indices: Column, value: float) -> Column:
-        return F.transform(indices, lambda index: F.struct(index.cast("int").alias("at"), F.lit(value).alias("value")))
-
-    ordered = F.array_sort(F.concat(*(entries(*part) for part in parts)))
-    fields = {"type": F.lit(0).cast("byte"), "size": F.lit(size), "indices": ordered["at"], "values": ordered["value"]}
-    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("features")
+    share = counts.agg(F.sum("toxic") / F.sum("examples")).first()[0] or 0.0
+    toxic, examples = F.col("toxic"), F.col("examples")
+    evidence = sum(
+        F.coalesce(seen * F.log(F.try_divide(seen, examples * expected)), F.lit(0.0))
+        for seen, expected in ((toxic, share), (examples - toxic, 1 - share))
+    )
+    telling = counts.where((toxic > examples * share) & (toxic > 1) & (evidence >= _LEAST_EVIDENCE))
+    return pa.array([row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)], pa.binary())
 
 
 def _minimise(rows: DataFrame, sparsity: float) -> np.ndarray:
@@ -173,33 +168,43 @@ def _minimise(rows: DataFrame, sparsity: float) -> np.ndarray:
         elasticNetParam=1.0,
         regParam=sparsity / stored.agg(F.sum("weight")).first()[0],
         maxIter=100,
-        tol=1e-4,
     )
     return solver.fit(stored).coefficients.toArray()
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A chunk's words followed by their stems; per word its two places in that list; and the text of each word."""
-    words = find_words(texts)
+def _terms(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """A chunk's distinct words followed by their stems, and each word's two places in that list."""
     stems = pc.binary_replace_slice(words.vocabulary, _STEM_BYTES, np.iinfo(np.int32).max, "-")
-    places = np.stack([words.codes, words.codes + len(stems)])
-    return pa.concat_arrays([words.vocabulary, stems]), places, owners(words.offsets)
+    return pa.concat_arrays([words.vocabulary, stems]), np.stack([words.codes, words.codes + len(stems)])
 
 
-def _all_terms(texts: pa.Array) -> pa.Array:
-    terms, places, rows = _terms(texts)
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    words = find_words(texts)
+    terms, places = _terms(words)
     encoded = terms.dictionary_encode()
-    numbers, offsets = _distinct_per_text(encoded.indices.to_numpy()[places], rows, len(texts))
-    return list_rows(encoded.dictionary.take(numbers), offsets)
-
+    keys = np.sort(owners(words.offsets) << 32 | encoded.indices.to_numpy()[places], axis=None)
+    rows, numbers = np.divmod(keys[run_offsets(keys)[:-1]], 1 << 32)
+    return list_rows(encoded.dictionary.take(numbers), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-def _features(known: pa.Array, texts: pa.Array) -> Ragged:
-    """Per text, the ascending places in `known` of the terms it has."""
-    terms, places, rows = _terms(texts)
-    return _distinct_per_text(pc.index_in(terms, known).fill_null(-1).to_numpy()[places], rows, len(texts))
 
-
-def _distinct_per_text(numbers: np.ndarray, rows: np.ndarray, n_texts: int) -> Ragged:
-    keys = np.sort((rows << 32 | numbers)[numbers >= 0])
-    keys = keys[run_offsets(keys)[:-1]]
-    return keys & (1 << 32) - 1, np.searchsorted(keys >> 32, np.arange(n_texts + 1))
+def _features(known: pa.Array, texts: pa.Array) -> np.ndarray:
+    """Per text: the root of each known term's count, the size steps that it reaches, and the intercept's value."""
+    words = find_words(texts)
+    terms, places = _terms(words)
+    columns = pc.index_in(terms, known).fill_null(-1).to_numpy()[places]
+    cells = (owners(words.offsets) * len(known) + columns)[columns >= 0]
+    counts = np.bincount(cells, minlength=len(texts) * len(known)).reshape(len(texts), len(known))
+    reached = np.diff(words.offsets)[:, None] >= _SIZE_STEPS
+    return np.column_stack([np.sqrt(counts), reached, np.full(len(texts), _INTERCEPT_VALUE)])
+
+
+def _sparse_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix in the form in which MLlib stores sparse vectors."""
+    rows, columns = matrix.nonzero()
+    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
+    return struct_rows(
+        type=np.zeros(len(matrix), np.int8),
+        size=np.full(len(matrix), matrix.shape[1], np.int32),
+        indices=list_rows(columns.astype(np.int32), offsets),
+        values=list_rows(matrix[rows, columns], offsets),
+    )
