@@ -62,7 +62,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
