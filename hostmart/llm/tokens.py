@@ -6,23 +6,26 @@ of a text are then exactly the ids of its fragments, and a corpus has far fewer
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from functools import cached_property, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hostmart.llm.arrays import Ragged, as_list, binary_rows, flat_bytes, offsets_of, ranges, row_sums, scramble
 
 REMEMBERED_FRAGMENTS = 1 << 21
 _KEY_WORDS = 3
 _REMEMBERED_IDS = 10
-_FRAGMENTS_PER_CALL = 512
+_FRAGMENTS_PER_CALL = 4096
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The pre-tokenizer pattern of word-end BPE, and the normalizers that never look across a fragment's ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,6 +62,14 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def plain_spelling(self) -> list[str]:
+        """How a purely byte-level tokenizer writes each Latin-1 character in a pre-token. Empty for any other."""
+        splitter = self.library.pre_tokenizer
+        if self.library.normalizer is not None or not isinstance(splitter, ByteLevel):
+            return []
+        return [splitter.pre_tokenize_str(chr(code))[0][0] for code in range(0x100)]
+
 
 class FragmentMemory:
     """A cache of fixed size for up to `width` small numbers per fragment. A slot holds the fragment's own bytes."""
@@ -110,8 +121,16 @@ class Encoder:
         return ids.astype("<u4")[ranges(starts[fragments], lengths)], offsets_of(row_sums(lengths, offsets))
 
     def _ask_library(self, fragments: list[str]) -> Ragged:
-        encoding = self._tokenizer.library.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32), np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
+        """A plain word is known to be one pre-token, so it goes straight to the merges, at a third of the cost."""
+        library, spelling = self._tokenizer.library, self._tokenizer.plain_spelling
+        merge = library.model.tokenize
+        rows = [
+            [token.id for token in merge(fragment.translate(spelling))]
+            if spelling and _PLAIN_WORD.fullmatch(fragment)
+            else library.encode(fragment, add_special_tokens=False).ids
+            for fragment in fragments
+        ]
+        return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(list(map(len, rows)))
 
 
 def split_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
