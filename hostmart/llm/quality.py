@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hostmart.llm.arrays import flat_bytes, list_rows, owners, scramble
 from hostmart.llm.labelled import labelled_sample
