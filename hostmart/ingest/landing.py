@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmart.ingest.listings import load_deliveries, quarantine
+from hostmart.ingest.strict import append_whole_files
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.schema import DELIVERED_FILE, LISTING_COLUMNS, LISTING_HEADER, MISSING
 from hostmart.session import run_together
@@ -14,7 +15,7 @@ from hostmart.sources.landing_folder import LandingFolder
 from hostmart.sources.scratch import materialize
 from hostmart.sources.warehouse import Warehouse
 
-_LINES_PER_PIECE = 500
+_LINES_PER_PART = 20_000
 
 
 def listing_rows(records: DataFrame) -> DataFrame:
@@ -68,43 +69,73 @@ def audit_file_texts(files: DataFrame) -> DataFrame:
     return audit.withColumn("status", F.when(is_csv, F.col("status")).otherwise("ignored"))
 
 
-def load_landing_folder(warehouse: Warehouse, folder: LandingFolder, delivery_date: date) -> DataFrame:
+def load_landing_folder(warehouse: Warehouse, folder: LandingFolder, delivery_date: date | Column) -> DataFrame:
     """Merge the folder's files into the raw listing table in name order, and return the rows added.
 
     Files that cannot be read stay where they are and are reported in quarantine, as are records with too many
     fields. The other files are archived last: a stop before that leaves them to be offered again, to no effect.
     """
-    # Storing the records fixes the set of files, so nothing that lands meanwhile is archived unread.
     records = materialize(folder.records(LISTING_HEADER))
     audit = audit_records(records)
-
-    def as_delivered(rows: DataFrame) -> DataFrame:
-        named = rows.withColumnsRenamed({"file_name": "source_file", "record_no": "line_no"})
-        return named.withColumn("delivery_date", F.lit(delivery_date))
-
     is_loaded = F.col("status").isin("ok", "empty")
-    unreadable = as_delivered(audit.where(~is_loaded).select("file_name", "status", "missing_columns"))
-    too_wide = as_delivered(records.selectExpr("file_name", "record_no", "too_wide AS record").dropna())
+    unreadable = audit.where(~is_loaded).select("file_name", "status", "missing_columns")
+    too_wide = records.selectExpr("file_name", "record_no", "too_wide AS record").dropna()
     added, _, _ = run_together(
         warehouse.spark,
-        lambda: load_deliveries(warehouse, as_delivered(listing_rows(records))),
-        lambda: quarantine(warehouse, "unreadable_files", unreadable),
-        lambda: quarantine(warehouse, "records_with_extra_fields", too_wide),
+        lambda: load_deliveries(warehouse, _as_delivered(listing_rows(records), delivery_date)),
+        lambda: quarantine(warehouse, "unreadable_files", _as_delivered(unreadable, delivery_date)),
+        lambda: quarantine(warehouse, "records_with_extra_fields", _as_delivered(too_wide, delivery_date)),
     )
     folder.archive(audit.where(is_loaded))
     return added
 
 
+def append_landing_folder(warehouse: Warehouse, folder: LandingFolder, delivery_date: date | Column) -> DataFrame:
+    """Append each file whole or not at all, in name order. Per file: file_name, status, rows_loaded and archived.
+
+    A file may be 'ignored' for its name, fail the audit, have 'extra_fields', or get a status of
+    `append_whole_files`. Only those whose rows are stored move to the archive; the others are listed in quarantine.
+    """
+    names, records = folder.file_names(), materialize(folder.records(LISTING_HEADER))
+    status = F.expr("if(status = 'ok' AND accepted_count < record_count, 'extra_fields', status)")
+    audit = materialize(audit_records(records).select("file_name", status.alias("status")))
+    sound = listing_rows(records).join(broadcast_if_small(audit.where("status = 'ok'")), "file_name", "left_semi")
+    offered = append_whole_files(warehouse, _as_delivered(sound, delivery_date))
+    unsound = audit.where("status != 'ok'")
+    quarantine(warehouse, "refused_files", _as_delivered(unsound, delivery_date).select(*DELIVERED_FILE, "status"))
+    ignored = names.where(~F.col("file_name").endswith(folder.suffix)).withColumn("status", F.lit("ignored"))
+    report = (
+        offered.selectExpr("source_file AS file_name", "status", "rows_loaded")
+        .unionByName(unsound.unionByName(ignored).withColumn("rows_loaded", F.lit(0)))
+        .withColumn("archived", F.col("status").isin("loaded", "already_loaded"))
+    )
+    folder.archive(report.where("archived"))
+    return report
+
+
 def export_listing_files(deliveries: DataFrame, location: str) -> LandingFolder:
-    """Write deliveries back out as CSV: one file per source_file, as it was last delivered."""
+    """Write deliveries back out as CSV: one file per source_file, as it was last delivered.
+
+    Each file is written in parts of a bounded number of lines, so a large one is spread over many tasks.
+    """
     latest = materialize(deliveries.groupBy("source_file").agg(F.max("delivery_date").alias("delivery_date")))
     lines = F.sort_array(F.collect_set(F.struct("line_no", csv_line(LISTING_COLUMNS).alias("line"))))["line"]
-    # Lines are formatted, sorted and freed of copies in small pieces; the task of a file only writes them out.
-    pieces = (
+    # The offset makes the numbers positive and equally long, so that they sort as names.
+    part = F.expr(f"concat('lines-', hex(line_no div {_LINES_PER_PART} + {1 << 62}))")
+    parts = (
         deliveries.join(broadcast_if_small(latest), list(DELIVERED_FILE), "left_semi")
-        .groupBy("source_file", F.expr(f"line_no div {_LINES_PER_PIECE}").alias("position"))
+        .groupBy("source_file", part.alias("part"))
         .agg(F.array_join(lines, "").alias("text"))
     )
-    headers = latest.select("source_file", F.lit(",".join(LISTING_HEADER) + "\n").alias("text"))
-    files = pieces.unionByName(headers, allowMissingColumns=True).withColumnRenamed("source_file", "file_name")
-    return LandingFolder.fill(files, location, suffix="")
+    headers = latest.select("source_file", F.lit("header"), F.lit(",".join(LISTING_HEADER) + "\n"))
+    return LandingFolder.fill(parts.union(headers).withColumnRenamed("source_file", "file_name"), location, suffix="")
+
+
+def land_file_texts(files: DataFrame, location: str) -> LandingFolder:
+    """Write rows of (file_name, file_text) as a new landing folder."""
+    return LandingFolder.fill(files.selectExpr("file_name", "file_text AS text"), location)
+
+
+def _as_delivered(rows: DataFrame, delivery_date: date | Column) -> DataFrame:
+    named = rows.withColumnsRenamed({"file_name": "source_file", "record_no": "line_no"})
+    return named.withColumn("delivery_date", F.lit(delivery_date))

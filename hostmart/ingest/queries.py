@@ -11,9 +11,8 @@ from hostmart.ingest.strict import append_whole_files
 from hostmart.schema import LISTING_COLUMNS
 from hostmart.session import run_together
 from hostmart.sources.filesystem import FileSystem
-from hostmart.sources.landing_folder import LandingFolder
 from hostmart.sources.scratch import scratch_path
-from hostmart.sources.source_files import DELIVERIES, find_source, read_table
+from hostmart.sources.source_files import DELIVERIES, LISTING_FILES, find_source, read_table
 from hostmart.sources.warehouse import Warehouse
 
 
@@ -31,22 +30,21 @@ def strict_append_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the waiting CSV files, read by header name into the listing columns."""
-    return landing.parse_file_texts(read_table(spark, data_dir, "listing_files"))
+    return landing.parse_file_texts(read_table(spark, data_dir, LISTING_FILES))
 
 
 def listing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each waiting file can be loaded, and how its header differs from the listing columns."""
-    return landing.audit_file_texts(read_table(spark, data_dir, "listing_files"))
+    return landing.audit_file_texts(read_table(spark, data_dir, LISTING_FILES))
 
 
 def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the waiting files, once landed, add to a raw table that holds all deliveries."""
     warehouse = Warehouse.temporary(spark)
-    texts = read_table(spark, data_dir, "listing_files").selectExpr("file_name", "0 AS position", "file_text AS text")
     _, folder = run_together(
         spark,
         lambda: load_deliveries(warehouse, read_table(spark, data_dir, DELIVERIES)),
-        lambda: LandingFolder.fill(texts, scratch_path(spark, "landing")),
+        lambda: landing.land_file_texts(read_table(spark, data_dir, LISTING_FILES), scratch_path(spark, "landing")),
     )
     added = landing.load_landing_folder(warehouse, folder, date.today())
     return added.selectExpr("source_file AS file_name", "line_no AS record_no", *LISTING_COLUMNS)

@@ -3,9 +3,10 @@
 Spark's CSV reader binds columns by position for a whole folder, cannot tell a short record from a long one,
 and gives each file with quoted line breaks to a single task. None of that suits a landing folder, so records
 are cut with SQL expressions here. The dialect: commas; LF or CRLF; double quotes around commas, line breaks and
-doubled quotes; a byte order mark and empty lines are ignored.
+doubled quotes; a byte order mark and empty lines are ignored. A quote counts only at the start of a field, and one
+that is never closed leaves its whole file unread.
 
-Both readers return one row per record and one for each file itself (record_no 0):
+The result has one row per record and one for each file itself (record_no 0):
     file_name, record_no
     header       the file's column names, on row 0 only; null for a file without any record
     has_columns  whether the header holds every wanted column
@@ -16,45 +17,43 @@ Both readers return one row per record and one for each file itself (record_no 0
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostmart.operators.joins import broadcast_if_small
-from hostmart.sources.scratch import materialize
-
 # Possessive quantifiers keep matching linear and off the call stack, whatever the length of a field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_STRICT_LINE = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
-_BLOCK = ["file_name", "block"]
+ENDS_INSIDE_QUOTES = rf"(?:{_FIELD},)*+{_OPENED}"
 
 
 def records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read rows of (file_name, file_text) without a shuffle."""
     text = F.regexp_replace("file_text", "\\A\ufeff", "")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    files = files.select("file_name", records.alias("records"), F.lit(False).alias("is_broken"))
-    numbered = _with_layout(files, F.get("records", 0), columns).select(
-        "*", F.posexplode_outer("records").alias("position", "record")
-    )
-    return _with_values(numbered.withColumn("record_no", F.coalesce("position", F.lit(0)).cast("bigint")), columns)
+    whole = files.withColumns({"file_text": text, "earlier": F.lit(0), "is_broken": F.lit(False)})
+    return records_of_pieces(whole, columns)
 
 
-def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read files that Spark has cut into blocks, from rows of (file_name, block, position, line).
+def records_of_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read rows of (file_name, file_text, earlier, is_broken) without a shuffle.
 
-    A line starts a record when the quotes before it are even in number, so a file of any size is spread over
-    the cluster. One stray quote would upset that count for the rest of its file, so such a file gives no records.
+    Each text holds whole records and begins with its file's header. `earlier` counts the records of the pieces
+    before it, the header included.
     """
-    lines = _numbered_lines(lines)
-    files = materialize(lines.groupBy("file_name").agg(_has_broken_quoting().alias("is_broken")))
-    sound_lines = lines.join(broadcast_if_small(files.where("NOT is_broken")), "file_name", "left_semi")
-    records = _join_lines(sound_lines.where("continues OR NOT is_empty"))
-    headers = files.join(records.where("record_no = 0"), "file_name", "left").fillna(0)
-    layouts = materialize(_with_layout(headers, F.col("record"), columns))
-    data = records.where("record_no > 0").join(broadcast_if_small(layouts.drop("record_no", "record")), "file_name")
-    return _with_values(data.unionByName(layouts), columns)
+    records = F.array_remove(F.regexp_extract_all("file_text", F.lit(_RECORD)), "")
+    last_record = F.coalesce(F.try_element_at("records", F.lit(-1)), F.lit(""))
+    pieces = (
+        pieces.select("file_name", "earlier", "is_broken", records.alias("records"))
+        .withColumn("is_broken", F.col("is_broken") | last_record.rlike(rf"\A{ENDS_INSIDE_QUOTES}\z"))
+        .withColumn("records", F.when(~F.col("is_broken"), F.col("records")))
+    )
+    record_no = F.coalesce("position", F.lit(0)) + F.greatest(F.col("earlier") - 1, F.lit(0))
+    numbered = (
+        _with_layout(pieces, F.get("records", 0), columns)
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        .where("earlier = 0 OR position > 0")
+    )
+    return _with_values(numbered.withColumn("record_no", record_no.cast("bigint")), columns)
 
 
 def csv_line(columns: Sequence[str]) -> Column:
@@ -67,49 +66,6 @@ def csv_line(columns: Sequence[str]) -> Column:
     return F.concat(F.when(is_plain, plain).otherwise(quoted), F.lit("\n"))
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's record_no, and whether it `continues` a quoted field.
-
-    A block cannot know whether it begins inside quotes, so it counts its records for both cases. One summary row
-    per block then settles which count applies, and how many records came before.
-    """
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    started = (F.count_if((F.col("parity") == opening) & ~F.col("is_empty")).over(so_far) for opening in (0, 1))
-    # Where Spark cuts blocks depends on the size of the cluster at the time, so the files are scanned only once.
-    counted = materialize(
-        lines.withColumns({"quotes": F.regexp_count("line", F.lit('"')), "is_empty": F.col("line").isin("", "\r")})
-        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-        .withColumn("started", F.array(*started))
-    )
-    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    really_started = F.get("started", F.col("opening").cast("int"))
-    blocks = materialize(
-        counted.groupBy(*_BLOCK)
-        .agg(F.sum("quotes").alias("quotes"), F.max("started").alias("started"))
-        .withColumn("opening", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
-        .select(*_BLOCK, "opening", F.coalesce(F.sum(really_started).over(before), F.lit(0)).alias("earlier"))
-    )
-    return counted.join(broadcast_if_small(blocks), _BLOCK).withColumns(
-        {"continues": F.col("parity") != F.col("opening"), "record_no": F.col("earlier") + really_started - 1}
-    )
-
-
-def _has_broken_quoting() -> Column:
-    """Aggregate over a file's lines: whether a quote stands inside a plain field or is never closed."""
-    continues, is_odd = F.col("continues"), F.col("quotes") % 2 == 1
-    on_its_own = F.concat_ws("", F.when(continues, '"'), "line", F.when(continues != is_odd, '"'))
-    return F.some((F.col("quotes") > 0) & ~on_its_own.rlike(_STRICT_LINE)) | (F.sum("quotes") % 2 == 1)
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """One row per record. Only the lines of records with quoted line breaks are shuffled."""
-    is_whole = ~F.col("continues") & (F.col("quotes") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
-    joined = lines.where(~is_whole).groupBy("file_name", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
-    records = lines.where(is_whole).select(*joined.columns).unionByName(joined)
-    return records.select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
-
-
 def _with_layout(files: DataFrame, first_record: Column, columns: Sequence[str]) -> DataFrame:
     """Add the header and, worked out once per file, where each wanted column stands in it."""
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)

@@ -7,6 +7,7 @@ from hostmart.schema import missing_columns, require_columns
 from hostmart.sources.filesystem import FileSystem
 
 DELIVERIES = "listing_scrapes"
+LISTING_FILES = "listing_files"
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,7 +36,8 @@ def read_source(spark: SparkSession, path: str | None, schema: StructType) -> Da
     if path is None:
         return empty_rows(spark, schema)
     if path.endswith(".csv"):
-        rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+        # A null marker that no text equals leaves only unquoted empty fields null.
+        rows = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0")
     else:
         rows = spark.read.parquet(path)
     if missing_columns(rows, schema.names) and rows.isEmpty():

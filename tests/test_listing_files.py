@@ -4,13 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from hostmart.ingest import queries
-from hostmart.ingest.landing import audit_records, listing_rows, load_landing_folder, parse_file_texts
+from hostmart.ingest.landing import (
+    audit_file_texts,
+    audit_records,
+    land_file_texts,
+    listing_rows,
+    load_landing_folder,
+    parse_file_texts,
+)
 from hostmart.schema import LISTING_HEADER
-from hostmart.sources.landing_folder import LandingFolder
+from hostmart.sources.landing_folder import BLOCK_BYTES, LandingFolder
 from tests.brute_force import file_audit, listing_records
-from tests.compare import assert_same_rows, settings, sql_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.made_up import JUNE, frame, listing_csv, odd_files
 
+FILE_TEXTS = "file_name string, file_text string"
+
 
 @pytest.fixture(scope="module")
 def files(odd_dir) -> list[tuple[str, str]]:
@@ -47,20 +56,36 @@ def test_files_add_only_first_arrivals_of_new_keys(spark, odd_dir, files):
 def test_very_long_fields_and_stray_quotes_survive(spark):
     long_name = 'made-up "name",\n' * 50_000
     text = listing_csv({"host_name": long_name}, {"host_name": "STRAY"}, {}).replace("STRAY", 'a 5" nail')
-    rows = parse_file_texts(frame(spark, [("a.csv", text)], "file_name string, file_text string"))
+    rows = parse_file_texts(frame(spark, [("a.csv", text)], FILE_TEXTS))
     assert_same_rows(rows.select("record_no", "host_name"), [(1, long_name), (2, 'a 5" nail'), (3, "Testa")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1500])
-def test_large_files_are_read_in_blocks_with_the_same_result(spark, tmp_path, whole_file_bytes):
-    texts = odd_files(seed=11, count=12) | {"tall.csv": listing_csv({"host_name": "a\n\nb\r\n" * 600}, {})}
-    pieces = frame(spark, list(texts.items()), "file_name string, text string").selectExpr("*", "0 AS position")
-    folder = dataclasses.replace(LandingFolder.fill(pieces, str(tmp_path / "new")), whole_file_bytes=whole_file_bytes)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        records = folder.records(LISTING_HEADER)
+@pytest.mark.parametrize("block_bytes", [7, 700, BLOCK_BYTES])
+def test_the_same_bytes_give_the_same_rows_and_status_in_any_number_of_blocks(spark, tmp_path, block_bytes):
+    texts = odd_files(seed=11, count=12) | {
+        "tall.csv": listing_csv({"host_name": 'a\n\n"b",\r\n' * 200}, {}, header=(*LISTING_HEADER, "two\n\nlines")),
+        # Made-up damage: quotes inside plain fields.
+        "stray.csv": listing_csv({}, {"host_name": "x\ny"}, {}, {}).replace("Testa", 'a 5" nail'),
+    }
+    folder = land_file_texts(frame(spark, list(texts.items()), FILE_TEXTS), str(tmp_path / "new"))
+    records = dataclasses.replace(folder, block_bytes=block_bytes).records(LISTING_HEADER)
     assert_same_rows(listing_rows(records), [record for file in texts.items() for record in listing_records(*file)])
-    seen = [(name, text) for name, text in texts.items() if text and name.endswith(".csv")]
-    assert_same_rows(audit_records(records), [file_audit(*file) for file in seen])
+    assert_same_rows(audit_records(records), [file_audit(*file) for file in texts.items() if file[0].endswith(".csv")])
+
+
+def test_every_csv_name_is_loaded_and_a_file_may_come_in_parts(spark, warehouse, landing):
+    for number, name in enumerate(["_05_2020.csv", ".06.csv"]):
+        (landing / name).write_text(listing_csv({"listing_id": number}))
+    (landing / "nothing.csv").touch()
+    (landing / "parts.csv").mkdir()
+    for number, line in enumerate(listing_csv({"listing_id": 5}, {"listing_id": 6}).splitlines(keepends=True)):
+        (landing / "parts.csv" / str(number)).write_text(line)
+    added = load_landing_folder(warehouse, LandingFolder(spark, str(landing)), JUNE)
+    assert_same_rows(
+        added.select("source_file", "line_no", "listing_id"),
+        [("_05_2020.csv", 1, "0"), (".06.csv", 1, "1"), ("parts.csv", 1, "5"), ("parts.csv", 2, "6")],
+    )
+    assert [path.name for path in landing.iterdir()] == ["_archive"]
 
 
 def test_loaded_files_are_archived_and_the_rest_is_reported(spark, warehouse, landing):
@@ -82,16 +107,18 @@ def test_loaded_files_are_archived_and_the_rest_is_reported(spark, warehouse, la
     assert [path.name for path in landing.glob("_archive/*/*")] == ["good one+%20.csv"]
 
 
-def test_a_large_file_with_broken_quoting_is_refused_alone(spark, warehouse, landing):
-    # Made-up damage: quotes inside plain fields, and a quote that is never closed.
-    (landing / "stray.csv").write_text(listing_csv({}, {}).replace("Testa", 'a 5" nail'))
-    (landing / "unclosed.csv").write_text(listing_csv({}).replace("Testa", '"Testa'))
+@pytest.mark.parametrize("block_bytes", [100, BLOCK_BYTES])
+def test_a_file_with_an_unclosed_quote_is_refused_alone(spark, warehouse, landing, block_bytes):
+    # Made-up damage: a quote that is never closed.
+    unclosed = listing_csv({"host_name": "OPEN"}, {"listing_id": 3}).replace("OPEN", '"Testa')
+    (landing / "unclosed.csv").write_text(unclosed)
     (landing / "sound.csv").write_text(listing_csv({"listing_id": 2, "host_name": 'a 5" nail'}))
-    added = load_landing_folder(warehouse, LandingFolder(spark, str(landing), whole_file_bytes=0), JUNE)
+    added = load_landing_folder(warehouse, LandingFolder(spark, str(landing), block_bytes=block_bytes), JUNE)
     assert_same_rows(added.select("listing_id", "host_name"), [("2", 'a 5" nail')])
     refused = warehouse.table("quarantine", "unreadable_files").read().select("source_file", "status")
-    assert_same_rows(refused, [("stray.csv", "broken_quoting"), ("unclosed.csv", "broken_quoting")])
-    assert sorted(path.name for path in landing.glob("*.csv")) == ["stray.csv", "unclosed.csv"]
+    assert_same_rows(refused, [("unclosed.csv", "broken_quoting")])
+    assert audit_file_texts(frame(spark, [("unclosed.csv", unclosed)], FILE_TEXTS)).first().status == "broken_quoting"
+    assert [path.name for path in landing.glob("*.csv")] == ["unclosed.csv"]
 
 
 def test_a_stop_before_archiving_adds_no_row_twice(spark, warehouse, landing, monkeypatch):
