@@ -1,67 +1,62 @@
 """First come, first served, for claimants that need all of their keys or none."""
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostmart.operators.components import connected_components
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.sources.scratch import materialize
 
-ONE_TASK_CLAIMS = 200_000
+# A longer queue is not gathered to look for its twins; its key just counts on its own.
+_COMPARED_QUEUE_LENGTH = 64
 
 
-def refused_claimants(claims: DataFrame, one_task_claims: int = ONE_TASK_CLAIMS) -> DataFrame:
+def refused_claimants(claims: DataFrame) -> DataFrame:
     """The claimants that find one of their keys taken, given distinct rows of two structs: claimant and key.
 
-    Claimants are served in ascending order and a refused one takes nothing, so each outcome can depend on a
-    chain of earlier ones. Every pass settles the claimants that head the queue for all of their keys, and
-    everyone they block. Once a count shows that the open claims fit one task, they are settled in order.
+    Claimants are served in ascending order and a refused one takes nothing, so each outcome can depend on a chain
+    of earlier ones. Of those who contest exactly the same keys, only the first has a chance, which settles a hot key
+    in one aggregation. The others fall into connected groups of rivals, which are served side by side.
     """
-    refused = []
-    waiting = _contested(claims)
-    while waiting.count() > one_task_claims:
-        blocked = materialize(_blocked_by_front_runners(waiting))
-        refused.append(blocked)
-        waiting = _contested(waiting.join(broadcast_if_small(blocked), "claimant", "left_anti"))
-    in_order = waiting.repartition(1).sortWithinPartitions("claimant")
-    refused.append(in_order.mapInArrow(_serve_in_order, claims.select("claimant").schema.toNullable()))
-    return reduce(DataFrame.unionByName, refused)
+    contested = _contested_keys(claims)
+    hopeful = materialize(contested.groupBy("keys").agg(F.min("claimant").alias("claimant")))
+    wanted = hopeful.select(F.col("claimant").alias("a"), F.explode("keys").alias("key"))
+    heads = materialize(wanted.groupBy("key").agg(F.min("a").alias("b")))
+    groups = connected_components(wanted.join(broadcast_if_small(heads), "key")).withColumnRenamed("node", "claimant")
+    outrun = (
+        hopeful.join(groups, "claimant")
+        .repartition("component")
+        .sortWithinPartitions("claimant")
+        .mapInArrow(_serve_in_order, claims.select("claimant").schema.toNullable())
+    )
+    return contested.join(hopeful, "claimant", "left_anti").select("claimant").unionByName(outrun)
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims that can still decide something. Keys wanted by the same two claimants count as one."""
-    queues = claims.groupBy("key").agg(
-        F.count("*").alias("length"), F.min("claimant").alias("head"), F.max("claimant").alias("tail")
-    )
+def _contested_keys(claims: DataFrame) -> DataFrame:
+    """Per claimant, the sorted `keys` that others want too. Keys wanted by the same claimants count as one."""
+    lengths = materialize(claims.groupBy("key").count().where("count > 1"))
+    rivals = materialize(claims.join(broadcast_if_small(lengths), "key"))
+    is_short = F.col("count") <= _COMPARED_QUEUE_LENGTH
     deciding = (
-        queues.where("length > 1")
-        .groupBy("head", "tail", F.when(F.col("length") > 2, F.col("key")))
+        rivals.groupBy("key", "count")
+        .agg(F.sort_array(F.collect_list(F.when(is_short, F.col("claimant")))).alias("queue"))
+        .groupBy("queue", F.when(~is_short, F.col("key")))
         .agg(F.min("key").alias("key"))
     )
-    return materialize(claims.join(broadcast_if_small(materialize(deciding.select("key"))), "key", "left_semi"))
-
-
-def _blocked_by_front_runners(claims: DataFrame) -> DataFrame:
-    heads = claims.groupBy("key").agg(F.min("claimant").alias("claimant"))
-    behind = materialize(claims.join(heads, ["key", "claimant"], "left_anti"))
-    undecided = broadcast_if_small(materialize(behind.select("claimant").distinct()))
-    taken = heads.join(undecided, "claimant", "left_anti").select("key")
-    return behind.join(taken, "key", "left_semi").select("claimant").distinct()
+    kept = rivals.join(broadcast_if_small(materialize(deciding.select("key"))), "key", "left_semi")
+    return materialize(kept.groupBy("claimant").agg(F.sort_array(F.collect_list("key")).alias("keys")))
 
 
 def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    claims = pa.Table.from_batches(batches)
-    taken, refused = set(), []
-    for claimant, rows in groupby(claims.to_pylist(), key=lambda row: row["claimant"]):
-        keys = {tuple(row["key"].values()) for row in rows}
-        if taken.isdisjoint(keys):
-            taken |= keys
-        else:
-            refused.append({"claimant": claimant})
-    yield pa.RecordBatch.from_pylist(refused, claims.select(["claimant"]).schema)
+    taken = set()
+    for batch in batches:
+        refused = []
+        for wanted in batch["keys"].to_pylist():
+            keys = {tuple(key.values()) for key in wanted}
+            refused.append(not taken.isdisjoint(keys))
+            if not refused[-1]:
+                taken |= keys
+        yield batch.select(["claimant"]).filter(refused)

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with their size limits forced both ways."""
+"""The general operators against brute force."""
 
 import random
 from collections import Counter
@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hostmart.operators import components
 from hostmart.operators.claims import refused_claimants
 from hostmart.operators.components import connected_components
 from hostmart.operators.joins import attach_key_totals, broadcast_if_small
@@ -75,21 +76,22 @@ def test_histogram_quantiles_equal_those_of_the_observations(spark):
     assert_same_rows(found, [*expected, (99, *[None] * len(shares))])
 
 
-@pytest.mark.parametrize("one_task_links", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, one_task_links):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"chain{number}", f"chain{number + 1}") for number in range(150)]
     star = [(f"star{number}", "star") for number in range(30)]
     links = frame(spark, [*chain, *star, ("x", "y"), ("y", "x"), ("alone", "alone")], "a string, b string")
-    components = connected_components(links, one_task_links).groupBy("component").agg(F.collect_list("node"))
+    groups = connected_components(links).groupBy("component").agg(F.collect_list("node"))
     expected = [sorted({node for link in group for node in link}) for group in (chain, star, [("x", "y")])]
-    assert sorted(sorted(nodes) for _, nodes in components.collect()) == expected
+    assert sorted(sorted(nodes) for _, nodes in groups.collect()) == expected
 
 
-@pytest.mark.parametrize("one_task_claims", [0, 30, 10_000])
-def test_claimants_are_served_in_order(spark, one_task_claims):
+def test_claimants_are_served_in_order_in_few_passes(spark, monkeypatch):
     rng = random.Random(4)
     wanted = {claimant: set(rng.sample(range(70), rng.randint(1, 3))) for claimant in range(50)}
-    wanted |= {100 + link: {100 + link, 101 + link, 200 + link, 201 + link} for link in range(5)}
+    wanted |= {100 + link: {100 + link, 101 + link, 500 + link, 501 + link} for link in range(200)}
+    wanted |= {1000 + rival: {1000, 2000 + rival, *([0, 1] if rival < 2 else [])} for rival in range(300)}
+    passes, contract = [], components._lowest_neighbours
+    monkeypatch.setattr(components, "_lowest_neighbours", lambda *a, **k: passes.append(1) or contract(*a, **k))
     taken, refused = set(), []
     for claimant, keys in wanted.items():
         if taken & keys:
@@ -98,7 +100,8 @@ def test_claimants_are_served_in_order(spark, one_task_claims):
             taken |= keys
     rows = frame(spark, [(claimant, key) for claimant, keys in wanted.items() for key in keys], "c int, k int")
     claims = rows.select(F.struct("c").alias("claimant"), F.struct("k").alias("key"))
-    assert_same_rows(refused_claimants(claims, one_task_claims).select("claimant.c"), refused)
+    assert_same_rows(refused_claimants(claims).select("claimant.c"), refused)
+    assert len(passes) < 20
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
