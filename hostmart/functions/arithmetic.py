@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL_TYPE = "decimal(38,2)"
+# For counts of pairs, which outgrow 64 bits long before counts of rows do.
+COUNT_TYPE = "decimal(38,0)"
 
 # availability_30 counts the free nights within this many days.
 BOOKING_HORIZON_DAYS = 30
@@ -47,7 +49,8 @@ def percent_change(current: Column, previous: Column) -> Column:
 
 def truncated_percent_change(current: Column, previous: Column) -> Column:
     """The change of a count, cut toward zero to a multiple of 100 percent; null if previous is null or 0."""
-    return F.when(previous != 0, F.call_function("div", current - previous, previous) * 100)
+    change = current.cast(COUNT_TYPE) - previous
+    return F.try_divide(change - F.try_mod(change, previous), previous).cast(COUNT_TYPE) * 100
 
 
 def correlation(first: str, second: str) -> Column:

@@ -1,7 +1,7 @@
 """Loading the census and geography tables."""
 
-import hashlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from hostmart.errors import LoadRefusedError
+from hostmart.functions.arithmetic import COUNT_TYPE
 from hostmart.functions.parsing import nearest_int
 from hostmart.operators.keys import broken_keys
 from hostmart.schema import CENSUS_KEY, RAW_SCHEMAS, require_columns
@@ -36,35 +37,46 @@ def as_raw_table(source: DataFrame, name: str) -> DataFrame:
     return source.withColumns({column: nearest_int(column) for column in fractional}).to(schema)
 
 
+@dataclass(frozen=True)
+class LookupLoad:
+    """A checked source. Its status is 'loaded', 'already_loaded' (by an earlier run) or 'empty'."""
+
+    table: str
+    file_name: str
+    status: str
+    rows: DataFrame
+    rows_loaded: int
+    digest: str
+
+
 def load_lookup_tables(
     warehouse: Warehouse, folder: str, names: Sequence[str] = LOOKUP_TABLES, archive: bool = False
-) -> None:
-    """Load the named sources of a folder side by side; see `load_lookup_table`."""
-    run_together(warehouse.spark, *(partial(load_lookup_table, warehouse, folder, name, archive) for name in names))
+) -> list[LookupLoad]:
+    """Append each `<name>.parquet` or `<name>.csv` of a folder to its raw table, and report on those found.
+
+    All sources are checked before any is stored, so a refused one leaves every table as it was. A missing or empty
+    source loads nothing. A table remembers a digest of the rows that it took in, so the same rows are skipped
+    however they are touched, copied or reordered. With `archive`, stored sources are then moved out of the way.
+    """
+    checked = run_together(warehouse.spark, *(partial(_check_source, warehouse, folder, name) for name in names))
+    loads = list(filter(None, checked))
+    run_together(warehouse.spark, *(partial(_store, warehouse, *source) for source in zip(names, checked)))
+    files, target = FileSystem(warehouse.spark, folder), new_archive_folder(folder)
+    for load in loads:
+        if archive and load.status != "empty":
+            files.move(f"{folder}/{load.file_name}", f"{target}/{load.file_name}")
+    return loads
 
 
 def load_lookup_table(warehouse: Warehouse, folder: str, name: str, archive: bool = False) -> None:
-    """Append `<name>.parquet` or `<name>.csv` to its raw table, whole or not at all.
+    """Load a single source; see `load_lookup_tables`."""
+    load_lookup_tables(warehouse, folder, [name], archive)
 
-    A missing or empty source loads nothing. The table remembers which source it took in, so a rerun skips it
-    even where it cannot be moved; with `archive` it is also moved out of the way afterwards.
-    """
-    spark = warehouse.spark
-    table = warehouse.raw(name)
-    table.create()
-    path = find_source(spark, folder, name)
-    if path is None:
-        return
-    files = FileSystem(spark, path)
-    identity = f"{files.qualify(path)} {files.size(path)} {files.modified_at(path)}"
-    label = hashlib.sha256(identity.encode()).hexdigest()
-    if not table.has_write(label):
-        rows = as_raw_table(read_source(spark, path, RAW_SCHEMAS[name]), name)
-        if name in _KEYS:
-            _refuse_broken_keys(rows.unionByName(table.read()), _KEYS[name], path)
-        table.append(rows, label)
-    if archive:
-        files.move(path, f"{new_archive_folder(folder)}/{path.rpartition('/')[2]}")
+
+def export_lookup_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a lookup table as the source `<name>.csv`, with its text unchanged."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(f"{folder}/{name}.csv", header=True, escape='"', **untrimmed)
 
 
 def census_cells(table: DataFrame, name: str) -> DataFrame:
@@ -73,6 +85,26 @@ def census_cells(table: DataFrame, name: str) -> DataFrame:
     return cells.select(F.lit(name).alias("source_table"), "*")
 
 
+def _check_source(warehouse: Warehouse, folder: str, name: str) -> LookupLoad | None:
+    if (path := find_source(warehouse.spark, folder, name)) is None:
+        return None
+    table, rows = warehouse.raw(name), as_raw_table(read_source(warehouse.spark, path, RAW_SCHEMAS[name]), name)
+    row_hash = F.conv(F.substring(F.sha2(F.to_json(F.struct("*")), 256), 1, 16), 16, 10).cast(COUNT_TYPE)
+    count, hashes = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    digest = f"{count} rows that hash to {hashes}"
+    status = "empty" if not count else "already_loaded" if table.has_write(digest) else "loaded"
+    if status == "loaded" and name in _KEYS:
+        _refuse_broken_keys(rows.unionByName(table.read()), _KEYS[name], path)
+    return LookupLoad(name, path.rpartition("/")[2], status, rows, count if status == "loaded" else 0, digest)
+
+
+def _store(warehouse: Warehouse, name: str, load: LookupLoad | None) -> None:
+    table = warehouse.raw(name)
+    table.create()
+    if load and load.status == "loaded":
+        table.append(load.rows, load.digest)
+
+
 def _refuse_broken_keys(rows: DataFrame, key: str, source: str) -> None:
     if examples := [row[key] for row in broken_keys(rows, key).take(_KEYS_SHOWN)]:
         raise LoadRefusedError(f"{source}: {key} is null, repeated or stored already, for example {examples}")

@@ -29,9 +29,6 @@ class FileSystem:
         """Bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def modified_at(self, path: str) -> int:
-        return self._files.getFileStatus(self._path(path)).getModificationTime()
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or ()]

@@ -24,9 +24,9 @@ def test_csv_measures_are_rounded_and_other_columns_dropped(warehouse, sources,
 
 
 def test_text_is_stored_unchanged(warehouse, sources):
-    (sources / "lga_codes.csv").write_bytes('﻿LGA_CODE,LGA_NAME\r\n00001," A, ""b"" "\r\n00002,\r\n'.encode())
+    (sources / "lga_codes.csv").write_bytes('﻿LGA_CODE,LGA_NAME\r\n00001," A, ""b"" "\r\n00002,\r\n3,""'.encode())
     load_lookup_table(warehouse, str(sources), "lga_codes")
-    assert_same_rows(warehouse.raw("lga_codes").read(), [("00001", ' A, "b" '), ("00002", None)])
+    assert_same_rows(warehouse.raw("lga_codes").read(), [("00001", ' A, "b" '), ("00002", None), ("3", "")])
 
 
 @pytest.mark.parametrize("records", ["2,B\n2,C", "2,B\n,C", "2,B\n1,C"], ids=["repeated", "null", "stored"])
@@ -62,3 +62,19 @@ def test_missing_and_empty_sources_leave_empty_tables(warehouse, sources):
     for name in LOOKUP_TABLES:
         table = warehouse.raw(name)
         assert table.exists and table.read().isEmpty() and table.read().schema == RAW_SCHEMAS[name]
+
+
+def test_the_same_rows_are_skipped_in_any_order_and_new_ones_are_not(warehouse, sources):
+    for records in ("A,B\nC,D", "C,D\nA,B\n", "A,D\nC,B"):
+        (sources / "lga_suburbs.csv").write_text(f"LGA_NAME,SUBURB_NAME\n{records}")
+        load_lookup_tables(warehouse, str(sources))
+    assert_same_rows(warehouse.raw("lga_suburbs").read(), [("A", "B"), ("C", "D"), ("A", "D"), ("C", "B")])
+
+
+def test_a_refused_source_leaves_the_others_unpublished(warehouse, sources):
+    (sources / "lga_suburbs.csv").write_text("LGA_NAME,SUBURB_NAME\nA,B")
+    (sources / "lga_codes.csv").write_text("LGA_CODE,LGA_NAME\n1,A\n1,B")
+    with pytest.raises(LoadRefusedError):
+        load_lookup_tables(warehouse, str(sources), archive=True)
+    assert not warehouse.raw("lga_suburbs").exists
+    assert (sources / "lga_suburbs.csv").exists()
