@@ -4,33 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.analysis import questions
 from hostmart.models.direct import REVENUE_INPUTS, DirectModels
+from hostmart.models.marts import neighbourhood_months
 from hostmart.schema import LISTING_KIND
 
-_MART = "mart_listing_neighbourhood"
-
 
 def top_bottom_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census profiles of the three areas with most revenue and the three with least."""
     models = DirectModels(spark, data_dir, shared=REVENUE_INPUTS)
-    return questions.top_bottom_areas(models[_MART], models["dim_lga"])
+    return questions.top_bottom_areas(_mart(models), models["dim_lga"])
 
 
 def revenue_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly neighbourhood revenue goes with the median age of residents."""
     models = DirectModels(spark, data_dir, shared=REVENUE_INPUTS)
-    return questions.revenue_correlations(models[_MART], models["dim_lga"], questions.AGE_CORRELATION)
+    return questions.revenue_correlations(_mart(models), models["dim_lga"], questions.AGE_CORRELATION)
 
 
 def revenue_census_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly neighbourhood revenue goes with median age, mortgage, household income and rent."""
     models = DirectModels(spark, data_dir, shared=REVENUE_INPUTS)
-    return questions.revenue_correlations(models[_MART], models["dim_lga"])
+    return questions.revenue_correlations(_mart(models), models["dim_lga"])
 
 
 def best_listing_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays per kind of listing in the five neighbourhoods that earn most per active listing."""
     models = DirectModels(spark, data_dir, shared=REVENUE_INPUTS + LISTING_KIND)
-    return questions.best_listing_mix(models[_MART], models["dim_listing"])
+    return questions.best_listing_mix(_mart(models), models["dim_listing"])
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +46,7 @@ def mortgage_coverage_top_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area with the highest share of once-seen listings whose revenue covers a year's median mortgage."""
     models = DirectModels(spark, data_dir)
     return questions.mortgage_coverage_top_area(models["dim_listing"], models["dim_lga"])
+
+
+def _mart(models: DirectModels) -> DataFrame:
+    return neighbourhood_months(models["dim_listing"], models["dim_host"])

@@ -8,14 +8,19 @@ class Conventions:
     """The defaults keep figures comparable with established reports, quirks included.
 
     count_hosts_once: off, a listing row counts once for every row that its host has in the host dimension,
-        so the marts are weighted towards large hosts.
-    calendar_months: off, months are ordered and filtered as MM/yyyy text, so 01/2021 precedes 05/2020.
-    exact_changes: off, a month-over-month change is cut to a multiple of 100 percent.
+        so the marts are weighted towards large hosts. On, the superhost rate is the share of hosts who ever were one.
+    one_code_per_name: off, a listing row is repeated for every LGA code of its neighbourhood's name. On, it takes
+        the smallest.
+    calendar_months: off, months are ordered and filtered as MM/yyyy text, so 01/2021 precedes 05/2020, and a month
+        is compared with whichever row comes before it. On, it is compared with the calendar month before.
+    exact_changes: off, a month-over-month change is cut to a multiple of 100 percent, and the neighbourhood mart
+        shows an undefined one as 0.
     own_value_score: off, the value score repeats the communication score.
     suburb_id_padding: the digit that fills suburb ids to five places; any but "0" lets ids collide.
     """
 
     count_hosts_once: bool = False
+    one_code_per_name: bool = False
     calendar_months: bool = False
     exact_changes: bool = False
     own_value_score: bool = False
@@ -25,6 +30,7 @@ class Conventions:
 ESTABLISHED = Conventions()
 CORRECTED = Conventions(
     count_hosts_once=True,
+    one_code_per_name=True,
     calendar_months=True,
     exact_changes=True,
     own_value_score=True,

@@ -2,30 +2,26 @@
 
 By the established convention the measures cover every pair of a listing row and a row of its host. A host with
 n rows would give n * n pairs, so they are never formed: each listing row carries the number of its host's rows
-as a weight, and all measures, the median too, come from one weighted histogram of prices.
+as a weight, and all measures, the median too, come from one weighted histogram of prices. Such counts grow with
+the square of the largest host, so they are decimals.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmart.conventions import ESTABLISHED, Conventions
-from hostmart.functions.arithmetic import TOTAL_TYPE, booked_nights, rounded_ratio
+from hostmart.functions.arithmetic import COUNT_TYPE, TOTAL_TYPE, booked_nights, rounded_ratio
 from hostmart.functions.text import is_set
-from hostmart.operators.joins import attach_key_totals, with_group_measures
 from hostmart.operators.quantiles import grouped_histogram, quantile
 
 
-def with_host_weights(listings: DataFrame, hosts: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
-    """Add `weight`, how often a listing row counts, and `superhost_weight`, how often as a superhost's."""
-    per_host = hosts.groupBy("host_id").agg(
+def host_weights(hosts: DataFrame) -> DataFrame:
+    """Per host_id: `weight`, its number of rows, and `superhost_weight`, those that call it a superhost."""
+    return hosts.groupBy("host_id").agg(
         F.count("*").alias("weight"), F.count_if(is_set("host_is_superhost")).alias("superhost_weight")
     )
-    weights = {"weight": F.coalesce("weight", F.lit(1)), "superhost_weight": F.coalesce("superhost_weight", F.lit(0))}
-    if conventions.count_hosts_once:
-        weights = {name: F.least(weight, F.lit(1)) for name, weight in weights.items()}
-    return attach_key_totals(listings, per_host, "host_id", size="weight", spread_by="listing_id").withColumns(weights)
 
 
 def listing_kpis(
@@ -34,14 +30,13 @@ def listing_kpis(
     """Activity, prices, hosts, reviews, stays and revenue per month and group of the `by` columns."""
     keys = [*by, "month_year"]
     listings = listings.withColumnRenamed("date", "month_year")
-    histogram = _price_histogram(with_host_weights(listings, hosts, conventions), keys)
+    histogram = _price_histogram(listings, host_weights(hosts), keys, conventions)
     # Inactive rows earn 0, so revenue is null only in a group whose rows are all active and incomplete.
     revenue = F.coalesce(
         F.sum(F.col("price") * F.col("stays")), F.when(F.sum("all") > F.sum("active"), F.lit(0))
     ).cast(TOTAL_TYPE)
-    ratings = F.sum("rating_points") + F.sum("rating_hundredths").cast(TOTAL_TYPE) / 100
     priced = F.sum(F.when(F.col("price").isNotNull(), F.col("active")))
-    groups = grouped_histogram(histogram, keys, "price", "active").agg(
+    return grouped_histogram(histogram, keys, "price", "active").agg(
         F.sum("all").alias("total_listings"),
         F.sum("active").alias("active_listings"),
         (F.sum("active") * 100.0 / F.sum("all")).alias("active_listing_rate"),
@@ -49,44 +44,47 @@ def listing_kpis(
         F.max("price").alias("max_price"),
         quantile("price", "0.5").cast("double").alias("median_price"),
         rounded_ratio(F.sum(F.col("price") * F.col("active")), priced).alias("avg_price"),
-        F.sum("superhost").alias("superhost_weight"),
-        rounded_ratio(ratings, F.sum("rated")).alias("avg_review_score"),
+        F.sum("hosts").alias("distinct_hosts"),
+        rounded_ratio(F.sum("superhost"), F.sum("hosts")).alias("superhost_rate"),
+        rounded_ratio(F.sum("ratings"), F.sum("rated")).alias("avg_review_score"),
         F.sum("stays").alias("total_stays"),
         revenue.alias("total_estimated_revenue"),
         rounded_ratio(revenue, F.sum("active")).alias("avg_estimated_revenue_per_active_listing"),
     )
-    return with_group_measures(groups, listings, keys, F.count_distinct("host_id").alias("distinct_hosts")).select(
-        *keys,
-        "total_listings",
-        "active_listings",
-        "active_listing_rate",
-        "min_price",
-        "max_price",
-        "median_price",
-        "avg_price",
-        "distinct_hosts",
-        rounded_ratio(F.col("superhost_weight"), F.col("distinct_hosts")).alias("superhost_rate"),
-        "avg_review_score",
-        "total_stays",
-        "total_estimated_revenue",
-        "avg_estimated_revenue_per_active_listing",
-    )
 
 
-def _price_histogram(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _price_histogram(
+    listings: DataFrame, weights: DataFrame, keys: Sequence[str], conventions: Conventions
+) -> DataFrame:
     """Weighted sums per group and price. Inactive rows fall under the null price.
 
-    The sums are integers, which cost less per row than wide decimals. Ratings are split to keep them small.
+    Rows are summed per host first, so even the largest host brings no more rows to the join than the histogram has.
+    Hosts are counted at their first price of a group, on the partitioning of that join.
     """
-    is_active, weight = is_set("has_availability"), F.col("weight")
-    rating = F.when(is_active, (F.col("review_scores_rating") * 100).cast("bigint"))
-    stays = F.when(is_active, booked_nights(F.col("availability_30"))).otherwise(0)
-    return weighted.groupBy(*keys, F.when(is_active, F.col("price")).alias("price")).agg(
-        F.sum(weight).alias("all"),
-        F.sum(F.when(is_active, weight).otherwise(0)).alias("active"),
-        F.sum("superhost_weight").alias("superhost"),
-        F.sum(F.when(rating.isNotNull(), weight)).alias("rated"),
-        F.sum(F.call_function("div", rating, F.lit(100)) * weight).alias("rating_points"),
-        F.sum(rating % 100 * weight).alias("rating_hundredths"),
-        F.sum(stays * weight).alias("stays"),
+    is_active = is_set("has_availability")
+    rating = F.when(is_active, F.col("review_scores_rating"))
+    sums = {
+        "all": F.count("*"),
+        "active": F.count_if(is_active),
+        "rated": F.count(rating),
+        "ratings": F.sum(rating),
+        "stays": F.sum(F.when(is_active, booked_nights(F.col("availability_30"))).otherwise(0)),
+    }
+    per_host = listings.groupBy("host_id", *keys, F.when(is_active, F.col("price")).alias("price")).agg(
+        *(value.alias(name) for name, value in sums.items())
+    )
+    is_first = F.row_number().over(Window.partitionBy("host_id", *keys).orderBy("price")) == 1
+    weight, superhost_weight = F.coalesce("weight", F.lit(1)), F.coalesce("superhost_weight", F.lit(0))
+    superhost = superhost_weight.cast(COUNT_TYPE) * F.col("all")
+    if conventions.count_hosts_once:
+        weight, superhost = F.lit(1), (F.col("is_first") & (superhost_weight > 0)).cast("int")
+    return (
+        per_host.join(weights, "host_id", "left")
+        .withColumn("is_first", is_first)
+        .groupBy(*keys, "price")
+        .agg(
+            *(F.sum(F.col(name) * weight.cast(COUNT_TYPE)).alias(name) for name in sums),
+            F.count_if("is_first").alias("hosts"),
+            F.sum(superhost).alias("superhost"),
+        )
     )

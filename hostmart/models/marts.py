@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostmart.conventions import ESTABLISHED, Conventions
-from hostmart.functions.arithmetic import TOTAL_TYPE, percent_change, rounded_ratio, truncated_percent_change
+from hostmart.functions.arithmetic import (
+    COUNT_TYPE,
+    TOTAL_TYPE,
+    percent_change,
+    rounded_ratio,
+    truncated_percent_change,
+)
 from hostmart.functions.months import month_order
 from hostmart.models.kpis import listing_kpis
 from hostmart.schema import LISTING_KIND
@@ -29,36 +35,41 @@ _EARNINGS = ("total_stays", "total_estimated_revenue", "avg_estimated_revenue_pe
 
 def neighbourhood_kpis(listings: DataFrame, hosts: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
     """The shared monthly measures per listing neighbourhood and LGA code."""
-    return listing_kpis(listings, hosts, _NEIGHBOURHOOD, conventions)
+    return _with_integer_counts(listing_kpis(listings, hosts, _NEIGHBOURHOOD, conventions))
 
 
 def mart_listing_neighbourhood(
     listings: DataFrame, hosts: DataFrame, conventions: Conventions = ESTABLISHED
 ) -> DataFrame:
-    """Monthly measures per neighbourhood, with changes in active and inactive listings (0 if undefined).
+    """`neighbourhood_months` as it is published: in order, and with counts of 64 bits."""
+    mart = _with_integer_counts(neighbourhood_months(listings, hosts, conventions))
+    return _in_mart_order(mart, ["listing_neighbourhood"], conventions)
+
 
-    Changes belong to a name and month. Where a name has several codes, each code's row is therefore shown
-    once with the changes of every code.
+def neighbourhood_months(listings: DataFrame, hosts: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
+    """Monthly measures per neighbourhood, with changes in active and inactive listings. Counts are decimals.
+
+    By the established conventions changes belong to a name and month. Where a name has several codes, each code's
+    row is therefore shown once with the changes of every code.
     """
-    by_name = Window.partitionBy("listing_neighbourhood")
+    series = Window.partitionBy(*(_NEIGHBOURHOOD if conventions.one_code_per_name else ["listing_neighbourhood"]))
     month = _month_order(conventions)
-    kpis = neighbourhood_kpis(listings, hosts, conventions)
-    changed = _with_changes(kpis, by_name.orderBy(month, F.asc_nulls_last("lga_code")), conventions)
-    own_changes = F.struct("prev_active_listings", *(F.coalesce(name, F.lit(0)).alias(name) for name in _CHANGES))
-    mart = (
-        changed.withColumn("changes", F.collect_list(own_changes).over(by_name.orderBy(month).rangeBetween(0, 0)))
-        .withColumn("changes", F.explode("changes"))
-        .select(
-            *_NEIGHBOURHOOD,
-            "month_year",
-            "changes.prev_active_listings",
-            "active_listings",
-            *_PRICES_AND_HOSTS,
-            *(f"changes.{name}" for name in _CHANGES),
-            *_EARNINGS,
-        )
+    kpis = listing_kpis(listings, hosts, _NEIGHBOURHOOD, conventions)
+    changes = (name if conventions.exact_changes else F.coalesce(name, F.lit(0)).alias(name) for name in _CHANGES)
+    rows = _with_changes(kpis, series.orderBy(month, F.asc_nulls_last("lga_code")), conventions)
+    rows = rows.withColumn("changes", F.struct("prev_active_listings", *changes))
+    if not conventions.one_code_per_name:
+        rows = rows.withColumn("changes", F.collect_list("changes").over(series.orderBy(month).rangeBetween(0, 0)))
+        rows = rows.withColumn("changes", F.explode("changes"))
+    return rows.select(
+        *_NEIGHBOURHOOD,
+        "month_year",
+        "changes.prev_active_listings",
+        "active_listings",
+        *_PRICES_AND_HOSTS,
+        *(f"changes.{name}" for name in _CHANGES),
+        *_EARNINGS,
     )
-    return _in_mart_order(mart, ["listing_neighbourhood"], conventions)
 
 
 def mart_property_type(listings: DataFrame, hosts: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
@@ -67,12 +78,12 @@ def mart_property_type(listings: DataFrame, hosts: DataFrame, conventions: Conve
     mart = _kind_kpis(listings, hosts, conventions).select(
         *LISTING_KIND, "month_year", *_PRICES_AND_HOSTS, *previous, *_EARNINGS
     )
-    return _in_mart_order(mart, LISTING_KIND, conventions)
+    return _in_mart_order(_with_integer_counts(mart), LISTING_KIND, conventions)
 
 
 def property_type_changes(listings: DataFrame, hosts: DataFrame, conventions: Conventions = ESTABLISHED) -> DataFrame:
     """Month-over-month changes in active and inactive listings per kind of listing (null if undefined)."""
-    return _kind_kpis(listings, hosts, conventions).select(
+    return _with_integer_counts(_kind_kpis(listings, hosts, conventions)).select(
         *LISTING_KIND, "month_year", "active_listings", "inactive_listings", *_PREVIOUS, *_CHANGES
     )
 
@@ -104,16 +115,23 @@ def _kind_kpis(listings: DataFrame, hosts: DataFrame, conventions: Conventions)
 
 
 def _with_changes(kpis: DataFrame, months: WindowSpec, conventions: Conventions) -> DataFrame:
-    """Add the counts of the row before, whatever months lie between, and the change from them."""
+    """Add the counts of the month before, as the conventions see it, and the change from them."""
+    month = _month_order(conventions)
+    follows = F.lag(month).over(months) == F.add_months(month, -1) if conventions.calendar_months else F.lit(True)
     change = percent_change if conventions.exact_changes else truncated_percent_change
     counts = ("active_listings", "inactive_listings")
     return (
         kpis.withColumn("inactive_listings", F.col("total_listings") - F.col("active_listings"))
-        .withColumns({f"prev_{count}": F.lag(count).over(months) for count in counts})
+        .withColumns({f"prev_{count}": F.when(follows, F.lag(count).over(months)) for count in counts})
         .withColumns({f"pct_change_{count}": change(F.col(count), F.col(f"prev_{count}")) for count in counts})
     )
 
 
+def _with_integer_counts(rows: DataFrame) -> DataFrame:
+    """A count that 64 bits cannot hold fails here, and only for a reader of that column."""
+    return rows.withColumns({name: F.col(name).cast("bigint") for name, kind in rows.dtypes if kind == COUNT_TYPE})
+
+
 def _month_order(conventions: Conventions) -> Column:
     return month_order(F.col("month_year"), conventions)
 

@@ -99,5 +99,5 @@ def mart_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbourhood mart with each scrape counted once, calendar order and true percentage changes."""
+    """The neighbourhood mart with each scrape and superhost counted once, and true changes from the month before."""
     return DirectModels(spark, data_dir, shared=MEASURE_INPUTS, conventions=CORRECTED)["mart_listing_neighbourhood"]

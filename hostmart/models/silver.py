@@ -36,6 +36,8 @@ def silver_listing(bronze: DataFrame, lga_codes: DataFrame, conventions: Convent
     score_sources = {score: score for score in SCORE_COLUMNS}
     if not conventions.own_value_score:
         score_sources["review_scores_value"] = "review_scores_communication"
+    if conventions.one_code_per_name:
+        lga_codes = lga_codes.groupBy(F.upper("lga_name").alias("lga_name")).agg(F.min("lga_code").alias("lga_code"))
     return with_listing_lga(bronze, lga_codes).select(
         "transaction_id",
         "listing_id",

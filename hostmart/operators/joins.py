@@ -1,7 +1,5 @@
 """Joins with a checked broadcast side or a skewed key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +53,3 @@ def attach_key_totals(
         .withColumns({name: F.when(is_hot, F.col(f"_hot_{name}")).otherwise(F.col(name)) for name in values})
         .selectExpr(*rows.columns, *values)
     )
-
-
-def with_group_measures(groups: DataFrame, rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Add aggregates of `rows` to a table with one row per group. Null keys match each other.
-
-    The keys are joined as one struct, which lets the optimizer drop the whole aggregation for a reader that
-    selects none of the measures.
-    """
-    group = F.struct(*keys).alias("_group")
-    measured = rows.select("*", group).groupBy("_group").agg(*measures)
-    return groups.select("*", group).join(measured, "_group", "left").drop("_group")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmart.functions.months import labelled_month, month_start
-from hostmart.models.kpis import with_host_weights
+from hostmart.models.kpis import host_weights
 from hostmart.models.silver import with_host_places
 
 DECLARED_KEYS = {
@@ -35,13 +35,14 @@ def layer_reconciliation(models: Mapping[str, DataFrame]) -> DataFrame:
     bronze, listings = models["bronze_listing"], models["silver_listing"]
     host_rows = with_host_places(bronze, models["raw_lga_suburbs"], models["bronze_lga_codes"])
     by_day, by_label, rows = month_start("updated_at"), labelled_month("date"), F.count("*")
+    pairs = listings.groupBy("host_id", "date").count().join(host_weights(models["silver_host"]), "host_id")
     layers = [
         _per_month(bronze, by_day, listings=F.count_distinct("listing_id"), bronze_rows=rows),
         _per_month(models["listing_snapshot"], by_day, snapshot_rows=rows),
         _per_month(listings, by_label, silver_rows=rows),
         _per_month(host_rows, by_day, host_rows=rows),
         _per_month(models["fact_listing"], by_label, fact_rows=rows),
-        _per_month(with_host_weights(listings, models["silver_host"]), by_label, weighted_rows=F.sum("weight")),
+        _per_month(pairs, by_label, weighted_rows=F.sum(F.col("count") * F.col("weight"))),
     ]
     return reduce(lambda months, layer: months.join(layer, "month_start", "left"), layers).fillna(0)
 
