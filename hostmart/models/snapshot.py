@@ -1,6 +1,6 @@
 """The type-2 history of listings that is carried from one delivery to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmart.models.bronze import BRONZE_COLUMNS
@@ -10,6 +10,7 @@ from hostmart.sources.warehouse import Warehouse
 
 _SEGMENT = "segment"
 _OPEN = "open"
+_KEPT = (*BRONZE_COLUMNS, "delivery_date")
 
 
 def listing_snapshot(offered: DataFrame) -> DataFrame:
@@ -17,28 +18,53 @@ def listing_snapshot(offered: DataFrame) -> DataFrame:
 
     A row becomes a version if it is newer than all that its listing had before the row's delivery.
     """
-    versions = without_late_rows(offered, "listing_id", "updated_at", "delivery_date")
-    return with_validity(versions.select(*BRONZE_COLUMNS), "listing_id", "updated_at")
+    return _versions(offered).drop("delivery_date", _SEGMENT)
 
 
 def snapshot_table(warehouse: Warehouse) -> StoredTable:
-    """The stored history. Open versions form one partition; each merge adds one with the versions it closed."""
+    """The stored history. Open versions form one partition; the versions that a delivery closed form another."""
     return warehouse.table("silver", "listing_snapshot", partition_by=_SEGMENT)
 
 
 def read_snapshot(table: StoredTable) -> DataFrame:
-    return table.read().drop(_SEGMENT)
+    return table.read().drop("delivery_date", _SEGMENT)
+
+
+def can_merge_into(table: StoredTable) -> bool:
+    """Whether a history is stored, and knows the delivery of each version."""
+    return table.exists and "delivery_date" in table.read().columns
+
+
+def rebuild_snapshot(table: StoredTable, offered: DataFrame, label: str | None = None) -> DataFrame:
+    """Replace the stored history by that of these dated rows, and return it."""
+    table.replace(_versions(offered), label)
+    return read_snapshot(table)
 
 
 def merge_snapshot(table: StoredTable, offered: DataFrame, label: str | None = None) -> DataFrame:
-    """Merge the dated rows of whole deliveries into the stored history in one step, and return the history.
+    """Merge dated rows into the stored history in one step, and return the history.
 
-    Only open versions are read and rewritten. Rows that were merged before are no newer than the open version
-    of their listing, so offering them again changes nothing.
+    A delivery may come in parts, or again. Only the versions that were still open when the earliest offered delivery
+    came, and those after them, are read and rewritten; for a new delivery these are just the open ones.
     """
-    if table.exists:
-        open_versions = table.read().where(F.col(_SEGMENT) == _OPEN).select(*BRONZE_COLUMNS)
-        offered = offered.unionByName(open_versions, allowMissingColumns=True)
-    segment = F.when(F.col("valid_to").isNull(), _OPEN).otherwise(f"closed-{table.version + 1}")
-    table.replace_partitions(listing_snapshot(offered).withColumn(_SEGMENT, segment), label)
+    if not table.exists:
+        return rebuild_snapshot(table, offered, label)
+    if first_segment := offered.agg(F.min(_closed_by(F.col("delivery_date")))).first()[0]:
+        stored = table.read().where(F.col(_SEGMENT) >= first_segment).select(*_KEPT)
+        by_day = Window.partitionBy("listing_id").orderBy("updated_at", "delivery_date")
+        is_repeat = F.lag("updated_at").over(by_day).eqNullSafe(F.col("updated_at"))
+        rows = stored.unionByName(offered.select(*_KEPT)).withColumn("is_repeat", is_repeat).where("NOT is_repeat")
+        table.replace_partitions(_versions(rows), label, also=lambda segment: segment >= first_segment)
     return read_snapshot(table)
+
+
+def _versions(offered: DataFrame) -> DataFrame:
+    versions = without_late_rows(offered, "listing_id", "updated_at", "delivery_date").select(*_KEPT)
+    closing_delivery = F.lead("delivery_date").over(Window.partitionBy("listing_id").orderBy("updated_at"))
+    segment = F.coalesce(_closed_by(closing_delivery), F.lit(_OPEN))
+    return with_validity(versions, "listing_id", "updated_at").withColumn(_SEGMENT, segment)
+
+
+def _closed_by(delivery_date: Column) -> Column:
+    """Segment names sort by delivery, and before the open one."""
+    return F.concat(F.lit("closed-"), delivery_date.cast("string"))

@@ -7,6 +7,7 @@ it opened, and a job may read the table that it replaces. Nothing is overwritten
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,17 @@ class _Folder:
     def path(self) -> str:
         return f"{self.write}/{self.partition}".rstrip("/")
 
+    @property
+    def value(self) -> str:
+        return self.partition.partition("=")[2]
+
 
 class StoredTable:
     """The table at `location` as it was when opened, plus the changes made through this object.
 
     A write may carry a label that says what it was made from. Labels are published together with the rows,
-    so a restarted job can tell whether its input is in the table already.
+    so a restarted job can tell whether its input is in the table already. `rewritten_at` is the last version that
+    did more than append.
     """
 
     def __init__(
@@ -48,7 +54,7 @@ class StoredTable:
         self.spark = spark
         self._files = FileSystem(spark, location)
         self.location = self._files.qualify(location)
-        self.version = 0
+        self.version = self.rewritten_at = 0
         self.label: str | None = None
         self._schema = schema
         self._partition_by = partition_by
@@ -64,6 +70,12 @@ class StoredTable:
         """Whether the table has no files at all."""
         return not self._folders
 
+    @property
+    def parquet_path(self) -> str:
+        """Where `spark.read.parquet` finds this version of an unpartitioned table; a pattern after appends."""
+        writes = ",".join(folder.path for folder in self._folders)
+        return f"{self._data}/{writes}" if len(self._folders) == 1 else f"{self._data}/{{{writes}}}"
+
     def has_write(self, label: str) -> bool:
         """Whether the table holds a write with this label."""
         return any(folder.label == label for folder in self._folders)
@@ -90,13 +102,15 @@ class StoredTable:
             self._publish(self._folders + added, rows.schema, label)
         return self._scan(added)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Replace the partitions in which `rows` has any row, keep the others, and return the table."""
+    def replace_partitions(
+        self, rows: DataFrame, label: str | None = None, also: Callable[[str], bool] = lambda _: False
+    ) -> DataFrame:
+        """Replace the partitions in which `rows` has any row, and those whose value `also` picks. Returns the table."""
         rows = self._in_table_schema(rows)
         written = self._write(rows, label)
-        if written or not self.exists:
-            replaced = {folder.partition for folder in written}
-            kept = [folder for folder in self._folders if folder.partition not in replaced]
+        replaced = {folder.partition for folder in written}
+        kept = [folder for folder in self._folders if folder.partition not in replaced and not also(folder.value)]
+        if kept + written != self._folders or not self.exists:
             self._publish(kept + written, rows.schema, label)
         return self.read()
 
@@ -140,6 +154,7 @@ class StoredTable:
     def _publish(self, folders: list[_Folder], schema: StructType, label: str | None) -> None:
         manifest = {
             "version": self.version + 1,
+            "rewritten_at": self.rewritten_at if set(self._folders) <= set(folders) else self.version + 1,
             "label": label,
             "partition_by": self._partition_by,
             "schema": schema.toNullable().jsonValue(),
@@ -157,6 +172,7 @@ class StoredTable:
 
     def _adopt(self, manifest: dict) -> None:
         self.version = manifest["version"]
+        self.rewritten_at = manifest.get("rewritten_at", 0)
         self.label = manifest["label"]
         self._partition_by = manifest["partition_by"]
         self._schema = StructType.fromJson(manifest["schema"])

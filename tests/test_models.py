@@ -4,13 +4,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from hostmart.analysis import questions
 from hostmart.conventions import CORRECTED, ESTABLISHED
-from hostmart.ingest.listings import first_arrivals
+from hostmart.ingest.listings import first_arrivals, load_deliveries
+from hostmart.models import kpis
 from hostmart.models.bronze import bronze_suburb, dated_rows
 from hostmart.models.catalog import DerivedModels
+from hostmart.models.marts import neighbourhood_months
 from hostmart.models.snapshot import listing_snapshot, merge_snapshot, snapshot_table
+from hostmart.plans.build import build_models
 from hostmart.schema import RAW_SCHEMAS
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import AUGUST, JULY, deliveries, frame
@@ -82,12 +86,12 @@ def test_a_listing_counts_once_per_row_of_its_host(models, conventions, expected
 @pytest.mark.parametrize(
     ("conventions", "expected"),
     [
-        (ESTABLISHED, [("01/2021", None, 0), ("05/2020", 7, 0)]),
-        (CORRECTED, [("05/2020", None, 0.0), ("01/2021", 4, 75.0)]),
+        (ESTABLISHED, [("01/2021", None, 0), ("05/2020", 7, 0), ("12/2020", 1, 300)]),
+        (CORRECTED, [("05/2020", None, None), ("12/2020", None, None), ("01/2021", 4, 75.0)]),
     ],
 )
 def test_order_of_months_and_size_of_changes(models, conventions, expected):
-    rows = single_listing_hosts("2020-05-10", 0, 4) + single_listing_hosts("2021-01-10", 4, 7)
+    rows = [{"host_id": 99}, *single_listing_hosts("2020-12-10", 0, 4), *single_listing_hosts("2021-01-10", 4, 7)]
     mart = models(*rows, conventions=conventions)["mart_listing_neighbourhood"]
     assert tuples(mart.select("month_year", "prev_active_listings", "pct_change_active_listings")) == expected
 
@@ -97,6 +101,41 @@ def test_a_name_with_two_codes_gives_four_mart_rows(models):
     assert_same_rows(mart.select("lga_code", "prev_active_listings"), [("2", None), ("2", 1), ("3", None), ("3", 1)])
 
 
+def test_the_corrected_mart_has_one_row_per_area_and_month_and_counts_superhosts_once(models):
+    superhost = {"listing_neighbourhood": "Twinton", "host_is_superhost": "t"}
+    may = [superhost | {"listing_id": number} for number in (1, 2, 3)]
+    june = [superhost | {"scraped_date": "2020-06-10"}]
+    other = {"listing_neighbourhood": "Twinton", "listing_id": 4, "host_id": 11}
+    mart = models(*may, other, *june, conventions=CORRECTED)["mart_listing_neighbourhood"]
+    assert tuples(mart.select("lga_code", "month_year", "superhost_rate", "pct_change_active_listings")) == [
+        ("2", "05/2020", Decimal("0.5"), None),
+        ("2", "06/2020", 1, -75.0),
+    ]
+
+
+def test_revenue_questions_hold_when_weighted_sums_pass_64_bits(spark, models, monkeypatch):
+    weight = 2**62
+    weights = frame(spark, [("10", weight, weight), ("11", 1, 0)], "host_id string, weight long, superhost_weight long")
+    monkeypatch.setattr(kpis, "host_weights", lambda _: weights)
+    small = {"listing_neighbourhood": "Small", "listing_id": 9, "host_id": 11}
+    built = models(*({"listing_id": n, "price": str(100 * n)} for n in (1, 2, 3, 4)), small)
+    listings, hosts = built["dim_listing"], built["dim_host"]
+    medians = ", ".join(f"{name} int" for name in questions.CENSUS_CORRELATIONS.values())
+    lgas = frame(spark, [("northshire", 2, 1, 2, 1), ("small", 1, 2, 1, 2)], f"lga_name string, {medians}")
+    months = neighbourhood_months(listings, hosts)
+
+    revenues = questions.top_bottom_areas(months, lgas).select("lga_name", "total_revenue")
+    assert tuples(revenues) == [("northshire", 10_000 * weight), ("small", 1000)]
+    assert_same_rows(questions.revenue_correlations(months, lgas, questions.AGE_CORRELATION), [(1.0,)])
+    assert_same_rows(questions.revenue_correlations(months, lgas), [(1.0, -1.0, 1.0, -1.0)])
+    assert tuples(questions.best_listing_mix(months, listings, 1)) == [("northshire", "flat", "whole place", 2, 40)]
+
+    mart = built["mart_listing_neighbourhood"].where("lga_code = '1'")
+    assert tuples(mart.select("median_price", "avg_price", "avg_review_score")) == [(250.0, 250, 9)]
+    with pytest.raises(ArithmeticException):
+        mart.select("active_listings").collect()
+
+
 def test_an_area_without_active_listings_ranks_first(models):
     built = models({}, {"listing_id": 2, "listing_neighbourhood": "Sleepy", "has_availability": "f"})
     mix = questions.best_listing_mix(built["mart_listing_neighbourhood"], built["dim_listing"], count=1)
@@ -136,3 +175,20 @@ def test_merging_deliveries_one_by_one_gives_the_same_snapshot(spark, warehouse)
     periods = [("1", start, end) for start, end in zip(days, days[1:])] + [("2", days[0], None)]
     assert_same_rows(history.select("listing_id", "valid_from", "valid_to"), periods)
     assert_same_rows(history, listing_snapshot(offered))
+
+
+def test_building_after_every_file_gives_the_snapshot_of_one_build(spark, warehouse):
+    files = [
+        {},
+        {"scraped_date": "2020-06-20", "delivery_date": JULY},
+        {"scraped_date": "2020-06-10", "delivery_date": JULY, "source_file": "b.csv"},
+        {"scraped_date": "2020-06-25", "delivery_date": AUGUST},
+        {"scraped_date": "2020-06-15", "delivery_date": AUGUST, "source_file": "b.csv"},
+        # The last part of July's delivery comes after August's, and makes one of its versions late.
+        {"scraped_date": "2020-06-30", "delivery_date": JULY, "source_file": "c.csv"},
+    ]
+    for count, file in enumerate(files, start=1):
+        load_deliveries(warehouse, deliveries(spark, file))
+        history = build_models(warehouse, ["listing_snapshot"])["listing_snapshot"]
+        assert_same_rows(history, listing_snapshot(dated_rows(first_arrivals(deliveries(spark, *files[:count])))))
+    assert sorted(row.scraped_date[5:] for row in history.collect()) == ["05-10", "06-10", "06-20", "06-30"]
