@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from hostmart.schema import DELIVERY_SCHEMA, require_columns
 from hostmart.sources.filesystem import FileSystem
 from hostmart.sources.scratch import scratch_path
+from hostmart.sources.task_files import move_files
 
 
 @dataclass(frozen=True)
 class Inbox:
     """Parquet files with the delivery schema, at any depth below `location`, landing in arrival order.
 
-    With `archive`, Spark moves consumed files there once a later batch begins; such an inbox feeds one stream.
+    With `archive`, a batch's files move there once the batch is committed; such an inbox feeds one stream.
     """
 
     spark: SparkSession
@@ -25,12 +27,27 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(DELIVERY_SCHEMA).option("recursiveFileLookup", True)
-        if self.archive:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.location)
 
+    def archive_last_batch(self, checkpoint: str) -> None:
+        """Move the files of the stream's last committed batch, unless that was done before.
+
+        The checkpoint's log names them, files without rows included. Each batch gets a folder of its own.
+        """
+        files = FileSystem(self.spark, checkpoint)
+        if not self.archive or not (commits := files.names(f"{checkpoint}/commits/[0-9]*")):
+            return
+        batch = max(map(int, commits))
+        log = self.spark.read.schema("path string, batchId long").json(f"{checkpoint}/sources/0/{batch}{{,.compact}}")
+        inbox = urlparse(FileSystem(self.spark, self.location).uri(self.location)).path
+        # The log holds URIs, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace(F.parse_url("path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        below_inbox = F.substr(path, F.lit(len(unquote(inbox).rstrip("/")) + 2))
+        consumed = log.where(F.col("batchId") == batch).select(below_inbox.alias("path"))
+        move_files(consumed.repartition("path"), self.location, f"{self.archive}/batch-{batch}")
+
     def replay(self, deliveries: DataFrame, waves: int) -> Iterator[str]:
         """Land stored deliveries in up to `waves` spans of time, oldest first, pausing after each."""
         require_columns(deliveries, DELIVERY_SCHEMA.names, "the listing delivery")

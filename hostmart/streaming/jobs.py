@@ -2,31 +2,43 @@
 
 None has a watermark: a repeat is recognised, and a late row placed, however long after the fact it comes. Each
 batch is applied in a way that has no effect when repeated, so resuming from the checkpoint in the warehouse
-loses and repeats no row. By default a stream works off what has arrived and stops; with `every`, such as
-"10 minutes", it keeps running.
+loses and repeats no row. By default a stream works off what has arrived, and has stopped when it is returned; with
+`every`, such as "10 minutes", it keeps running.
 """
 
 import dataclasses
+import threading
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from hostmart.ingest.listings import load_deliveries
 from hostmart.sources.warehouse import Warehouse
 from hostmart.streaming import activity, presence, versions
 from hostmart.streaming.inbox import Inbox
 
+# State per listing outgrows any heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_listing_load(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep appending first arrivals to the raw listing table; overlong rows go to quarantine."""
-    return _start(warehouse, "listing_load", inbox.stream(), lambda batch: load_deliveries(warehouse, batch), every)
+    return _start(warehouse, inbox, "listing_load", inbox.stream(), partial(load_deliveries, warehouse), every)
 
 
 def start_listing_history(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep the table of listing versions current, fitting late rows in between."""
     return _start(
         warehouse,
+        inbox,
         "listing_versions",
         versions.offered_versions(inbox.stream()),
         lambda batch: versions.merge_versions(versions.versions_table(warehouse), batch),
@@ -42,6 +54,7 @@ def start_area_activity(
         lga_codes = warehouse.raw("lga_codes").read()
     return _start(
         warehouse,
+        inbox,
         "area_activity",
         inbox.stream(),
         lambda batch: activity.add_deliveries(warehouse, batch, lga_codes),
@@ -54,13 +67,16 @@ def start_listing_presence(
 ) -> StreamingQuery:
     """Keep the unbroken periods of each listing current. Batches may come in any order.
 
-    The first start fixes the number of state partitions for good; it defaults to the session's shuffle partitions.
+    The state lies in RocksDB. The first start fixes the number of its partitions for good; it defaults to the
+    session's shuffle partitions.
     """
-    if state_partitions:
-        inbox = dataclasses.replace(inbox, spark=inbox.spark.newSession())
-        inbox.spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    partitions = state_partitions or inbox.spark.conf.get("spark.sql.shuffle.partitions")
+    inbox = dataclasses.replace(inbox, spark=inbox.spark.newSession())
+    for name, value in {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}.items():
+        inbox.spark.conf.set(name, value)
     return _start(
         warehouse,
+        inbox,
         "listing_presence",
         presence.presence_periods(inbox.stream()),
         lambda batch: presence.add_revision(warehouse, batch),
@@ -69,16 +85,50 @@ def start_listing_presence(
 
 
 def _start(
-    warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame], object], every: str | None
+    warehouse: Warehouse,
+    inbox: Inbox,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[DataFrame], object],
+    every: str | None,
 ) -> StreamingQuery:
+    checkpoint = f"{warehouse.location}/checkpoints/{name}"
+    archiver = _Archiver(inbox, checkpoint)
+
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        archiver.catch_up()
         apply(batch)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.queryName(checkpoint).outputMode("update").foreachBatch(apply_batch)
+    if every:
+        inbox.spark.streams.addListener(archiver)
+        archiver.catch_up()
+        return writer.trigger(processingTime=every).start(checkpointLocation=checkpoint)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
+    archiver.catch_up()
+    return query
+
+
+class _Archiver(StreamingQueryListener):
+    """Archives each batch after its commit, and at the latest before the next batch is applied."""
+
+    def __init__(self, inbox: Inbox, checkpoint: str) -> None:
+        self._inbox, self._checkpoint, self._moving = inbox, checkpoint, threading.Lock()
+        self._run = None
+
+    def catch_up(self) -> None:
+        with self._moving:
+            self._inbox.archive_last_batch(self._checkpoint)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self._checkpoint and self._run is None:
+            self._run = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if event.progress.runId == self._run:
+            self.catch_up()
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run:
+            self._inbox.spark.streams.removeListener(self)

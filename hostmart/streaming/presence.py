@@ -8,6 +8,7 @@ from hostmart.sources.stored_table import StoredTable
 from hostmart.sources.warehouse import Warehouse
 
 MAX_GAP_DAYS = 45
+REVISIONS_PER_COMPACTION = 8
 
 
 def presence_periods(deliveries: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
@@ -37,16 +38,22 @@ def presence_periods(deliveries: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
     )
 
 
-def add_revision(warehouse: Warehouse, periods: DataFrame) -> None:
-    """Store new periods for some listings, at a cost that does not depend on the others."""
+def add_revision(warehouse: Warehouse, periods: DataFrame, compact_every: int = REVISIONS_PER_COMPACTION) -> None:
+    """Append new periods for some listings. Now and then the outdated ones are dropped, to keep reading cheap."""
     table = _revisions(warehouse)
     table.append(periods.withColumn("revision", F.lit(table.version)))
+    if table.version - table.rewritten_at >= compact_every:
+        table.replace(_latest(table.read()))
 
 
 def read_presence(warehouse: Warehouse) -> DataFrame:
     """Each listing's periods according to its latest revision."""
+    return _latest(_revisions(warehouse).read()).drop("revision")
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
     is_latest = F.col("revision") == F.max("revision").over(Window.partitionBy("listing_id"))
-    return _revisions(warehouse).read().withColumn("latest", is_latest).where("latest").drop("revision", "latest")
+    return revisions.withColumn("latest", is_latest).where("latest").drop("latest")
 
 
 def _revisions(warehouse: Warehouse) -> StoredTable:

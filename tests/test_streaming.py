@@ -1,5 +1,7 @@
+import time
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,7 @@ from hostmart.sources.stored_table import StoredTable
 from hostmart.streaming import jobs
 from hostmart.streaming.activity import activity_table
 from hostmart.streaming.inbox import Inbox
-from hostmart.streaming.presence import read_presence
+from hostmart.streaming.presence import add_revision, presence_periods, read_presence
 from hostmart.streaming.versions import read_versions
 from tests.compare import assert_same_rows
 from tests.made_up import AUGUST, JULY, deliveries
@@ -46,7 +48,7 @@ STREAMS = {
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
-    return Inbox(spark, str(tmp_path / "inbox"), archive=str(tmp_path / "archive"))
+    return Inbox(spark, str(tmp_path / "in box+1"), archive=str(tmp_path / "archive"))
 
 
 @pytest.fixture
@@ -55,6 +57,10 @@ def land(spark, inbox):
     return lambda rows: deliveries(spark, *rows).coalesce(1).write.parquet(f"{inbox.location}/{next(numbers)}")
 
 
+def waiting_files(inbox: Inbox) -> list[Path]:
+    return list(Path(inbox.location).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_that_stops_right_after_a_write_resumes_exactly(warehouse, inbox, land, monkeypatch, name):
     start, read, expected = STREAMS[name]
@@ -74,20 +80,49 @@ def test_a_stream_that_stops_right_after_a_write_resumes_exactly(warehouse, inbo
     assert_same_rows(read(warehouse), expected)
 
 
-def test_a_later_run_reads_only_new_files_and_archives_consumed_ones(warehouse, inbox, land, tmp_path):
-    for rows in (FIRST_DELIVERY, SECOND_DELIVERY, [{"listing_id": 2, "delivery_date": AUGUST}]):
+def test_each_run_reads_only_new_files_and_leaves_none_in_the_inbox(warehouse, inbox, land, tmp_path):
+    for rows in (FIRST_DELIVERY, [], SECOND_DELIVERY, [{"listing_id": 2, "delivery_date": AUGUST}]):
         land(rows)
         jobs.start_listing_load(warehouse, inbox).awaitTermination()
+        assert not waiting_files(inbox)
     idle = jobs.start_listing_load(warehouse, inbox)
-    idle.awaitTermination()
     assert sum(progress.numInputRows for progress in idle.recentProgress) == 0
     assert warehouse.raw("listing").read().count() == 5
-    assert {"0", "1"} <= {path.parent.name for path in (tmp_path / "archive").rglob("*.parquet")}
+    assert {path.parent.name for path in (tmp_path / "archive").rglob("*.parquet")} == {"0", "1", "2", "3"}
+
+
+def test_a_stop_between_storing_and_moving_repeats_no_row(warehouse, inbox, land, monkeypatch):
+    land(FIRST_DELIVERY)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("hostmart.streaming.inbox.move_files", lambda *_: 1 / 0)
+        jobs.start_listing_load(warehouse, inbox)
+    assert waiting_files(inbox)
+    jobs.start_listing_load(warehouse, inbox)
+    assert warehouse.raw("listing").read().count() == 3
+    assert not waiting_files(inbox)
+
+
+def test_a_running_stream_archives_without_waiting_for_another_batch(warehouse, inbox, land):
+    land(FIRST_DELIVERY)
+    stream = jobs.start_listing_load(warehouse, inbox, every="1 second")
+    deadline = time.monotonic() + 120
+    while waiting_files(inbox) and time.monotonic() < deadline:
+        stream.awaitTermination(1)
+    stream.stop()
+    assert not waiting_files(inbox)
+
+
+def test_outdated_periods_are_compacted_away(spark, warehouse):
+    for rows in ([{}, {"listing_id": 2}], FIRST_DELIVERY, FIRST_DELIVERY + SECOND_DELIVERY):
+        add_revision(warehouse, presence_periods(deliveries(spark, *rows)), compact_every=3)
+    assert_same_rows(read_presence(warehouse), [*STREAMS["presence"][2], ("2", MAY_10, MAY_10, 1)])
+    assert warehouse.table("gold", "listing_presence").read().count() == 3
 
 
-def test_state_is_sized_without_touching_the_callers_session(spark, warehouse, inbox, land):
+def test_state_lies_on_disk_and_is_sized_without_touching_the_callers_session(spark, warehouse, inbox, land):
     land(FIRST_DELIVERY)
     stream = jobs.start_listing_presence(warehouse, inbox, state_partitions=2)
     stream.awaitTermination()
     assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
