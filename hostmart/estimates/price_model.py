@@ -14,7 +14,6 @@ FEATURES = ("area", *LISTING_KIND)
 # The penalty weighs like this many rows in which a name has no effect, which keeps rare names near the mean.
 _PRIOR_ROWS = 5.0
 _HASHED_FEATURES = 1 << 15
-_LARGEST_PARTY = 32
 
 
 def predict_latest_prices(panel: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def predict_latest_prices(panel: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Hashing needs no vocabulary, so any number of names fits, and null or unseen ones add nothing."""
-    guests = F.least(F.greatest("accommodates", F.lit(1)), F.lit(_LARGEST_PARTY))
+    guests = F.greatest("accommodates", F.lit(1))
     derived = {"log_guests": F.log(guests), "room_and_guests": F.concat_ws("/", "room_type", "accommodates")}
     hasher = FeatureHasher(
         inputCols=["area", "property_type", "room_type", *derived], outputCol="features", numFeatures=_HASHED_FEATURES

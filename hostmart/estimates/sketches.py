@@ -1,5 +1,7 @@
 """Summaries whose shuffles hold one small sketch per task and group instead of the rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,22 @@ _PERCENTILES = (10, 50, 90, 99)
 
 
 def distinct_hosts_and_listings(deliveries: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """HyperLogLog counts of hosts and listings per area, per delivery, per both and overall."""
+    """HyperLogLog counts of hosts and listings per area, per delivery, per both and overall.
+
+    Rows are sketched once, per area and delivery; the wider scopes merge those sketches.
+    """
     rows = listing_text(deliveries).withColumn("area", F.lower("listing_neighbourhood"))
-    estimates = (
-        F.approx_count_distinct(F.nullif(column, F.lit(MISSING)), relative_error).alias(name)
-        for column, name in (("host_id", "hosts"), ("listing_id", "listings"))
-    )
+    index_bits = math.ceil(2 * math.log2(1.04 / relative_error))
+    counted = {"hosts": "host_id", "listings": "listing_id"}
+    sketches = (F.hll_sketch_agg(F.nullif(ids, F.lit(MISSING)), index_bits).alias(ids) for ids in counted.values())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(ids)).alias(name) for name, ids in counted.items())
     scope = F.get(F.lit(_SCOPES), F.grouping_id().cast("int"))
     return (
-        rows.cube("area", "delivery_date")
-        .agg(scope.alias("scope"), F.count("*").alias("row_count"), *estimates)
-        .select("scope", "area", "delivery_date", "row_count", "hosts", "listings")
+        rows.groupBy("area", "delivery_date")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .cube("area", "delivery_date")
+        .agg(scope.alias("scope"), F.sum("rows").alias("row_count"), *estimates)
+        .select("scope", "area", "delivery_date", "row_count", *counted)
     )
 
 

@@ -9,6 +9,8 @@ from hostmart.operators.quantiles import grouped_histogram, quantile
 from hostmart.sources.scratch import materialize
 
 _LEVELS = ("lga_code", "room_type", "property_type")
+_FINEST = ("month_year", *_LEVELS)
+_DEPTHS = range(len(_LEVELS) + 1)
 _PEER_GROUP = ["month_start", "area", "room_type"]
 
 
@@ -18,23 +20,32 @@ def priced_rows(panel: DataFrame) -> DataFrame:
 
 
 def price_rollup(facts: DataFrame, room_types: DataFrame, property_types: DataFrame) -> DataFrame:
-    """Monthly counts and mean prices at four depths: all, by LGA, then room type, then property type."""
-    named = (
+    """Monthly counts and mean prices at four depths: all, by LGA, then room type, then property type.
+
+    Everything is first reduced to numbers per finest group that simply add up, so only those few rows are expanded.
+    """
+    named = materialize(
         facts.withColumnRenamed("date", "month_year")
         .join(broadcast_if_small(room_types), "room_id", "left")
         .join(broadcast_if_small(property_types), "property_id", "left")
+        .select(*_FINEST, "listing_id", "host_id", "price")
+    )
+    sums = named.groupBy(*_FINEST).agg(
+        F.count("*").alias("fact_rows"), F.sum("price").alias("prices"), F.count("price").alias("priced")
     )
-    depths = [["month_year", *_LEVELS[:depth]] for depth in range(len(_LEVELS) + 1)]
+    for member in ("listing_id", "host_id"):
+        sums = sums.unionByName(_first_sightings(named, member), allowMissingColumns=True)
+    depth = F.col("depth")
+    used_levels = (F.when(depth > number, F.col(level)).alias(level) for number, level in enumerate(_LEVELS))
     return (
-        named.groupingSets(depths, "month_year", *_LEVELS)
+        sums.withColumn("depth", F.explode(F.lit(list(_DEPTHS))))
+        .groupBy("month_year", "depth", *used_levels)
         .agg(
-            (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("listing_id").alias("listings"),
-            F.count_distinct("host_id").alias("hosts"),
-            mean_amount(F.sum("price"), F.count("price")).alias("avg_price"),
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum(F.get("listing_id", depth)).alias("listings"),
+            F.sum(F.get("host_id", depth)).alias("hosts"),
+            mean_amount(F.sum("prices"), F.sum("priced")).alias("avg_price"),
         )
-        .select("month_year", "depth", *_LEVELS, "fact_rows", "listings", "hosts", "avg_price")
     )
 
 
@@ -53,3 +64,15 @@ def price_outliers(panel: DataFrame, min_peers: int = 10, spreads: int = 3) -> D
         .select("listing_id", *_PEER_GROUP, price, "peers", q1.cast("double"), q3.cast("double"), side.alias("side"))
         .where("side IS NOT NULL")
     )
+
+
+def _first_sightings(named: DataFrame, member: str) -> DataFrame:
+    """Per finest group and for each depth, the members that are in no earlier group under the same subtotal."""
+    members = named.groupBy("month_year", member).agg(F.sort_array(F.collect_set(F.array(*_LEVELS))).alias("groups"))
+    group, previous = F.col("group"), F.get("groups", F.col("place") - 1)
+    firsts = (F.count_if(~F.slice(group, 1, depth).eqNullSafe(F.slice(previous, 1, depth))) for depth in _DEPTHS)
+    return (
+        members.select("month_year", "groups", F.posexplode("groups").alias("place", "group"))
+        .groupBy("month_year", *(group[number].alias(level) for number, level in enumerate(_LEVELS)))
+        .agg(F.array(*firsts).alias(member))
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hostmart.functions.text import fingerprint, is_known
 from hostmart.ingest.listings import checked_text, listing_text
+from hostmart.operators.joins import broadcast_if_small
 from hostmart.operators.keys import first_per_key
 from hostmart.schema import ARRIVAL_ORDER, DELIVERED_FILE, LISTING_COLUMNS, LISTING_KEY
 from hostmart.sources.scratch import materialize
@@ -31,11 +32,16 @@ def load_ledger(deliveries: DataFrame) -> DataFrame:
 
 
 def key_violations(deliveries: DataFrame) -> DataFrame:
-    """The keys that are repeated or incomplete, with how often, in how many variants and when they came."""
+    """The keys that are repeated or incomplete, with how often, in how many variants and when they came.
+
+    Keys are counted first, so only the rows of the offenders are fingerprinted.
+    """
     is_complete = is_known("listing_id") & is_known("scraped_date")
     by_variant, by_file = [*LISTING_KEY, "values"], [*LISTING_KEY, *DELIVERED_FILE]
+    rows = listing_text(deliveries)
+    offenders = materialize(rows.groupBy(*LISTING_KEY).count().where((F.col("count") > 1) | ~is_complete))
     return (
-        _fingerprinted(listing_text(deliveries))
+        _fingerprinted(rows.join(broadcast_if_small(offenders), list(LISTING_KEY), "left_semi"))
         .groupingSets([by_variant, by_file], *by_variant, *DELIVERED_FILE)
         .count()
         .groupBy(*LISTING_KEY)
@@ -47,7 +53,6 @@ def key_violations(deliveries: DataFrame) -> DataFrame:
             F.min("delivery_date").alias("first_delivery"),
             F.max("delivery_date").alias("last_delivery"),
         )
-        .where((F.col("row_count") > 1) | ~is_complete)
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from hostmart.ingest.listings import first_arrivals
 from hostmart.ingest.queries import parse_listing_files
 from hostmart.market.panel import panel_of_sources
+from hostmart.market.prices import price_rollup
 from hostmart.models.catalog import MODELS
 from hostmart.models.direct import DirectModels
 from hostmart.sources.scratch import materialize
@@ -49,4 +50,15 @@ def test_marts_never_gather_rows_in_one_task(gold, name):
 def test_a_reader_of_a_mart_pays_only_for_its_columns(gold):
     revenue = gold["mart_listing_neighbourhood"].select("listing_neighbourhood", "total_estimated_revenue")
     plan = plan_of(revenue, "formatted")
-    assert not re.search("distinct host_id|review_scores_rating|host_is_superhost|_up_to_value", plan)
+    assert not re.search("is_first|review_scores_rating|host_is_superhost|_up_to_value", plan)
+
+
+@pytest.mark.parametrize("name", ["mart_listing_neighbourhood", "mart_property_type"])
+def test_a_mart_reads_each_table_once_and_reduces_listings_before_any_shuffle(gold, name):
+    plan = plan_of(gold[name])
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+    assert re.search(r"Exchange hashpartitioning\(host_id.*month_year.*\n.*HashAggregate.*partial_", plan)
+
+
+def test_the_price_rollup_multiplies_only_aggregated_rows(gold):
+    assert "Expand" not in plan_of(price_rollup(gold["fact_listing"], gold["dim_room_type"], gold["dim_property_type"]))
