@@ -6,7 +6,7 @@ A report that reads the panel more than once gets a stored copy of just the colu
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.ingest.listings import accepted_rows, split_off_latest_delivery
-from hostmart.market import areas, hosts, prices
+from hostmart.market import areas, bridge, hosts, prices
 from hostmart.market.panel import merge_into_panel, monthly_panel, panel_of_sources, panel_table, with_lga_code
 from hostmart.models.direct import FACT_INPUTS, REVENUE_INPUTS, DirectModels
 from hostmart.schema import ARRIVAL_ORDER
@@ -38,6 +38,12 @@ def area_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.monthly_trend(materialize(panel_of_sources(spark, data_dir).select(*columns)))
 
 
+def area_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's monthly change in revenue, split into prices, stays and listings that came or went."""
+    columns = ("listing_id", "month_start", "area", "price", "stays", "revenue")
+    return bridge.revenue_bridge(materialize(panel_of_sources(spark, data_dir).select(*columns)))
+
+
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, continued, returned, reactivated and leaving listings per area and month."""
     return areas.listing_churn(panel_of_sources(spark, data_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.models.direct import FACT_INPUTS, WEIGHT_INPUTS, DirectModels
 from hostmart.models.silver import malformed_cells
-from hostmart.quality import deliveries, layers, places
+from hostmart.quality import deliveries, layers, links, places
+from hostmart.sources.scratch import materialize
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 
@@ -35,6 +36,13 @@ def model_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.model_key_audit(DirectModels(spark, data_dir, shared=FACT_INPUTS + WEIGHT_INPUTS))
 
 
+def star_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each link of the star schema, the rows that find no parent, one or several."""
+    models = DirectModels(spark, data_dir, shared=FACT_INPUTS + WEIGHT_INPUTS)
+    models["fact_listing"] = materialize(models["fact_listing"])
+    return links.star_link_audit(models)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of rows in every layer."""
     return layers.layer_reconciliation(DirectModels(spark, data_dir, shared=FACT_INPUTS + WEIGHT_INPUTS))

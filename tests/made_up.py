@@ -163,6 +163,15 @@ def write_odd_sources(base_dir: str, folder: Path, seed: int) -> str:
     return str(folder)
 
 
+def write_sources(base_dir: str, folder: Path, changes: list[dict], lookups: dict[str, list[dict]]) -> str:
+    """Sources with the schemas of `base_dir` that hold only these lookup rows and these changes to PLAIN_ROW."""
+    scrapes = [{**PLAIN_ROW, "line_no": line_no, **change} for line_no, change in enumerate(changes, start=1)]
+    for name, rows in {"listing_scrapes": scrapes, **lookups}.items():
+        schema = pq.read_schema(f"{base_dir}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_sources_without_listings(base_dir: str, folder: Path) -> str:
     for name in SOURCES:
         table = pq.read_table(f"{base_dir}/{name}.parquet")
