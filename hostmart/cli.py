@@ -16,9 +16,12 @@ from hostmart.market.panel import merge_into_panel, monthly_panel, panel_table,
 from hostmart.models.catalog import MODELS
 from hostmart.models.stored import StoredModels
 from hostmart.plans.build import build_models, build_summary
-from hostmart.plans.loads import first_load, read_deliveries, refresh
+from hostmart.plans.loads import first_load, first_load_from_files, read_deliveries, refresh, refresh_from_files
+from hostmart.plans.publication import publish_gold
 from hostmart.plans.report import write_report
+from hostmart.plans.withdrawal import withdraw_delivery
 from hostmart.quality.layers import layer_reconciliation, model_key_audit
+from hostmart.quality.links import star_link_audit
 from hostmart.registry import all_queries
 from hostmart.schema import LISTING_HEADER
 from hostmart.session import start_session
@@ -46,18 +49,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _first_load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the raw tables and strictly load the earliest delivery and the lookup tables."""
-    _show(first_load(warehouse, options.sources).groupBy("status").count())
+    if options.files:
+        files = LandingFolder(warehouse.spark, options.files)
+        report = first_load_from_files(warehouse, files, options.sources, options.delivered_on)
+    else:
+        report = first_load(warehouse, options.sources, options.archive)
+    _keep(warehouse, "first_load", report)
 
 
 def _audit_files(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the CSV files of a landing folder that would not load in full."""
     audit = audit_records(LandingFolder(warehouse.spark, options.folder).records(LISTING_HEADER))
-    _show(audit.where("status != 'ok' OR accepted_count < record_count").orderBy("file_name"))
+    _keep(warehouse, "file_audit", audit.where("status != 'ok' OR accepted_count < record_count"))
 
 
 def _load_files(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge a landing folder of listing CSV files into the raw listing table and archive them."""
-    added = load_landing_folder(warehouse, LandingFolder(warehouse.spark, options.folder), options.delivered_on)
+    files = LandingFolder(warehouse.spark, options.folder)
+    added = load_landing_folder(warehouse, files, options.delivered_on or date.today())
     print(f"{added.count()} rows added")
 
 
@@ -73,8 +82,24 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Take in the delivery and any new lookup sources of a folder, then rebuild the models."""
-    delivery = read_deliveries(warehouse, options.sources)
-    _show(build_summary(refresh(warehouse, delivery, options.sources, options.conventions, options.incremental)))
+    how = options.sources, options.conventions, options.incremental
+    if options.files:
+        files = LandingFolder(warehouse.spark, options.files)
+        models = refresh_from_files(warehouse, files, options.delivered_on or date.today(), *how)
+    else:
+        models = refresh(warehouse, read_deliveries(warehouse, options.sources), *how, archive=options.archive)
+    _show(build_summary(models))
+
+
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take a delivery back out, give its keys to their next arrivals among the sources, and rebuild the models."""
+    deliveries = read_deliveries(warehouse, options.sources)
+    _keep(warehouse, "withdrawal", withdraw_delivery(warehouse, options.day, deliveries, options.conventions))
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Name the gold tables and marts in a schema of the session's catalog."""
+    publish_gold(warehouse, options.schema, options.conventions)
 
 
 def _merge_panel(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -85,10 +110,10 @@ def _merge_panel(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Audit the keys of the stored models and follow each month's rows through the layers."""
+    """Audit the keys and links of the stored models and follow each month's rows through the layers."""
     models = StoredModels(warehouse, options.conventions)
-    _show(model_key_audit(models))
-    _show(layer_reconciliation(models).orderBy("month_start"))
+    for check in (model_key_audit, star_link_audit, layer_reconciliation):
+        _keep(warehouse, check.__name__, check(models))
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -99,13 +124,12 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a Spark SQL query over the models, which are named like gold_fact_listing."""
     StoredModels(warehouse, options.conventions).register_views()
-    _show(warehouse.spark.sql(options.query))
+    _keep(warehouse, "sql", warehouse.spark.sql(options.query))
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a named query straight from Parquet sources, and keep its result as the table results/<name>."""
-    rows = all_queries()[options.name](warehouse.spark, options.sources)
-    _show(warehouse.table("results", options.name).replace(rows))
+    _keep(warehouse, options.name, all_queries()[options.name](warehouse.spark, options.sources))
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -114,6 +138,13 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _STREAMS[options.stream](warehouse, inbox, every=options.every).awaitTermination()
 
 
+def _keep(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Store a result in full as the table results/<name>, and show its first rows."""
+    table = warehouse.table("results", name)
+    _show(table.replace(rows))
+    print(f"all rows: {table.parquet_path}")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
@@ -141,20 +172,22 @@ def _parser() -> argparse.ArgumentParser:
 
     sources = "folder of sources named <source>.parquet or <source>.csv"
     folder = "folder of listing CSV files"
-    command(_first_load, sources=sources)
+    first, monthly = command(_first_load, sources=sources), command(_refresh, sources=sources)
+    for run in (first, monthly):
+        run.add_argument("--files", help=f"take the listings from this {folder}, and archive all that is loaded")
     command(_audit_files, folder=folder)
-    command(_load_files, folder=folder).add_argument(
-        "--delivered-on", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; default: today"
-    )
-    command(_load_lookups, sources=sources).add_argument(
-        "--archive", action="store_true", help="move the sources away once they are loaded"
-    )
+    for loader in (first, monthly, command(_load_files, folder=folder)):
+        loader.add_argument("--delivered-on", type=date.fromisoformat, help="day of the CSV files; default: today")
+    for loader in (first, monthly, command(_load_lookups, sources=sources)):
+        loader.add_argument("--archive", action="store_true", help="move the lookup sources away once they are loaded")
     build = command(_build)
     build.add_argument(
         "--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these and their inputs"
     )
-    for builder in (build, command(_refresh, sources=sources)):
+    for builder in (build, monthly):
         builder.add_argument("--incremental", action="store_true", help="add only new rows to the row-wise models")
+    command(_withdraw, sources=sources).add_argument("day", type=date.fromisoformat, help="day of the delivery")
+    command(_publish, schema="name of the schema")
     command(_merge_panel, sources=sources)
     command(_check)
     command(_report, output="folder for the answers")

@@ -1,17 +1,27 @@
 """Each end-to-end run as a one-off: from the sources in `data_dir` into a temporary warehouse."""
 
+import uuid
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hostmart.ingest.landing import land_file_texts
 from hostmart.ingest.listings import split_off_latest_delivery
+from hostmart.ingest.lookups import LOOKUP_TABLES, export_lookup_table
 from hostmart.models.direct import DirectModels
-from hostmart.plans.build import build_summary, row_counts
-from hostmart.plans.loads import first_load, read_deliveries, refresh
+from hostmart.operators.calendar import latest
+from hostmart.plans import withdrawal
+from hostmart.plans.build import build_summary, monthly_summary, row_counts
+from hostmart.plans.loads import first_load, first_load_from_files, read_deliveries, refresh, refresh_from_files
+from hostmart.plans.publication import describe_schema, publish_gold
 from hostmart.plans.report import REPORT_TABLES, write_report
 from hostmart.schema import LISTING_COLUMNS
 from hostmart.session import run_together
+from hostmart.sources.landing_folder import LandingFolder
 from hostmart.sources.scratch import scratch_path
+from hostmart.sources.source_files import LISTING_FILES, read_table
 from hostmart.sources.warehouse import Warehouse
 
 
@@ -42,7 +52,52 @@ def analyst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the seven written answers."""
     warehouse, models = Warehouse.temporary(spark), DirectModels(spark, data_dir, shared=LISTING_COLUMNS)
     run_together(spark, *(partial(warehouse.table("gold", name).replace, models[name]) for name in REPORT_TABLES))
-    return write_report(warehouse, scratch_path(spark, "report"))
+    return write_report(warehouse, scratch_path(spark, "report")).drop("path")
+
+
+def csv_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each file when an empty warehouse is filled from plain listing and lookup CSV files."""
+    lookups = scratch_path(spark, "lookups")
+    exports = (partial(export_lookup_table, read_table(spark, data_dir, name), lookups, name) for name in LOOKUP_TABLES)
+    listings, *_ = run_together(spark, partial(_landed_files, spark, data_dir), *exports)
+    return first_load_from_files(Warehouse.temporary(spark), listings, lookups)
+
+
+def csv_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows, versions and revenue after the waiting CSV files went through a built warehouse."""
+    warehouse = Warehouse.temporary(spark)
+    deliveries = read_deliveries(warehouse, data_dir)
+    before, listings = run_together(
+        spark, partial(refresh, warehouse, deliveries, data_dir), partial(_landed_files, spark, data_dir)
+    )
+    next_day = F.date_add(F.coalesce(latest(deliveries, "delivery_date"), F.lit(date.today())), 1)
+    return monthly_summary(refresh_from_files(warehouse, listings, next_day, incremental=True), before)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that change when the last delivery but one is taken back out of a built warehouse."""
+    warehouse = Warehouse.temporary(spark)
+    deliveries = read_deliveries(warehouse, data_dir)
+    refresh(warehouse, deliveries, data_dir)
+    earlier, _ = split_off_latest_delivery(deliveries)
+    return withdrawal.withdraw_delivery(warehouse, latest(earlier, "delivery_date"), deliveries)
+
+
+def publish_gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relations and columns that another session finds by name once the gold layer is published."""
+    warehouse, schema = Warehouse.temporary(spark), f"gold_{uuid.uuid4().hex}"
+    refresh(warehouse, read_deliveries(warehouse, data_dir), data_dir)
+    publish_gold(warehouse, schema)
+    path = scratch_path(spark, "catalog")
+    try:
+        describe_schema(spark.newSession(), schema).write.parquet(path)
+    finally:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    return spark.read.parquet(path)
+
+
+def _landed_files(spark: SparkSession, data_dir: str) -> LandingFolder:
+    return land_file_texts(read_table(spark, data_dir, LISTING_FILES), scratch_path(spark, "landing"))
 
 
 def _sizes_around_latest_delivery(warehouse: Warehouse, data_dir: str, incremental: bool) -> DataFrame:
@@ -51,6 +106,6 @@ def _sizes_around_latest_delivery(warehouse: Warehouse, data_dir: str, increment
         sizes = row_counts(models | {"raw_listing": warehouse.raw("listing").read()})
         return sizes.withColumnRenamed("row_count", name)
 
-    earlier, latest = split_off_latest_delivery(read_deliveries(warehouse, data_dir))
+    earlier, newest = split_off_latest_delivery(read_deliveries(warehouse, data_dir))
     before = sizes_after(earlier, "rows_before")
-    return before.join(sizes_after(latest, "rows_after"), "relation")
+    return before.join(sizes_after(newest, "rows_after"), "relation")

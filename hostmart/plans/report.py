@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hostmart.analysis import questions
 from hostmart.conventions import ESTABLISHED, Conventions
+from hostmart.models.marts import neighbourhood_months
 from hostmart.models.stored import StoredModels
 from hostmart.session import run_together
 from hostmart.sources.scratch import materialize
@@ -19,11 +20,14 @@ _MART_COLUMNS = ("listing_neighbourhood", "month_year", "active_listings", "tota
 
 
 def write_report(warehouse: Warehouse, output: str, conventions: Conventions = ESTABLISHED) -> DataFrame:
-    """Publish each answer as the table `<output>/<question>`, and return the size of each as read back."""
+    """Publish each answer as the table `<output>/<question>`.
+
+    Returns the size of each as read back, and the `path` at which any Parquet reader finds it.
+    """
     spark = warehouse.spark
     gold = StoredModels(warehouse, conventions)
     listings, lgas = gold["dim_listing"], gold["dim_lga"]
-    mart = materialize(gold["mart_listing_neighbourhood"].select(*_MART_COLUMNS))
+    mart = materialize(neighbourhood_months(listings, gold["dim_host"], conventions).select(*_MART_COLUMNS))
     answers = {
         "top_bottom_areas": partial(questions.top_bottom_areas, mart, lgas, conventions=conventions),
         "revenue_age_correlation": partial(questions.revenue_correlations, mart, lgas, questions.AGE_CORRELATION),
@@ -37,11 +41,13 @@ def write_report(warehouse: Warehouse, output: str, conventions: Conventions = E
     }
 
     def publish(question: str) -> DataFrame:
-        written = StoredTable(spark, f"{output}/{question}").replace(answers[question]())
+        table = StoredTable(spark, f"{output}/{question}")
+        written = table.replace(answers[question]())
         return written.agg(
             F.lit(question).alias("question"),
             F.count("*").alias("row_count"),
             F.lit(len(written.columns)).alias("column_count"),
+            F.lit(table.parquet_path).alias("path"),
         )
 
     return reduce(DataFrame.union, run_together(spark, *(partial(publish, question) for question in answers)))

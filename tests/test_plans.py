@@ -1,5 +1,6 @@
 import dataclasses
 import shutil
+from functools import partial
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -18,9 +19,9 @@ from hostmart.plans.loads import first_load, read_deliveries, refresh
 from hostmart.plans.report import write_report
 from hostmart.quality.layers import layer_reconciliation
 from hostmart.schema import RAW_SCHEMAS
-from hostmart.sources.stored_table import StoredTable
+from hostmart.session import run_together
 from hostmart.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_same_rows, sql_rows, tuples
+from tests.compare import SOURCES, assert_matches_sql, assert_same_rows, sql_rows, tuples
 from tests.made_up import JULY, deliveries, listing_csv
 
 
@@ -54,8 +55,8 @@ def test_the_quarantine_tables_hold_every_malformed_value(refreshed, odd_dir):
 
 def test_a_rerun_of_the_report_replaces_its_answers(spark, refreshed, odd_dir, tmp_path):
     write_report(refreshed, str(tmp_path))
-    for question, _, _ in write_report(refreshed, str(tmp_path)).collect():
-        answer = StoredTable(spark, str(tmp_path / question)).read()
+    for question, _, _, path in write_report(refreshed, str(tmp_path)).collect():
+        answer = spark.read.parquet(path)
         assert_matches_sql(answer.dtypes, tuples(answer), odd_dir, question)
 
 
@@ -69,7 +70,9 @@ def test_the_monthly_run_reports_sizes_before_and_after(spark, odd_dir, tmp_path
         | {"raw_listing": len(sql_rows(folder, "load_listings"))}
         for folder in (earlier_dir, odd_dir)
     )
-    assert_same_rows(queries.monthly_refresh(spark, odd_dir), [(name, before[name], after[name]) for name in after])
+    runs = (partial(run, spark, odd_dir) for run in (queries.monthly_refresh, queries.incremental_refresh))
+    for sizes in run_together(spark, *runs):
+        assert_same_rows(sizes, [(name, before[name], after[name]) for name in after])
 
 
 def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, warehouse, monkeypatch):
@@ -113,13 +116,17 @@ def test_no_model_is_built_when_a_load_fails(spark, warehouse, tmp_path):
     assert not warehouse.table("bronze", "bronze_listing").exists
 
 
-def test_a_rerun_of_the_first_load_skips_what_it_consumed(warehouse, small_dir):
+def test_reruns_skip_what_was_consumed_even_in_a_fresh_copy(warehouse, small_dir, tmp_path):
     def sizes():
         return dict(tuples(row_counts({name: warehouse.raw(name).read() for name in RAW_SCHEMAS})))
 
     loaded = first_load(warehouse, small_dir).where("status = 'loaded'").count()
     before = sizes()
-    assert first_load(warehouse, small_dir).where("status = 'already_loaded'").count() == loaded
+    for name in SOURCES:
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert first_load(warehouse, str(tmp_path)).where("status = 'already_loaded'").count() == loaded
+    refresh(warehouse, deliveries(warehouse.spark), str(tmp_path), archive=True)
+    assert len(list(tmp_path.glob("_archive/*/*.parquet"))) == 4
     assert sizes() == before and all(before.values())
 
 
@@ -143,8 +150,10 @@ def test_from_csv_files_to_sql_on_the_command_line(warehouse, tmp_path, capsys):
     assert run("load-files", str(landing)) == "2 rows added\n"
     run("load-lookups", str(tmp_path))
     assert "fact_listing" in run("build")
+    (landing / "06_2020.csv").write_text(listing_csv({"listing_id": 3, "host_id": 12}))
+    assert "fact_listing" in run("refresh", str(tmp_path), "--files", str(landing))
     shown = run("sql", "SELECT lga_code, total_estimated_revenue FROM gold_mart_listing_neighbourhood")
-    assert "|00001|2000.00|" in shown.replace(" ", "")
+    assert "|00001|3000.00|" in shown.replace(" ", "")
 
 
 def test_a_named_query_is_kept_as_a_table(warehouse, small_dir):
