@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hostmart.llm.arrays import as_list, flat_bytes, list_rows, ranges, row_sums, struct_rows, true_runs
 from hostmart.llm.automaton import SuffixAutomaton
-from hostmart.llm.spans import SPANS_TYPE, parse_spans, without_spans
+from hostmart.llm.spans import SPANS_TYPE, cut_out, parse_spans
 from hostmart.llm.tasks import map_texts, utf8
 from hostmart.llm.words import Words, find_words
 from hostmart.operators.numbering import with_position
@@ -25,7 +25,7 @@ from hostmart.sources.scratch import materialize
 WINDOW_WORDS = 13
 COVERAGE_LIMIT = Fraction(1, 20)
 AUTOMATON_BYTES = 4 << 20
-_FINDINGS = f"struct<n_words: long, n_hit: long, longest_match: long, items: array<string>, spans: {SPANS_TYPE}>"
+_FINDINGS = f"n_words long, n_hit long, longest_match long, items array<string>, spans {SPANS_TYPE}, rest binary"
 
 
 def find_contamination(
@@ -39,8 +39,8 @@ def find_contamination(
 
     A word is hit if it lies in a match of at least `window` words, or in a whole item that is shorter. Per row:
     document (the row itself, so no column can clash), n_words, n_hit, longest_match (in words), items (the distinct
-    ids that hit, as sorted strings), spans (the bytes of each run of hit words) and contaminated (some words are hit,
-    and at least the share `coverage_limit`).
+    ids that hit, as sorted strings), spans (the bytes of each run of hit words), rest (the text without them, if there
+    are any) and contaminated (some words are hit, and at least the share `coverage_limit`).
 
     Null and empty texts have no words, on either side; long ones are matched whole. An item without an id hits but is
     not listed. Repeated rows and null doc_ids each get their row. An empty benchmark hits nothing.
@@ -62,6 +62,7 @@ def find_contamination(
             F.greatest("longest_match", "new.longest_match").alias("longest_match"),
             F.array_sort(F.array_union("items", "new.items")).alias("items"),
             "new.spans",
+            F.col("new.rest").cast("string").alias("rest"),
         )
     covered = F.col("n_hit") * coverage_limit.denominator >= F.col("n_words") * coverage_limit.numerator
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
@@ -79,12 +80,11 @@ def decontaminate(
     If the documents have `length_column`, a text that was cut gets its new number of characters there.
     """
     kept = find_contamination(documents, benchmark, window, coverage_limit).where("NOT contaminated")
-    rest = without_spans(documents.sparkSession, F.col("document.text"), F.col("spans")).cast("string")
     cleaned = F.col("document").withField("text", F.col("rest"))
     if length_column in documents.columns:
         cleaned = cleaned.withField(length_column, F.length("rest").cast(documents.schema[length_column].dataType))
     document = F.when(F.col("n_hit") > 0, cleaned).otherwise(F.col("document"))
-    return kept.withColumn("rest", rest).select(document.alias("document")).select("document.*")
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def _portions(benchmark: DataFrame, limit: int) -> Iterator[list[Row]]:
@@ -134,13 +134,18 @@ class _ItemIndex:
         rows, items = np.unique(np.concatenate(sightings, axis=1), axis=1)
         ids = self._ids.take(items)
         rows = rows[ids.is_valid().to_numpy(zero_copy_only=False)]
-        n_words = np.diff(words.offsets)
+        n_words, spans = np.diff(words.offsets), _byte_spans(words, text_starts, hit)
+        rests = (
+            cut_out(texts[row].as_py(), map(dict.values, own)) if own else None
+            for row, own in enumerate(spans.to_pylist())
+        )
         return struct_rows(
             n_words=n_words,
             n_hit=row_sums(hit, words.offsets),
             longest_match=np.maximum.reduceat(np.append(lengths, 0), words.offsets[:-1]) * (n_words > 0),
             items=list_rows(ids.drop_null(), np.searchsorted(rows, np.arange(len(texts) + 1))),
-            spans=_byte_spans(words, text_starts, hit),
+            spans=spans,
+            rest=pa.array(rests, pa.binary()),
         )
 
 

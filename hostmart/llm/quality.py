@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from hostmart.llm.arrays import flat_bytes, list_rows, owners, scramble
 from hostmart.llm.labelled import labelled_sample
-from hostmart.llm.tasks import chunks, map_texts
+from hostmart.llm.tasks import chunks, map_batches, map_texts
 from hostmart.llm.words import find_words
 
 # The columns of the term matrix that each family of terms has.
@@ -147,8 +147,7 @@ def term_matrix(texts: pa.Array) -> np.ndarray:
 
 def _latent_space(sample: DataFrame, dimensions: int) -> LatentSpace:
     summed = (
-        sample.select("text")
-        .mapInArrow(_gram_rows, "term long, products array<double>")
+        map_batches(sample.select("text"), _gram_rows, "term long, products array<double>")
         .groupBy("term")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products"))
     )

@@ -1,6 +1,8 @@
 """Cutting byte ranges out of texts."""
 
 import json
+from collections.abc import Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -24,9 +26,11 @@ def parse_spans(spans_as_json: bytes) -> list[tuple[int, int]]:
     return [(span["start"], span["stop"]) for span in json.loads(spans_as_json)] if spans_as_json else []
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def cut(text: bytes, spans_as_json: bytes) -> bytes:
-        edges = [0, *(edge for span in parse_spans(spans_as_json) for edge in span), len(text)]
-        return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+def cut_out(text: bytes, spans: Iterable[Iterable[int]]) -> bytes:
+    """A text without its ordered, disjoint spans (start, stop)."""
+    edges = [0, *chain.from_iterable(spans), len(text)]
+    return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+
 
-    return pa.array(map(cut, as_list(texts), as_list(spans)), pa.binary())
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array(map(cut_out, as_list(texts), map(parse_spans, as_list(spans))), pa.binary())

@@ -1,4 +1,8 @@
-"""How texts and fitted models reach Python tasks."""
+"""How texts and fitted models reach Python tasks.
+
+Spark's Arrow batches are sized for narrow rows. Whatever sends texts through here sets the session's limit to
+`BATCH_BYTES`, because both the executor and its Python workers keep the memory of their largest batch.
+"""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -15,8 +19,10 @@ from hostmart.llm.arrays import offsets_of, run_offsets
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.sources.scratch import materialize
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 512
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shared:
@@ -57,11 +63,20 @@ def chunks(*columns: pa.Array) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` for rows that carry texts."""
+    rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(compute, schema)
+
+
 def map_texts(spark: SparkSession, compute: Callable[..., pa.Array], returns: str, *texts: Column | str) -> Column:
     """A column that `compute` derives from chunks of UTF-8 bytes, one value per row.
 
     `compute` is broadcast, so whatever it holds must have a bounded size.
     """
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     shared = Shared(spark, compute)
 
     def apply(*columns: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hostmart.llm.arrays import Ragged, as_list, binary_rows, flat_bytes, offsets_of, ranges, row_sums, scramble
 
-REMEMBERED_FRAGMENTS = 1 << 21
+REMEMBERED_FRAGMENTS = 1 << 20
 _KEY_WORDS = 3
 _REMEMBERED_IDS = 10
 _FRAGMENTS_PER_CALL = 4096
