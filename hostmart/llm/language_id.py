@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmart.llm.arrays import Ragged, flat_bytes, owners, row_sums, run_offsets, struct_rows
-from hostmart.llm.tasks import chunks, map_texts, utf8
+from hostmart.llm.tasks import chunks, map_batches, map_texts, utf8
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.sources.scratch import materialize
 
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 CONTEXT_BYTES = 4
 MODEL_NODES = 1 << 21
 _LONGEST_CONTEXT = 6
+_HELD_STRINGS = 1 << 20
 
 
 class ContextTree:
@@ -82,11 +83,11 @@ class LanguageModel:
         row, other columns are ignored, and no rows give no rows.
         """
         schema = "struct<lang_pred: string, score: double, bits: double>"
-        verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(schema)
+        prediction = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(schema)
         if self.trees:
             best = map_texts(documents.sparkSession, self._best, schema, "text")
-            verdict = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(verdict)
-        return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+            prediction = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(prediction)
+        return documents.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 
     def _best(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts)
@@ -104,7 +105,7 @@ def fit_languages(documents: DataFrame, order: int = CONTEXT_BYTES, max_nodes: i
     if not 0 <= order <= _LONGEST_CONTEXT:
         raise ValueError(f"the order must be from 0 to {_LONGEST_CONTEXT}")
     texts = documents.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
-    longest = texts.mapInArrow(partial(_count_strings, order), "lang string, string long, count long")
+    longest = map_batches(texts, partial(_count_strings, order), "lang string, string long, count long")
     suffixes = [F.expr(f"string & {(1 << 8 * length) - 1}L | {1 << 8 * length}L") for length in range(1, order + 2)]
     nodes = materialize(
         longest.groupBy("lang", "string")
@@ -135,14 +136,25 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
 
 
 def _count_strings(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task adds up its counts, and hands them on only at its end or when they grow many."""
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while held:
+            language, (strings, counts) = held.popitem()
+            yield pa.record_batch({"lang": pa.repeat(language, len(strings)), "string": strings, "count": counts})
+
     for batch in batches:
-        for language in batch["lang"].unique():
+        for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            counted = [np.unique(_strings(texts[rows], order)[0], return_counts=True) for rows in chunks(texts)]
+            counted = [held[language]] if language in held else []
+            counted += (np.unique(_strings(texts[rows], order)[0], return_counts=True) for rows in chunks(texts))
             strings, counts = map(np.concatenate, zip(*counted))
             strings, places = np.unique(strings, return_inverse=True)
-            counts = np.bincount(places, counts).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(language, len(strings)), "string": strings, "count": counts})
+            held[language] = strings, np.bincount(places, counts).astype(np.int64)
+        if sum(len(strings) for strings, _ in held.values()) > _HELD_STRINGS:
+            yield from hand_on()
+    yield from hand_on()
 
 
 def _strings(texts: pa.Array, order: int) -> Ragged:

@@ -76,14 +76,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, learned from the labels that are not held out."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(*TOXICITY_HOLD_OUT)
     model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
-    return _with_verdict(model.score(documents), held_out, TOXICITY_THRESHOLD)
+    return _with_prediction(model.score(documents), held_out, TOXICITY_THRESHOLD)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, learned from the labels that are not held out."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(*QUALITY_HOLD_OUT)
     model = fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
-    return _with_verdict(model.score(documents), held_out, QUALITY_THRESHOLD)
+    return _with_prediction(model.score(documents), held_out, QUALITY_THRESHOLD)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +105,6 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def _with_verdict(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _with_prediction(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "digest document score count node row head identity suspect bytes spans items start length offset position "
-    "label signature kept part pieces rest new verdict size"
+    "label signature kept part pieces rest new prediction size"
 ).split()
 
 

@@ -8,7 +8,7 @@ from hostmart.llm.tasks import text_digest
 from tests.llm.made_up import ODD_ROWS, bag, documents
 
 
-def verdicts(snapshots):
+def outcomes(snapshots):
     return bag(duplicate_groups(snapshots).drop("digest"))
 
 
@@ -29,7 +29,7 @@ def test_odd_rows_keep_one_row_of_each_text_with_the_largest_id(spark):
         ids = sorted((doc_id for doc_id, own in rows if (own or "") == text), key=lambda i: (i is not None, i))
         expected += [(doc_id, ids[-1], len(ids), n == len(ids)) for n, doc_id in enumerate(ids, 1)]
     assert len(snapshots) == 3
-    assert verdicts(snapshots) == bag(expected)
+    assert outcomes(snapshots) == bag(expected)
     kept = distinct_documents(snapshots)
     assert kept.columns == table.columns
     assert bag(kept) <= bag(table)
@@ -45,7 +45,7 @@ def test_colliding_digests_drop_nothing_and_stored_texts_stay(spark, tmp_path):
     batch = documents(spark, [(4, "bb"), (5, "cc"), (6, "cc"), (7, "new")])
     second = add_batch(batch, [first], str(tmp_path / "1"), only_the_length)
     kept_for = {1: 3, 2: 2, 3: 3, 4: 2, 5: 6, 6: 6, 7: 7}
-    assert verdicts([first, second]) == bag((i, keep, 1 if i == 7 else 2, i == keep) for i, keep in kept_for.items())
+    assert outcomes([first, second]) == bag((i, keep, 1 if i == 7 else 2, i == keep) for i, keep in kept_for.items())
 
 
 def test_a_snapshot_screens_out_nearly_all_new_digests(spark, tmp_path):
@@ -56,6 +56,6 @@ def test_a_snapshot_screens_out_nearly_all_new_digests(spark, tmp_path):
 
 def test_no_rows_give_no_rows_and_hold_back_nothing(spark, tmp_path):
     snapshots = backfill(documents(spark, []))
-    assert verdicts(snapshots) == bag([])
+    assert outcomes(snapshots) == bag([])
     later = add_batch(documents(spark, [(1, "a")]), snapshots, str(tmp_path / "later"))
-    assert verdicts([*snapshots, later]) == bag([(1, 1, 1, True)])
+    assert outcomes([*snapshots, later]) == bag([(1, 1, 1, True)])
