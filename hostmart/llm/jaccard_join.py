@@ -3,8 +3,10 @@
 Copies are folded into one text first. Texts that share a band of MinHash values are candidates. They are laid out in
 blocks of bounded size, likely partners together, and every two blocks that share a band make a tile. A pair belongs to
 exactly one tile, where it is pruned on signatures and then, if it survives, verified on the texts. Pairs never become
-rows: a tile passes on a bitmap per text, and in the end a count and one spanning link. So a flood of near copies is
-spread over many bounded tasks, though counting its links exactly remains quadratic in its number of distinct texts.
+rows: a tile passes on a bitmap per text, and in the end a count and one spanning link.
+
+A flood of distinct near copies is thus spread over many bounded tasks. Counting its links takes all of its tiles.
+Deduplication needs only the classes, and skips the tiles that could merely confirm one.
 """
 
 import numpy as np
@@ -36,7 +38,14 @@ def similarity_classes(
     only if no member has another. Other columns are ignored; no rows give no rows.
     """
     signed = _signed(documents, similarity)
-    linked = _linked_texts(documents, signed, similarity, block_texts)
+    texts = _distinct_texts(signed)
+    members = _bucket_members(texts, similarity).withColumns({"component": F.col("node"), "is_open": F.lit(True)})
+    verified = _verified(documents, texts, _tiles(members, block_texts), similarity)
+    linked = materialize(
+        _classes(texts, connected_components(_spanning_links(verified)))
+        .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .selectExpr("digest", "class_id", "class_size", "copies - 1 + coalesce(links, 0) AS n_links")
+    )
     return signed.join(broadcast_if_small(linked), "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -48,8 +57,20 @@ def similarity_classes(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each class of `similarity_classes`: one with the smallest doc_id."""
-    linked = _linked_texts(documents, _signed(documents, similarity), similarity, block_texts)
+    """Exactly one row, with all its columns, of each class of `similarity_classes`: one with the smallest doc_id.
+
+    Each text first meets the leaders of its buckets, which joins a flood of near copies in linear time. Then only
+    those that are still apart from a bucket's leader meet all its members.
+    """
+    texts = _distinct_texts(_signed(documents, similarity))
+    members = _bucket_members(texts, similarity)
+
+    def links_of(opened: DataFrame) -> DataFrame:
+        return _spanning_links(_verified(documents, texts, _tiles(opened, block_texts), similarity))
+
+    led = connected_components(links_of(members.selectExpr("*", "node AS component", "node = leader AS is_open")))
+    links = links_of(_open_if_apart(members, led)).union(led.select("node", "component"))
+    linked = materialize(_classes(texts, connected_components(links)).select("digest", "heads_class"))
     rows = documents.select(text_digest("text").alias("digest"), F.struct("*").alias("document"))
     unlinked = rows.join(broadcast_if_small(linked.select("digest")), "digest", "left_anti")
     smallest_id = F.struct(F.isnull("document.doc_id"), "document.doc_id")
@@ -68,68 +89,86 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(signed)
 
 
-def _linked_texts(documents: DataFrame, signed: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Per text with a copy or a link: digest, n_links, class_id, class_size and heads_class."""
-    texts = materialize(
+def _distinct_texts(signed: DataFrame) -> DataFrame:
+    return materialize(
         signed.groupBy("digest", "room", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+
+
+def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For every band that a text shares: node, room, bucket, and the bucket's lowest node as its leader."""
+    width = similarity.band_values * VALUE_TYPE.itemsize
+    keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
+    bands = texts.where("length(signature) > 0").select("node", "room", F.explode(F.array(*keys)).alias("bucket"))
+    shared = bands.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    return materialize(bands.join(broadcast_if_small(materialize(shared.drop("size"))), "bucket"))
+
+
+def _open_if_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    known = broadcast_if_small(components)
+    return materialize(
+        members.join(known, "node", "left")
+        .join(known.selectExpr("node AS leader", "component AS leading"), "leader", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("is_open", F.col("component") != F.coalesce("leading", "leader"))
+    )
+
+
+def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
+    """Where each node must be so that every open member meets its whole bucket: node, block and the tile's two."""
+    led = members.groupBy("node", "room", "component").agg(F.min("leader").alias("leader"))
+    blocks = with_position(led, ["leader", "component", "node"], "position", copies="room").selectExpr(
+        "node", f"(position - 1) div {block_texts * _TEXT_BYTES} AS block"
+    )
+    placed = members.join(broadcast_if_small(materialize(blocks)), "node")
+    visited = (
+        F.struct(F.lit(is_open).alias("is_open"), F.array_sort(F.collect_set(block)).alias("blocks"))
+        for is_open, block in ((True, F.col("block")), (False, F.when(F.col("is_open"), F.col("block"))))
+    )
+    reach = materialize(placed.groupBy("bucket").agg(F.inline(F.array(*visited))))
+    return materialize(
+        placed.join(broadcast_if_small(reach), ["bucket", "is_open"])
+        .groupBy("node", "block")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("blocks")))).alias("other"))
+        .selectExpr("node", "block", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+    )
+
+
+def _verified(documents: DataFrame, texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     survivors = materialize(
-        texts.join(broadcast_if_small(_tiles(texts, similarity, block_texts)), "node")
+        texts.join(broadcast_if_small(tiles), "node")
         .groupBy(*_TILE)
         .applyInArrow(
             lambda tile: _prune_tile(similarity, tile),
             "low_block long, high_block long, node long, digest binary, copies long, partners binary",
         )
     )
-    verified = materialize(
+    return materialize(
         with_text(survivors, documents)
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _verify_tile(similarity, tile), "node long, root long, links long")
     )
-    components = connected_components(verified.selectExpr("node AS a", "root AS b"))
-    near = verified.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+
+
+def _spanning_links(verified: DataFrame) -> DataFrame:
+    return verified.selectExpr("node AS a", "root AS b")
+
+
+def _classes(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Per text with a copy or a link: node, digest, copies, class_id, class_size and heads_class."""
     members = materialize(
-        texts.join(near, "node", "left")
-        .selectExpr(
-            "digest",
-            "doc_id",
-            "copies",
-            "coalesce(component, node) AS component",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
-        .where("n_links > 0")
+        texts.join(broadcast_if_small(components), "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("node", "digest", "doc_id", "copies", "coalesce(component, node) AS component")
     )
     classes = members.groupBy("component").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("head"),
         F.sum("copies").alias("class_size"),
     )
-    return materialize(
-        members.join(broadcast_if_small(materialize(classes)), "component").selectExpr(
-            "digest", "n_links", "head.doc_id AS class_id", "class_size", "digest = head.digest AS heads_class"
-        )
-    )
-
-
-def _tiles(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """The tiles in which each node has a candidate: node, block, low_block and high_block."""
-    width = similarity.band_values * VALUE_TYPE.itemsize
-    keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
-    bands = texts.where("length(signature) > 0").select("node", "room", F.explode(F.array(*keys)).alias("bucket"))
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(bands.join(broadcast_if_small(materialize(shared.drop("size"))), "bucket"))
-    led = members.groupBy("node", "room").agg(F.min("leader").alias("leader"))
-    blocks = with_position(led, ["leader", "node"], "position", copies="room").selectExpr(
-        "node", f"(position - 1) div {block_texts * _TEXT_BYTES} AS block"
-    )
-    placed = members.join(broadcast_if_small(materialize(blocks)), "node")
-    reach = materialize(placed.groupBy("bucket").agg(F.array_sort(F.collect_set("block")).alias("blocks")))
-    return materialize(
-        placed.join(broadcast_if_small(reach), "bucket")
-        .groupBy("node", "block")
-        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("blocks")))).alias("other"))
-        .selectExpr("node", "block", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+    return members.join(broadcast_if_small(materialize(classes)), "component").selectExpr(
+        "node", "digest", "copies", "head.doc_id AS class_id", "class_size", "digest = head.digest AS heads_class"
     )
 
 

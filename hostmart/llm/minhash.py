@@ -20,8 +20,8 @@ _PAIRS_AT_ONCE = 1 << 15
 class Similarity:
     """When two texts are linked, and how their link is searched for.
 
-    With the defaults, a pair exactly at the threshold is missed about three times in a million, by the bands and the
-    pruning together; one at 0.85 less than once in a hundred million.
+    With the defaults, the bands and the pruning together miss a pair that is exactly at the threshold less than once
+    in 100,000 times, and closer pairs far more rarely.
     """
 
     threshold: float = 0.8

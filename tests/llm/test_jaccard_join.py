@@ -4,9 +4,11 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from hostmart.llm import jaccard_join
 from hostmart.llm.arrays import flat_bytes
 from hostmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from hostmart.llm.minhash import VALUE_TYPE, Similarity, plausible_pairs, signatures
+from hostmart.operators import joins
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, bag, documents, edited, prose
 
@@ -49,10 +51,11 @@ def test_classes_and_links_equal_brute_force_across_many_tiles(spark):
     assert bag(similarity_classes(documents(spark, rows), block_texts=7)) == bag(brute_force.similarity_classes(rows))
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_even_if_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "estimated_bytes", lambda _: joins.BROADCAST_LIMIT_BYTES + 1)
     rows = [*ODD_ROWS, *related_rows(), (99, edited(prose("long", 200_000), 70_000)), (98, prose("no id", 89))]
     table = documents(spark, rows)
-    kept = drop_near_duplicates(table)
+    kept = drop_near_duplicates(table, block_texts=7)
     classes = bag((class_id, size) for _, class_id, size, _ in brute_force.similarity_classes(rows))
     heads = [(class_id,) for (class_id, size), members in classes.items() for _ in range(members // size)]
     assert kept.columns == table.columns
@@ -60,5 +63,13 @@ def test_one_row_of_each_class_stays(spark):
     assert bag(kept.select("doc_id")) == bag(heads)
 
 
+def test_a_flood_of_near_copies_is_dropped_in_linear_work(spark, monkeypatch):
+    visits, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *arguments: visits.append(tiles(*arguments)) or visits[-1])
+    flood = [(n, f"{prose('flood', 100)} ending{n}") for n in range(600)]
+    assert bag(drop_near_duplicates(documents(spark, flood), block_texts=5).select("doc_id")) == bag([(0,)])
+    assert sum(rows.count() for rows in visits) < 10 * len(flood)
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
