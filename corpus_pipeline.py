@@ -20,7 +20,7 @@ from hostmart.sources.source_files import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts. Copies share one verdict."""
+    """Drop what the quality classifier rejects, which includes null and empty texts. Copies get the same score."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(*settings.QUALITY_HOLD_OUT))
     return fit_quality(docs, labels).accepted(docs, settings.QUALITY_THRESHOLD)
 
