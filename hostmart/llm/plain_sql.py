@@ -36,13 +36,15 @@ FROM docs LEFT JOIN totals USING (doc)
 """
 
 NEAR_DUPLICATES = f"""
-WITH RECURSIVE docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS doc, doc_id, {_WORDS} AS words,
+WITH RECURSIVE worded AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, text, {_WORDS} AS words FROM documents),
+docs AS MATERIALIZED (
+    SELECT doc, doc_id,
            CASE WHEN len(words) = 0 THEN ['#' || coalesce(text, '')]
                 ELSE list_distinct(
                     [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
            END AS shingles
-    FROM documents),
+    FROM worded),
 members AS (SELECT doc, len(shingles) AS size, unnest(shingles) AS shingle FROM docs),
 links AS MATERIALIZED (
     SELECT a.doc, b.doc AS other FROM members a JOIN members b USING (shingle)
