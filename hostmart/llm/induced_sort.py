@@ -9,7 +9,7 @@ follows a falling one. From the valleys in order, one pass induces the falling s
 """
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import numpy as np
 from hostmart.llm.arrays import run_offsets, stable_sort
 
 LONGEST_PREFIX = np.iinfo(np.int16).max - 2
+_UNROLLED_TUPLES = 2048
 Ordered = tuple[np.ndarray, np.ndarray]  # suffixes, and each one's common prefix with the one before
 
 
@@ -59,36 +60,53 @@ class SuffixQueue:
     """A monotone priority queue of (suffix, common prefix) on disk: by key, and first in first out within a key.
 
     The number of tuples of every key is known beforehand, so a push writes straight to the tuple's final place.
+    `keys_of` gives the keys of suffixes. Only even keys are ever induced.
     """
 
-    def __init__(self, capacities: np.ndarray, index_type: type, disk: Disk) -> None:
+    def __init__(self, capacities: np.ndarray, keys_of: Callable, limit: int, index_type: type, disk: Disk) -> None:
         self._tails = disk.zeros(len(capacities) + 1, index_type)
         np.cumsum(capacities, out=self._tails[1:], dtype=index_type)
         self._suffixes = disk.zeros(self._tails[-1] + 1, index_type)
-        self._common = disk.zeros(self._tails[-1] + 1, np.int16)
+        self.common = disk.zeros(self._tails[-1] + 1, np.int16)
         self._suffixes.fill(-1)
-        self._head, self._block = 0, disk.block
+        self._head, self._block, self._keys_of, self._limit = 0, disk.block, keys_of, limit
 
-    def push(self, keys: np.ndarray, groups: np.ndarray, suffixes: np.ndarray, common: np.ndarray | None) -> None:
-        """Add tuples that are grouped by key, given the distinct keys and the offsets of their groups."""
+    def push(self, keys: np.ndarray, groups: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """Add suffixes that are grouped by key. Returns their places, at which `common` takes their values."""
         sizes, tails = groups[1:] - groups[:-1], self._tails[keys]
         places = (tails - groups[:-1]).repeat(sizes) + np.arange(len(suffixes))
         self._tails[keys] = tails + sizes
         self._suffixes[places] = suffixes
-        if common is not None:
-            self._common[places] = common
+        return places
 
     def drain(self) -> Iterator[Ordered]:
-        """Pop the tuples in order, each time up to the first place that still waits for a push."""
+        """Pop the tuples in order. What a block of them induces must be pushed before the next is asked for."""
         while self._suffixes[self._head] >= 0:
             ready = (self._suffixes[self._head : self._head + self._block] < 0).argmax() or self._block
+            ready *= self._unroll_runs(ready)
             popped = slice(self._head, self._head + ready)
             self._head += ready
-            yield self._suffixes[popped].astype(np.int64), self._common[popped]
+            yield self._suffixes[popped].astype(np.int64), self.common[popped]
 
     def backwards(self) -> Ordered:
         """All tuples that went through, from last to first."""
-        return self._suffixes[-2::-1], self._common[:0:-1]
+        return self._suffixes[-2::-1], self.common[:0:-1]
+
+    def _unroll_runs(self, ready: int) -> int:
+        """If all ready tuples lie in runs of one symbol, each induces the next into the same key, wave after wave.
+
+        Those waves are written ahead, so that a long run is not popped tuple by tuple. Returns the number of waves.
+        """
+        head, waves = self._head, min(_UNROLLED_TUPLES, self._block) // ready
+        suffixes, common = self._suffixes[head : head + ready], self.common[head : head + ready]
+        key = self._keys_of(suffixes[0])
+        if waves < 2 or key & 1 or key != self._keys_of(suffixes[0] - 1) or key != self._keys_of(suffixes[-1]):
+            return 1
+        steps = np.arange(min(waves, suffixes.min() + 1))[:, None]
+        waves = (self._keys_of(suffixes - steps) == key).all(axis=1).argmin() or len(steps)
+        self._suffixes[head : head + ready * waves] = (suffixes - steps[:waves]).ravel()
+        self.common[head : head + ready * waves] = np.minimum(common + steps[:waves], self._limit).ravel()
+        return waves
 
 
 class _Level:
@@ -160,25 +178,23 @@ class _Level:
         def keys_of(suffixes: np.ndarray) -> np.ndarray:
             return len(capacities) - 1 - self._kinds[suffixes] if downwards else self._kinds[suffixes]
 
-        def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            keys, order = stable_sort(keys)
-            groups = run_offsets(keys)
-            return keys[groups[:-1]], groups, order
-
-        queue = SuffixQueue(capacities, self._index_type, self._disk)
+        queue = SuffixQueue(capacities, keys_of, limit, self._index_type, self._disk)
         prefixes = _PrefixTracker(self._text, self._kinds, self._disk.zeros(len(capacities), self._index_type), limit)
         for suffixes, common in seeds:
-            keys, groups, order = grouped(keys_of(suffixes))
-            queue.push(keys, groups, suffixes[order], common[order] if limit else None)
+            keys, groups, order = _grouped(keys_of(suffixes))
+            places = queue.push(keys, groups, suffixes[order])
+            if limit:
+                queue.common[places] = common[order]
         for suffixes, common in queue.drain():
             earlier = suffixes - 1
             earlier[earlier < 0] = len(self._text) - 1
             keys = keys_of(earlier)
             sources = ((keys & 1) == 0).nonzero()[0]
-            keys, groups, order = grouped(keys[sources])
+            keys, groups, order = _grouped(keys[sources])
             sources = sources[order]
-            induced = prefixes.advance(suffixes, common, sources, keys, groups) if limit else None
-            queue.push(keys, groups, earlier[sources], induced)
+            places = queue.push(keys, groups, earlier[sources])
+            for values in prefixes.advance(suffixes, common, sources, keys, groups) if limit else ():
+                queue.common[places] = values
         return queue.backwards()
 
     def _only_valleys(self, suffixes: np.ndarray) -> np.ndarray:
@@ -204,21 +220,30 @@ class _PrefixTracker:
 
     def advance(
         self, suffixes: np.ndarray, common: np.ndarray, sources: np.ndarray, keys: np.ndarray, groups: np.ndarray
-    ) -> np.ndarray:
-        """Take in popped tuples, and return the values for those that `sources` push, in their groups."""
-        self._mend_key_changes(suffixes, common)
+    ) -> Iterator[np.ndarray]:
+        """Take in popped tuples, and yield the values for those that `sources` push, in their groups.
+
+        A push may land among the popped tuples themselves, so the values come again until storing them there
+        changes nothing.
+        """
+        same_key = self._mend_key_changes(suffixes, common)
         least, firsts = np.empty(len(sources), np.int16), groups[:-1]
-        least[1:] = np.minimum.reduceat(np.concatenate((common, common[:1])), sources + 1)[:-1]
         before_block = self._last_at_most.searchsorted(self._last_source[keys], "right")
-        least[firsts] = np.minimum(before_block, np.minimum.accumulate(common)[sources[firsts]])
+        settled = False
+        while not settled:
+            known = np.concatenate((common, common[:1]))
+            least[1:] = np.minimum.reduceat(known, sources + 1)[:-1]
+            least[firsts] = np.minimum(before_block, np.minimum.accumulate(known)[sources[firsts]])
+            yield np.minimum(least + 1, self._limit)
+            np.copyto(common, known[:-1], where=~same_key)
+            settled = np.array_equal(common, known[:-1])
         self._last_source[keys] = self._popped + sources[groups[1:] - 1]
         np.maximum.at(self._last_at_most, common, np.arange(self._popped, self._popped + len(common)))
         np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
         self._popped, self._previous = self._popped + len(suffixes), suffixes[-1]
-        return np.minimum(least + 1, self._limit)
 
-    def _mend_key_changes(self, suffixes: np.ndarray, common: np.ndarray) -> None:
-        """The first tuple of a key could not know its predecessor. They share at most a run of one symbol."""
+    def _mend_key_changes(self, suffixes: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """The first tuple of a key shares at most a run of one symbol with the one before. Returns the others."""
         chain = np.concatenate(([self._previous], suffixes))
         kinds = self._kinds[chain]
         differences = kinds[1:] ^ kinds[:-1]
@@ -226,6 +251,14 @@ class _PrefixTracker:
         if len(seams := (differences == 1).nonzero()[0]):
             limits = np.full(len(seams), self._limit - 1)
             common[seams] = 1 + _equal_symbols(self._text, chain[seams] + 1, suffixes[seams] + 1, limits)
+        return differences == 0
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the offsets of their groups, and the stable order that forms those groups."""
+    keys, order = stable_sort(keys)
+    groups = run_offsets(keys)
+    return keys[groups[:-1]], groups, order
 
 
 def _equal_symbols(text: np.ndarray, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -24,12 +24,13 @@ def outcome(spark, rows, *options):
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path):
     @settings(max_examples=200, deadline=None, database=None)
     @given(
-        st.lists(st.integers(1, 3), min_size=1, max_size=40),
+        st.lists(st.tuples(st.integers(1, 3), st.sampled_from([1, 1, 1, 9])), min_size=1, max_size=30),
         st.integers(1, 4),
         st.sampled_from([1, 5, 400]),
         st.sampled_from([2, 7, 1000]),
     )
-    def check(motif, repeats, limit, block):
+    def check(runs, repeats, limit, block):
+        motif = [symbol for symbol, length in runs for _ in range(length)]
         text = [*motif * repeats, *motif[1:], 0]
         expected = sorted(range(len(text)), key=lambda start: text[start:])
         shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:])]
