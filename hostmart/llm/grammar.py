@@ -68,7 +68,7 @@ class Grammar:
 
 def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """A grammar that expands to `ids`, each of whose rules replaced at least `min_uses` pairs."""
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(np.int32)
     terminals = int(sequence.max(initial=0)) + 1
     sizes = np.ones(terminals, np.int64)
     lefts, rights = [sequence[:0]], [sequence[:0]]
@@ -86,10 +86,9 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         rights.append(sequence[places[rule_offsets[:-1]] + 1])
         sequence[places], sequence[places + 1] = len(sizes) + owners(rule_offsets), -1
         sizes = np.concatenate([sizes, sizes[lefts[-1]] + sizes[rights[-1]]])
-        remaining = np.flatnonzero(sequence >= 0)
+        undecided[places] = undecided[places - 1] = True
+        remaining = sequence >= 0
         sequence, undecided = sequence[remaining], undecided[remaining]
-        fresh = sequence >= len(sizes) - len(lefts[-1])
-        undecided[:-1] |= fresh[:-1] | fresh[1:]
     return Grammar(terminals, np.concatenate(lefts), np.concatenate(rights), sizes[terminals:], sequence)
 
 
@@ -97,7 +96,7 @@ def _frequent_pairs(
     sequence: np.ndarray, places: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of frequent pairs, grouped by pair; the number of the pair at each; and each pair's count."""
-    keys, order = stable_sort(sequence[places] * symbols + sequence[1:][places])
+    keys, order = stable_sort(sequence[places].astype(np.int64) * symbols + sequence[1:][places])
     counts = np.diff(run_offsets(keys))
     frequent = counts >= min_uses
     return places[order[np.repeat(frequent, counts)]], owners(offsets_of(counts[frequent])), counts[frequent]
@@ -105,9 +104,10 @@ def _frequent_pairs(
 
 def _beats_overlapping(places: np.ndarray, pairs: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
     """Equal counts are ranked by a hash of the pair, and a run of one symbol is paired at its odd places."""
-    by_pair = counts << 32 | (np.arange(len(counts)) * 0x9E3779B1 & 0x7FFFFFFF) << 1
-    ranks = np.zeros(length + 2, np.int64)
-    ranks[1:][places] = by_pair[pairs] | places & 1
+    by_pair = np.empty(len(counts), np.int32)
+    by_pair[np.argsort(counts << 32 | np.arange(len(counts)) * 0x9E3779B1 & 0xFFFFFFFF)] = np.arange(1, len(counts) + 1)
+    ranks = np.zeros(length + 2, np.int32)
+    ranks[1:][places] = by_pair[pairs] << 1 | places.astype(np.int32) & 1
     return ((ranks[1:-1] > ranks[:-2]) & (ranks[1:-1] > ranks[2:]))[places]
 
 
