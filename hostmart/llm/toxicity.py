@@ -98,7 +98,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     vector = VectorUDT.sqlType().simpleString()
     labelled = sample.withColumn("features", map_texts(spark, features, vector, "text"))
     paired = (
-        counterfactual_sentences(sample, training.identity_terms)
+        materialize(counterfactual_sentences(sample, training.identity_terms))
         .withColumn("features", map_texts(spark, changes, vector, "sentence", "swapped"))
         .groupBy("features")
         .agg((F.sum("share") * training.pairing).alias("weight"))
