@@ -3,7 +3,8 @@
 Every batch becomes a snapshot with one binary fuse filter per bucket of digests. The digests of a new batch meet those
 filters bucket by bucket, so no filter is broadcast. Only a row whose digest passes a filter, or repeats within its
 batch, is a suspect. Suspects are grouped by their bytes and joined to the stored texts of their digest, so neither a
-false positive nor a digest collision can drop a document. Copies collapse in each task before they are shuffled.
+false positive nor a digest collision can drop a document. Copies collapse in each task before that comparison, and
+then learn its outcome by their digest, without their text.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -121,14 +122,35 @@ def distinct_documents(snapshots: Sequence[Snapshot]) -> DataFrame:
 
 
 def _settle(suspects: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """The suspects' decisions. Only the rows of a digest with several texts take their bytes into the last join."""
+    texts = materialize(_distinct_texts(suspects, stored))
+    collisions = broadcast_if_small(materialize(texts.groupBy("digest").count().where("count > 1")))
+    variant = utf8(F.when(F.col("count").isNotNull(), F.col("document.text"))).alias("variant")
+
+    def keyed(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(collisions, "digest", "left").select("digest", variant, column)
+
+    copies = keyed(suspects, "identity").join(keyed(texts, "head"), ["digest", "variant"]).where("identity != head")
+    return texts.where("identity = head").unionByName(copies.drop("variant"), allowMissingColumns=True)
+
+
+def _distinct_texts(suspects: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """Per text, by its bytes: digest, head, and the identity and document of its best row in this batch."""
     key, text = ["digest", "bytes"], utf8("document.text").alias("bytes")
-    suspects = suspects.select("digest", "identity", "document", text)
-    heads = suspects.groupBy(*key).agg(F.max("identity").alias("head"))
+
+    def holding(value: Column) -> Column:
+        return F.col("document").withField("text", F.when(F.col("document.text").isNotNull(), value))
+
+    # The text travels in the key, so the document goes through the shuffle without it.
+    texts = suspects.groupBy("digest", text).agg(
+        F.max("identity").alias("identity"), F.max_by(holding(F.lit("")), "identity").alias("document")
+    )
+    head = F.col("identity")
     if stored:
         known = _union(entries.select("digest", text, F.col("identity").alias("known")) for entries in stored)
-        heads = heads.join(known, key, "left").select(*key, F.coalesce("known", "head").alias("head"))
-    document = F.when(F.expr("identity = head"), F.col("document")).alias("document")
-    return suspects.join(materialize(heads), key).select("digest", "identity", "head", document)
+        texts, head = texts.join(known, key, "left"), F.coalesce("known", head)
+    document = holding(F.col("bytes").cast(suspects.schema["document"].dataType["text"].dataType))
+    return texts.select("digest", "identity", head.alias("head"), document.alias("document"))
 
 
 def _bucketed(digests: DataFrame, buckets: int) -> DataFrame:
