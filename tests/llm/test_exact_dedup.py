@@ -48,6 +48,14 @@ def test_colliding_digests_drop_nothing_and_stored_texts_stay(spark, tmp_path):
     assert outcomes([first, second]) == bag((i, keep, 1 if i == 7 else 2, i == keep) for i, keep in kept_for.items())
 
 
+@pytest.mark.parametrize("texts", [(None, ""), ("", None)])
+def test_the_row_that_stays_keeps_its_own_values(spark, tmp_path, texts):
+    table = documents(spark, enumerate([*texts, "Grüße", "Grüße"])).withColumn("source", F.col("doc_id") * 10)
+    kept = distinct_documents([add_batch(table, [], str(tmp_path / "0"))])
+    assert kept.dtypes == table.dtypes
+    assert bag(kept) == bag(table.where("doc_id IN (1, 3)"))
+
+
 def test_a_snapshot_screens_out_nearly_all_new_digests(spark, tmp_path):
     table = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
     snapshot = add_batch(table.where("doc_id < 5000"), [], str(tmp_path / "0"))
