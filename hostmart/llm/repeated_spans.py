@@ -45,10 +45,14 @@ class Sharding:
     """How the work is divided. The result does not depend on it."""
 
     shard_bytes: int = 2 << 20
+    max_shards: int = 1 << 17  # a shard is a task; beyond this many they grow instead, which only takes disk
     common_anchor_runs: int = 512
     crowded_route_bytes: int = 32 << 20
     queue_folder: str | None = None  # mounted on every executor; by default in the shared checkpoint folder
 
+    def shards_for(self, total_bytes: int) -> int:
+        return min(total_bytes // self.shard_bytes + 1, self.max_shards)
+
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES, sharding: Sharding = Sharding()) -> DataFrame:
     """Remove each byte that lies in `window` bytes which also start anywhere else, in the same text or another.
@@ -96,7 +100,7 @@ def _repeats_of_passages(
     loads = passages.groupBy("route").agg(F.sum("size").alias("load"))
     crowded = materialize(loads.where((F.col("load") > sharding.crowded_route_bytes) & (anchor_bytes < window)))
     ready = passages.join(broadcast_if_small(crowded), "route", "left_anti")
-    shards = (ready.agg(F.sum("size")).first()[0] or 0) // sharding.shard_bytes + 1
+    shards = sharding.shards_for(ready.agg(F.sum("size")).first()[0] or 0)
     found = (
         ready.select("route", "node", "text")
         .repartition(shards, "route")

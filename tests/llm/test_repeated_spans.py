@@ -78,6 +78,11 @@ def test_small_shards_and_crowded_routes_change_nothing(spark, tmp_path):
     assert outcome(spark, rows, 12, sharding) == bag(brute_force.without_repeats(rows, 12))
 
 
+def test_shards_grow_once_their_number_is_at_its_bound():
+    sharding = Sharding(shard_bytes=100, max_shards=5)
+    assert [sharding.shards_for(size) for size in (0, 99, 250, 499, 10**14)] == [1, 1, 3, 5, 5]
+
+
 def test_no_rows_give_no_rows(spark):
     assert outcome(spark, []) == bag([])
 
