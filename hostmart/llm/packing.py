@@ -76,6 +76,24 @@ def pack_examples(
     return pooled.groupBy("pool").applyInArrow(place, schema)
 
 
+def instruction_examples(conversations: DataFrame, replying_role: str = "assistant") -> DataFrame:
+    """From chat turns (conv_id, turn, role, text), an example per reply: doc_id (conv_id and turn), prompt and text.
+
+    The prompt is the turn numbered one less, unless that is missing or a reply itself; of several, the first in byte
+    order. A null role is no reply, a reply with a null conv_id or turn has no prompt, and repeated replies each give
+    an example. Turns meet by their number, so no task gathers a long conversation.
+    """
+    is_reply = F.col("role").eqNullSafe(replying_role)
+    answered_at = (F.col("turn").cast("long") + 1).alias("turn")
+    prompts = conversations.where(~is_reply).groupBy("conv_id", answered_at).agg(F.min("text").alias("prompt"))
+    return (
+        conversations.where(is_reply)
+        .select("conv_id", "turn", "text")
+        .join(prompts, ["conv_id", "turn"], "left")
+        .select(F.struct("conv_id", "turn").alias("doc_id"), "prompt", "text")
+    )
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
     """Training rows from pieces that kept their ids: sequence_id, input_ids, loss_mask and segment_lengths."""
 

@@ -6,12 +6,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from hostmart.llm import queries
-from hostmart.llm.packing import Limits, assemble_sequences, fill_by_dot_product, pack_examples
+from hostmart.llm.packing import Limits, assemble_sequences, fill_by_dot_product, instruction_examples, pack_examples
 from hostmart.llm.tokens import tokenizer_file
 from tests.llm.made_up import ODD_ROWS, bag, documents, prose
 
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(BYTE_BPE)
+TURNS = "conv_id long, turn long, role string, text string"
 
 
 def checked_sequences(pieces, limits):
@@ -76,6 +77,35 @@ def test_instruction_data_keeps_all_three_limits_and_masks_its_prompts(spark):
         assert tokens[doc_id] == dict(enumerate(unscored + [(i, True) for i in [*LIBRARY.encode(answer).ids, 1]]))
 
 
+def test_each_reply_is_prompted_by_the_turn_before_it(spark):
+    # Made-up chat turns.
+    turns = [
+        *((1, 0, "system", "be brief"), (1, 1, "user", "why"), (1, 2, "assistant", "so"), (1, 3, "assistant", None)),
+        *((2, 0, "user", "b"), (2, 0, None, "a"), (2, 1, "assistant", "twice"), (2, 1, "assistant", "twice")),
+        *((None, 0, "user", "lost"), (None, 1, "assistant", "no id"), (3, None, "assistant", "")),
+    ]
+    table = spark.createDataFrame(turns, TURNS).coalesce(2).selectExpr("*", "'x' AS prompt", "0 AS doc_id")
+    prompted = [((1, 2), "why", "so"), ((2, 1), "a", "twice"), ((2, 1), "a", "twice")]
+    unprompted = [((1, 3), None, None), ((None, 1), None, "no id"), ((3, None), None, "")]
+    assert bag(instruction_examples(table)) == bag(prompted + unprompted)
+    assert instruction_examples(table.limit(0)).collect() == []
+
+
+def test_stored_conversations_run_into_each_of_the_three_limits(spark, medium_dir):
+    examples = instruction_examples(spark.read.parquet(f"{medium_dir}/conversations.parquet"))
+    limits = Limits(tokens=768, segments=4, loss_tokens=600)
+    pieces = pack_examples(examples, BYTE_BPE, 1, limits, prompt="prompt").collect()
+    loads = [
+        (sum(piece.length for piece in members), len(members), sum(piece.loss_tokens for piece in members))
+        for members in checked_sequences(pieces, limits).values()
+    ]
+    assert Limits(*np.max(loads, axis=0)) == limits
+    for doc_id, prompt, reply in examples.collect():
+        own = [piece for piece in pieces if piece.doc_id == doc_id]
+        assert sum(piece.loss_tokens for piece in own) == len(LIBRARY.encode(reply)) + 1
+        assert sum(piece.length - piece.loss_tokens for piece in own) == len(LIBRARY.encode(prompt or ""))
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_examples(documents(spark, []), BYTE_BPE, 1).collect() == []
 
