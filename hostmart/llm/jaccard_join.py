@@ -70,16 +70,21 @@ def drop_near_duplicates(
 
     led = connected_components(links_of(members.selectExpr("*", "node AS component", "node = leader AS is_open")))
     links = links_of(_open_if_apart(members, led)).union(led.select("node", "component"))
-    linked = materialize(_classes(texts, connected_components(links)).select("digest", "heads_class"))
+    return _class_heads(documents, _classes(texts, connected_components(links)))
+
+
+def _class_heads(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Only a head with exact copies is looked up a second time, so deduplicated texts pass through a single join."""
+    contested = materialize(classes.where("copies > 1 OR NOT heads_class").select("digest", "heads_class"))
+    copied_heads = materialize(contested.where("heads_class").select("digest"))
     rows = documents.select(text_digest("text").alias("digest"), F.struct("*").alias("document"))
-    unlinked = rows.join(broadcast_if_small(linked.select("digest")), "digest", "left_anti")
     smallest_id = F.struct(F.isnull("document.doc_id"), "document.doc_id")
-    heads = (
-        rows.join(broadcast_if_small(linked.where("heads_class").select("digest")), "digest", "left_semi")
+    chosen = (
+        rows.join(broadcast_if_small(copied_heads), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.min_by("document", smallest_id).alias("document"))
     )
-    return unlinked.unionByName(heads).select("document.*")
+    return rows.join(broadcast_if_small(contested), "digest", "left_anti").unionByName(chosen).select("document.*")
 
 
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
