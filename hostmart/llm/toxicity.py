@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from hostmart.llm.arrays import list_rows, owners, row_sums, run_offsets, struct_rows
 from hostmart.llm.labelled import labelled_sample
-from hostmart.llm.tasks import map_texts
+from hostmart.llm.tasks import map_texts, text_digest
 from hostmart.llm.words import Words, find_words
 from hostmart.sources.scratch import materialize, scratch_path
 
@@ -46,10 +46,9 @@ _INTERCEPT_VALUE = 10.0
 
 @dataclass(frozen=True)
 class Training:
-    """How the classifier is fitted. `max_examples` bounds the labelled sample, and `max_terms` the model."""
+    """How the classifier is fitted. `max_examples` bounds the labelled sample, from which all terms come."""
 
     max_examples: int = 50_000
-    max_terms: int = 1024
     sparsity: float = 0.1  # the L1 penalty, in units of one example's loss
     pairing: float = 2.0  # the weight of a sentence's swaps, in the same units
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -72,7 +71,7 @@ class ToxicityModel:
         return documents.select("doc_id", score.alias("score"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array((1 + np.tanh(_features(self.terms, texts) @ self.weights / 2)) / 2)
+        return pa.array((1 + np.tanh(_features(self.terms, texts).dot(self.weights) / 2)) / 2)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -87,13 +86,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         log_odds = np.log((toxic + 1) / (examples - toxic + 1))
         weights = np.append(np.zeros(len(_SIZE_STEPS)), log_odds / _INTERCEPT_VALUE)
         return ToxicityModel(pa.array([], pa.binary()), weights)
-    terms = _telling_terms(sample, training.max_terms)
+    terms = _telling_terms(sample)
 
     def features(texts: pa.Array) -> pa.Array:
-        return _sparse_vectors(_features(terms, texts))
+        return _features(terms, texts).vectors()
 
     def changes(sentences: pa.Array, swapped: pa.Array) -> pa.Array:
-        return _sparse_vectors(_features(terms, sentences) - _features(terms, swapped))
+        return _features(terms, sentences).minus(_features(terms, swapped)).vectors()
 
     vector = VectorUDT.sqlType().simpleString()
     labelled = sample.withColumn("features", map_texts(spark, features, vector, "text"))
@@ -105,7 +104,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         .withColumn("label", F.explode(F.lit([0.0, 1.0])))
     )
     rows = labelled.selectExpr("features", "1D AS weight", "double(label) AS label").unionByName(paired)
-    return ToxicityModel(terms, _minimise(rows, training.sparsity))
+    # The solver gives a constant feature no weight. A row of zeros, whose loss is fixed, makes the intercept's vary.
+    zeros = F.struct(F.lit(0), F.lit(len(terms) + len(_SIZE_STEPS) + 1), F.array(), F.array()).cast(vector)
+    blank = spark.range(1, numPartitions=1).select(zeros, F.lit(1.0), F.lit(0.0))
+    return ToxicityModel(terms, _minimise(rows.union(blank), training.sparsity))
 
 
 def counterfactual_sentences(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -138,10 +140,14 @@ def counterfactual_sentences(texts: DataFrame, identity_terms: Sequence[Sequence
     )
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that lean most clearly towards toxic examples, compared with the terms of the sample as a whole."""
+def _telling_terms(sample: DataFrame) -> pa.Array:
+    """All terms that lean clearly towards toxic examples, compared with the terms of the sample as a whole.
+
+    Exact copies of a text are no new evidence, so they count once under each label that they have.
+    """
+    texts = sample.withColumn("digest", text_digest("text")).dropDuplicates(["digest", "label"])
     counts = materialize(
-        sample.select("label", map_texts(sample.sparkSession, _distinct_terms, "array<binary>", "text").alias("terms"))
+        texts.select("label", map_texts(sample.sparkSession, _distinct_terms, "array<binary>", "text").alias("terms"))
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("examples"))
@@ -153,7 +159,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         for seen, expected in ((toxic, share), (examples - toxic, 1 - share))
     )
     telling = counts.where((toxic > examples * share) & (toxic > 1) & (evidence >= _LEAST_EVIDENCE))
-    return pa.array([row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)], pa.binary())
+    return telling.select("term").toArrow()["term"].combine_chunks().cast(pa.binary()).sort()
 
 
 def _minimise(rows: DataFrame, sparsity: float) -> np.ndarray:
@@ -187,24 +193,44 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return list_rows(encoded.dictionary.take(numbers), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
-def _features(known: pa.Array, texts: pa.Array) -> np.ndarray:
+@dataclass(frozen=True)
+class _SparseMatrix:
+    """The ascending cells that are not zero, numbered row by row, and their values."""
+
+    height: int
+    width: int
+    cells: np.ndarray
+    values: np.ndarray
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        rows, columns = np.divmod(self.cells, self.width)
+        return np.bincount(rows, self.values * weights[columns], self.height)
+
+    def minus(self, other: "_SparseMatrix") -> "_SparseMatrix":
+        cells, places = np.unique(np.append(self.cells, other.cells), return_inverse=True)
+        values = np.bincount(places, np.append(self.values, -other.values))
+        return _SparseMatrix(self.height, self.width, cells[values != 0], values[values != 0])
+
+    def vectors(self) -> pa.Array:
+        """The rows in the form in which MLlib stores sparse vectors."""
+        rows, columns = np.divmod(self.cells, self.width)
+        offsets = np.searchsorted(rows, np.arange(self.height + 1))
+        return struct_rows(
+            type=np.zeros(self.height, np.int8),
+            size=np.full(self.height, self.width, np.int32),
+            indices=list_rows(columns.astype(np.int32), offsets),
+            values=list_rows(self.values, offsets),
+        )
+
+
+def _features(known: pa.Array, texts: pa.Array) -> _SparseMatrix:
     """Per text: the root of each known term's count, the size steps that it reaches, and the intercept's value."""
-    words = find_words(texts)
+    words, width = find_words(texts), len(known) + len(_SIZE_STEPS) + 1
     terms, places = _terms(words)
     columns = pc.index_in(terms, known).fill_null(-1).to_numpy()[places]
-    cells = (owners(words.offsets) * len(known) + columns)[columns >= 0]
-    counts = np.bincount(cells, minlength=len(texts) * len(known)).reshape(len(texts), len(known))
-    reached = np.diff(words.offsets)[:, None] >= _SIZE_STEPS
-    return np.column_stack([np.sqrt(counts), reached, np.full(len(texts), _INTERCEPT_VALUE)])
-
-
-def _sparse_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix in the form in which MLlib stores sparse vectors."""
-    rows, columns = matrix.nonzero()
-    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
-    return struct_rows(
-        type=np.zeros(len(matrix), np.int8),
-        size=np.full(len(matrix), matrix.shape[1], np.int32),
-        indices=list_rows(columns.astype(np.int32), offsets),
-        values=list_rows(matrix[rows, columns], offsets),
-    )
+    cells, counts = np.unique((owners(words.offsets) * width + columns)[columns >= 0], return_counts=True)
+    others = np.column_stack([np.diff(words.offsets)[:, None] >= _SIZE_STEPS, np.full(len(texts), _INTERCEPT_VALUE)])
+    rows, slots = others.nonzero()
+    cells = np.append(cells, rows * width + len(known) + slots)
+    order = np.argsort(cells)
+    return _SparseMatrix(len(texts), width, cells[order], np.append(np.sqrt(counts), others[rows, slots])[order])

@@ -75,6 +75,23 @@ def test_pairing_removes_false_positives_on_neutral_mentions(spark):
     assert scores(spark, model, ["filler " * 100_000 + "that neighbour is vile"])[0] > 0.7
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_of_a_long_toxic_text_crowd_out_no_other_terms(spark, exact):
+    # Made-up insults, and a made-up rant of 1,500 different words that is labelled 200 times.
+    insults, rant = ["vile", "rotten"], [f"r{n}" for n in range(1500)]
+    labelled = [
+        *((f"{prose(n, 20)} {insult}", 1) for n, insult in enumerate(insults * 80)),
+        *((prose(n, 21), 0) for n in range(200, 500)),
+        *((" ".join(f"c{n + i}" for i in range(1500)), 0) for n in range(100)),
+        *((" ".join(rant if exact else [*rant, str(n)]), 1) for n in range(200)),
+    ]
+    model = fit_toxicity(*examples(spark, "toxic", labelled))
+    toxic = scores(spark, model, [f"{prose(n, 20)} {insult}" for n, insult in enumerate(insults * 10, 1000)])
+    assert np.mean(toxic > 0.7) == 1
+    assert scores(spark, model, [prose(n, 21) for n in range(2000, 2020)]).max() < 0.3
+    assert len({word.encode() for word in rant} & set(model.terms.to_pylist())) == (0 if exact else len(rant))
+
+
 @pytest.mark.parametrize(("labelled", "score"), [([], 0.5), ([("a", 0), ("b", 0)], 0.25), ([("a", 0), ("b", 1)], 0.5)])
 def test_toxicity_without_anything_to_learn(spark, labelled, score):
     assert scores(spark, fit_toxicity(*examples(spark, "toxic", labelled)), ["a", None]) == pytest.approx([score] * 2)
