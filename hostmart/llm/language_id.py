@@ -4,22 +4,26 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 from every longer one (method C, with exclusion of the bytes that those offered). The counts are frozen after training,
 so a text has an exact code length in each language, and the shortest wins.
 
+No count is ever dropped. The trees stay in a table and are broadcast in parts of about `MODEL_NODES` nodes. A part
+codes the bytes whose context, read backwards, lies in its range, so the bits of all parts add up to a text's length.
+
 A string of bytes is held as one integer: a 1 bit, then its bytes. Texts begin after a padding that UTF-8 never uses.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostmart.llm.arrays import Ragged, flat_bytes, owners, row_sums, run_offsets, struct_rows
-from hostmart.llm.tasks import chunks, map_batches, map_texts, utf8
-from hostmart.operators.joins import broadcast_if_small
+from hostmart.llm.arrays import Ragged, flat_bytes, list_rows, owners, row_sums, run_offsets, struct_rows
+from hostmart.llm.tasks import chunks, map_batches, map_texts, text_digest, utf8
+from hostmart.operators.numbering import with_position
 from hostmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -61,19 +65,50 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree per language, in the order of their names."""
+class _Part:
+    """A tree per language, in the order of their names, for the reversed contexts from `start` to below `stop`."""
 
     order: int
     trees: dict[str, ContextTree]
+    start: int
+    stop: int
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text (row) in each language (column)."""
         strings, offsets = _strings(texts, self.order)
         encoded = pa.array(strings).dictionary_encode()
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-        bits = (tree.code_lengths(distinct)[places] for tree in self.trees.values())
-        return np.stack([row_sums(per_byte, offsets, np.float64) for per_byte in bits], axis=1)
+        contexts = np.zeros_like(distinct)
+        for back in range(1, self.order + 1):
+            contexts = contexts << 8 | distinct >> 8 * back & 0xFF
+        own = (self.start <= contexts) & (contexts < self.stop)
+        bits, columns = np.zeros(len(distinct)), []
+        for tree in self.trees.values():
+            bits[own] = tree.code_lengths(distinct[own])
+            columns.append(row_sums(bits[places], offsets, np.float64))
+        return np.stack(columns, axis=1)
+
+    def listed_lengths(self, texts: pa.Array) -> pa.Array:
+        return list_rows(self.code_lengths(texts).ravel(), np.arange(len(texts) + 1) * len(self.trees))
+
+    def best(self, texts: pa.Array) -> pa.Array:
+        bits = self.code_lengths(texts)
+        least = bits.min(axis=1)
+        posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
+        return struct_rows(lang_pred=pa.array(list(self.trees)).take(bits.argmin(axis=1)), score=posterior, bits=least)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored nodes (lang, string, count) of all trees, and the reversed contexts that bound their parts."""
+
+    order: int
+    languages: list[str]
+    nodes: DataFrame
+    bounds: list[int]
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The bits of each text (row) in each language (column)."""
+        return sum(part.code_lengths(texts) for part in self._parts())
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Per row: doc_id, lang_pred, score (its posterior under equal priors) and bits (its code length).
@@ -84,23 +119,49 @@ class LanguageModel:
         """
         schema = "struct<lang_pred: string, score: double, bits: double>"
         prediction = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(schema)
-        if self.trees:
-            best = map_texts(documents.sparkSession, self._best, schema, "text")
-            prediction = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(prediction)
+        has_letter = F.col("text").rlike(r"\p{L}")
+        if len(self.bounds) > 2:
+            rows = documents.select("doc_id", text_digest("text").alias("digest"), has_letter.alias("has_letter"))
+            documents = rows.join(self._best_over_parts(documents), "digest")
+            prediction = F.when(F.col("has_letter"), F.col("best").cast(schema)).otherwise(prediction)
+        elif self.languages:
+            best = map_texts(documents.sparkSession, next(self._parts()).best, schema, "text")
+            prediction = F.when(has_letter, best).otherwise(prediction)
         return documents.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 
-    def _best(self, texts: pa.Array) -> pa.Array:
-        bits = self.code_lengths(texts)
-        least = bits.min(axis=1)
-        posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
-        return struct_rows(lang_pred=pa.array(list(self.trees)).take(bits.argmin(axis=1)), score=posterior, bits=least)
+    def _parts(self) -> Iterator[_Part]:
+        """A short context goes into every part that has a longer one which can escape to it."""
+        first, last = _reversed_context(self.order, 0), _reversed_context(self.order, 0xFF)
+        for start, stop in pairwise(self.bounds):
+            nodes = self.nodes.where((first < stop) & (last >= start)).toArrow().sort_by("string")
+            trees = {}
+            for language in self.languages:
+                own = nodes.filter(pc.equal(nodes["lang"], language))
+                trees[language] = ContextTree(own["string"].to_numpy(), own["count"].to_numpy(), self.order)
+            yield _Part(self.order, trees, start, stop)
+
+    def _best_over_parts(self, documents: DataFrame) -> DataFrame:
+        """Per distinct text, its digest and `best`. Each part has a pass that adds to the bits of those before."""
+        totals = None
+        for part in self._parts():
+            bits = map_texts(documents.sparkSession, part.listed_lengths, "array<double>", "text")
+            coded = documents.select(text_digest("text").alias("digest"), bits.alias("bits")).dropDuplicates(["digest"])
+            if totals is not None:
+                coded = coded.join(totals.withColumnRenamed("bits", "earlier"), "digest")
+                coded = coded.select("digest", F.zip_with("earlier", "bits", lambda a, b: a + b).alias("bits"))
+            totals = materialize(coded)
+        least = F.col("least")
+        language = F.get(F.lit(self.languages), (F.array_position("bits", least) - 1).cast("int"))
+        posterior = 1 / F.aggregate("bits", F.lit(0.0), lambda odds, own: odds + F.pow(2.0, least - own))
+        best = F.struct(language, posterior, least).alias("best")
+        return totals.withColumn("least", F.array_min("bits")).select("digest", best)
 
 
 def fit_languages(documents: DataFrame, order: int = CONTEXT_BYTES, max_nodes: int = MODEL_NODES) -> LanguageModel:
     """Count the contexts of every byte of every row that has a `lang`.
 
-    The model is broadcast, so each language gets an equal share of `max_nodes`. A tree that is larger loses its
-    rarest nodes, whose bytes are then coded by escaping to a shorter context.
+    `max_nodes` sets how much of the model is broadcast at once, not the result: a larger model takes one pass over
+    the documents for each part of that size.
     """
     if not 0 <= order <= _LONGEST_CONTEXT:
         raise ValueError(f"the order must be from 0 to {_LONGEST_CONTEXT}")
@@ -114,25 +175,25 @@ def fit_languages(documents: DataFrame, order: int = CONTEXT_BYTES, max_nodes: i
         .groupBy("lang", "string")
         .agg(F.sum("count").alias("count"))
     )
-    kept = _most_frequent(nodes, max_nodes).toArrow().sort_by("string")
-    trees = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree(own["string"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
-
-
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Cutting at a count keeps every suffix of a kept string, since a suffix is at least as frequent."""
-    histogram = materialize(nodes.groupBy("lang", "count").agg(F.count("*").alias("nodes")))
-    share = max_nodes // max(histogram.select("lang").distinct().count(), 1)
-    floors = (
-        histogram.withColumn("so_far", F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("count"))))
-        .where(F.col("so_far") <= share)
-        .groupBy("lang")
-        .agg(F.min("count").alias("floor"))
-    )
-    return nodes.join(broadcast_if_small(materialize(floors)), "lang").where("count >= floor").drop("floor")
+    sizes = dict(nodes.groupBy("lang").count().collect())
+    cuts = _part_starts(nodes, order, max_nodes)[1:] if sum(sizes.values()) > max_nodes else []
+    return LanguageModel(order, sorted(sizes), nodes, [0, *cuts, 1 << 8 * order])
+
+
+def _part_starts(nodes: DataFrame, order: int, max_nodes: int) -> list[int]:
+    sizes = nodes.groupBy(_reversed_context(order, 0).alias("context")).count()
+    placed = with_position(sizes, ["context"], "position", "count")
+    starts = placed.groupBy(F.expr(f"(position - 1) div {max_nodes}")).agg(F.min("context").alias("start"))
+    return sorted(row.start for row in starts.collect())
+
+
+def _reversed_context(order: int, filler: int) -> Column:
+    """A node's context from its last byte to its first, filled up to `order` bytes."""
+    context = F.lit(0).cast("long")
+    for back in range(1, order + 1):
+        rest = F.shiftright("string", 8 * back)
+        context = context * 256 + F.when(rest > 1, rest % 256).otherwise(filler)
+    return context
 
 
 def _count_strings(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

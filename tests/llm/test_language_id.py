@@ -50,10 +50,20 @@ def test_code_lengths_equal_a_plain_coder(model):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_still_gives_a_distribution(spark):
-    pruned = fit_languages(labelled(spark, TRAINING), order=3, max_nodes=400)
+def test_a_model_in_parts_gives_the_results_of_the_full_counts(spark, model):
+    divided = fit_languages(labelled(spark, TRAINING), order=3, max_nodes=1500)
+    texts = pa.array(["", "ab", prose(1, 300), prose(2, 300), "δρόμος 東京"])
+    assert divided.code_lengths(texts) == pytest.approx(model.code_lengths(texts))
+    assert len(divided.bounds) > 3
+    table = documents(spark, [*ODD_ROWS, (50, "οδός και")])
+    found, expected = (own.identify(table).sort("doc_id", "bits").collect() for own in (divided, model))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
+def test_a_divided_tree_still_gives_a_distribution(spark):
+    divided = fit_languages(labelled(spark, TRAINING), order=3, max_nodes=400)
     for context in (b"", b"ab", b"\x01\x02\x03", prose(1, 5).encode()):
-        bits = pruned.code_lengths(pa.array([context, *(context + bytes([byte]) for byte in range(256))]))
+        bits = divided.code_lengths(pa.array([context, *(context + bytes([byte]) for byte in range(256))]))
         assert np.exp2(bits[0] - bits[1:]).sum(axis=0) == pytest.approx([1, 1])
 
 
