@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmart.conventions import ESTABLISHED, Conventions
+from hostmart.functions.parsing import iso_date
 from hostmart.ingest.listings import accepted_rows, quarantine, with_scrape_month
-from hostmart.models.bronze import dated_rows
-from hostmart.models.snapshot import listing_snapshot
+from hostmart.models.snapshot import mark_versions
+from hostmart.operators.compact import while_packed
 from hostmart.operators.joins import broadcast_if_small
 from hostmart.operators.keys import first_per_key
 from hostmart.plans.build import build_models
@@ -36,14 +37,20 @@ def withdraw_delivery(
     withdrawn = materialize(before.where(F.col("delivery_date") == day))
     months = [month for (month,) in withdrawn.select("scrape_month").distinct().collect()]
     valid = deliveries.join(broadcast_if_small(_note_withdrawal(warehouse, day)), "delivery_date", "left_anti")
-    candidates = accepted_rows(valid).join(broadcast_if_small(withdrawn.select(*_KEY)), _KEY, "left_semi")
-    successors = with_scrape_month(first_per_key(candidates, _KEY, ARRIVAL_ORDER))
-    untouched = before.where(F.col("scrape_month").isin(months) & (F.col("delivery_date") != day))
+    in_months, freed = F.col("scrape_month").isin(months), broadcast_if_small(withdrawn.select(*_KEY))
+    successors = while_packed(
+        with_scrape_month(accepted_rows(valid)).where(in_months),
+        (*_KEY, *ARRIVAL_ORDER),
+        lambda candidates: first_per_key(candidates.join(freed, _KEY, "left_semi"), _KEY, ARRIVAL_ORDER),
+    )
+    untouched = before.where(in_months & (F.col("delivery_date") != day))
     quarantine(warehouse, "withdrawn_rows", withdrawn)
     after = table.replace_partitions(untouched.unionByName(successors), also=months.__contains__)
     build_models(warehouse, conventions=conventions)
-    listings = broadcast_if_small(withdrawn.select("listing_id"))
-    return _changes(*(_standing(rows.join(listings, "listing_id", "left_semi")) for rows in (before, after)))
+    old = before.select(*_KEY, *ARRIVAL_ORDER, F.lit(True).alias("in_old"), (~in_months).alias("in_new"))
+    new = after.where(in_months).select(*_KEY, *ARRIVAL_ORDER, F.lit(False), F.lit(True))
+    # One shuffle by listing serves this join, both histories and their comparison.
+    return _changes(old.union(new).join(broadcast_if_small(withdrawn.select("listing_id").distinct()), "listing_id"))
 
 
 def _note_withdrawal(warehouse: Warehouse, day: Column) -> DataFrame:
@@ -53,16 +60,16 @@ def _note_withdrawal(warehouse: Warehouse, day: Column) -> DataFrame:
     return table.replace(noted.union(table.read()).distinct())
 
 
-def _standing(raw: DataFrame) -> DataFrame:
-    """Per key: its arrival, whether it is a version, and until when."""
-    versions = listing_snapshot(dated_rows(raw)).select(*_KEY, "valid_from", "valid_to")
-    standing = F.struct(
-        F.struct(*ARRIVAL_ORDER).alias("arrival"), F.col("valid_from").isNotNull().alias("is_version"), "valid_to"
-    )
-    return raw.join(versions, _KEY, "left").select(*_KEY, standing.alias("standing"))
+def _with_standing(rows: DataFrame, state: str) -> DataFrame:
+    """Add, for the rows of the old or the new table: their arrival, whether they are a version, and until when."""
+    is_held = F.col(f"in_{state}")
+    marked = mark_versions(rows.withColumn("updated_at", F.when(is_held, iso_date("scraped_date"))))
+    standing = F.struct(F.struct(*ARRIVAL_ORDER).alias("arrival"), "is_version", "valid_to")
+    return marked.select(*rows.columns, F.when(is_held, standing).alias(state))
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _changes(rows: DataFrame) -> DataFrame:
+    per_key = Window.partitionBy(*_KEY)
     change = (
         F.when(F.col("new").isNull(), "removed")
         .when(F.col("new.arrival") != F.col("old.arrival"), "replaced")
@@ -71,8 +78,9 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     is_version = F.coalesce("new.is_version", F.lit(False))
     return (
-        before.withColumnRenamed("standing", "old")
-        .join(after.withColumnRenamed("standing", "new"), _KEY, "left")
+        _with_standing(_with_standing(rows, "old"), "new")
+        .withColumn("new", F.first("new", ignorenulls=True).over(per_key))
+        .where("in_old")
         .select(*_KEY, change.alias("change"), "new.arrival.*", is_version.alias("is_version"), "new.valid_to")
         .where("change IS NOT NULL")
     )
