@@ -19,6 +19,7 @@ from tests.made_up import frame
 NARROW_RUNS = [
     "monthly_refresh",
     "withdraw_delivery",
+    "incremental_refresh",
 ]
 
 
