@@ -20,6 +20,7 @@ NARROW_RUNS = [
     "monthly_refresh",
     "withdraw_delivery",
     "incremental_refresh",
+    "publish_gold_catalog",
 ]
 
 
