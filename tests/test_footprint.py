@@ -21,6 +21,7 @@ NARROW_RUNS = [
     "withdraw_delivery",
     "incremental_refresh",
     "publish_gold_catalog",
+    "csv_monthly_run",
 ]
 
 
