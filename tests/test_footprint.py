@@ -22,6 +22,7 @@ NARROW_RUNS = [
     "incremental_refresh",
     "publish_gold_catalog",
     "csv_monthly_run",
+    "build_warehouse",
 ]
 
 
