@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hostmart.schema import DELIVERY_SCHEMA, require_columns
 from hostmart.sources.filesystem import FileSystem
-from hostmart.sources.scratch import scratch_path
+from hostmart.sources.scratch import COMPRESSION, scratch_path
 from hostmart.sources.task_files import move_files
 
 
@@ -49,19 +50,22 @@ class Inbox:
         move_files(consumed.repartition("path"), self.location, f"{self.archive}/batch-{batch}")
 
     def replay(self, deliveries: DataFrame, waves: int) -> Iterator[str]:
-        """Land stored deliveries in up to `waves` spans of time, oldest first, pausing after each."""
+        """Land stored deliveries in up to `waves` spans of time, oldest first, pausing after each.
+
+        A wave is a range of days, so its rows are copied as they lie, without a sort.
+        """
         require_columns(deliveries, DELIVERY_SCHEMA.names, "the listing delivery")
         deliveries = deliveries.to(DELIVERY_SCHEMA)
-        day = F.unix_date("delivery_date")
-        first, last = deliveries.agg(F.min(day), F.max(day)).first()
-        if first is None:
+        days = sorted(day for (day,) in deliveries.select(F.unix_date("delivery_date")).dropna().distinct().collect())
+        if not days:
             deliveries.write.parquet(f"{self.location}/empty")
             yield f"{self.location}/empty"
             return
-        wave = F.format_string("%06d", F.floor((day - first) * waves / (last - first + 1)))
-        staging = scratch_path(self.spark, "waves")
-        deliveries.withColumn("wave", wave).write.parquet(staging, partitionBy="wave")
-        files = FileSystem(self.spark, staging)
-        for name in files.names(f"{staging}/wave=*"):
-            files.move(f"{staging}/{name}", f"{self.location}/{name}")
+        staging, undated = scratch_path(self.spark, "waves"), F.col("delivery_date").isNull()
+        for wave, in_wave in groupby(days, lambda day: (day - days[0]) * waves // (days[-1] - days[0] + 1)):
+            name, span = f"wave={wave:06d}", list(in_wave)
+            first, last = (F.date_from_unix_date(F.lit(day)) for day in (span[0], span[-1]))
+            rows = deliveries.where(F.col("delivery_date").between(first, last) | (undated & F.lit(wave == 0)))
+            rows.write.parquet(f"{staging}/{name}", compression=COMPRESSION)
+            FileSystem(self.spark, staging).move(f"{staging}/{name}", f"{self.location}/{name}")
             yield f"{self.location}/{name}"

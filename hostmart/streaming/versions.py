@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostmart.ingest.listings import accepted_rows
-from hostmart.models.bronze import dated_rows
+from hostmart.models.bronze import dated_rows, transaction_id
 from hostmart.operators.calendar import earliest
 from hostmart.operators.keys import first_per_key
 from hostmart.operators.versions import with_validity
@@ -13,7 +13,7 @@ from hostmart.sources.stored_table import StoredTable
 from hostmart.sources.warehouse import Warehouse
 
 _KEY = ("listing_id", "valid_from")
-_ATTRIBUTES = ("transaction_id", "host_id", "listing_neighbourhood", "price", "has_availability")
+_ATTRIBUTES = ("host_id", "listing_neighbourhood", "price", "has_availability")
 _ENDS_IN = "ends_in"
 _MONTH = "yyyy-MM"
 
@@ -46,6 +46,7 @@ def merge_versions(table: StoredTable, offered: DataFrame) -> None:
         # shuffle by listing serves both this choice and the validity periods.
         both = versions.unionByName(stored, allowMissingColumns=True).repartition("listing_id")
         versions = first_per_key(both, _KEY, ["delivery_date"])
-    history = with_validity(versions, "listing_id", "valid_from")
+    # The surrogate key does not compress, so it is derived after the shuffles.
+    history = with_validity(versions, "listing_id", "valid_from").selectExpr("*", "string(valid_from) AS scraped_date")
     ends_in = F.coalesce(F.date_format("valid_to", _MONTH), F.lit("open"))
-    table.replace_partitions(history.select(*_KEY, "valid_to", *_ATTRIBUTES, ends_in.alias(_ENDS_IN)))
+    table.replace_partitions(history.select(*_KEY, "valid_to", transaction_id(), *_ATTRIBUTES, ends_in.alias(_ENDS_IN)))

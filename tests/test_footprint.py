@@ -23,6 +23,7 @@ NARROW_RUNS = [
     "publish_gold_catalog",
     "csv_monthly_run",
     "build_warehouse",
+    "stream_listing_history",
 ]
 
 
