@@ -9,7 +9,7 @@ from hostmart.ingest.listings import first_arrivals
 from hostmart.ingest.lookups import as_raw_table
 from hostmart.models.catalog import MODELS, RAW_PREFIX, DerivedModels
 from hostmart.schema import LISTING_KEY, LISTING_KIND
-from hostmart.sources.scratch import materialize
+from hostmart.sources.scratch import COMPRESSION, materialize
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 
@@ -25,6 +25,7 @@ class DirectModels(DerivedModels):
 
     A run that reads the listings more than once names the raw columns that it uses in `shared`. First arrivals
     are then picked once and only those columns are stored; using any other fails instead of giving nulls.
+    A run that reads many columns once names them in `used`, so that they are packed for the shuffle.
     """
 
     def __init__(
@@ -33,11 +34,13 @@ class DirectModels(DerivedModels):
         data_dir: str,
         shared: Sequence[str] = (),
         conventions: Conventions = ESTABLISHED,
+        used: Sequence[str] = (),
     ) -> None:
         super().__init__({}, conventions)
         self._spark = spark
         self._data_dir = data_dir
         self._shared = shared
+        self._used = used
 
     def publish(self, name: str) -> DataFrame:
         """Publish one model in a temporary warehouse, and return it as read back from there."""
@@ -52,11 +55,11 @@ class DirectModels(DerivedModels):
         return as_raw_table(read_table(self._spark, self._data_dir, source), source)
 
     def _raw_listing(self) -> DataFrame:
-        rows = first_arrivals(read_table(self._spark, self._data_dir, DELIVERIES))
+        rows = first_arrivals(read_table(self._spark, self._data_dir, DELIVERIES), self._shared or self._used)
         if not self._shared:
             return rows
         kept = {*LISTING_KEY, *self._shared}
-        stored = materialize(rows.selectExpr(*(name for name in rows.columns if name in kept)))
+        stored = materialize(rows.selectExpr(*(name for name in rows.columns if name in kept)), COMPRESSION)
         return stored.selectExpr(
             *(
                 name if name in kept else f"CAST(raise_error('{name} is not a shared column') AS {kind}) AS {name}"

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hostmart.conventions import CORRECTED
 from hostmart.models import bronze, marts, silver, snapshot
 from hostmart.models.direct import FACT_INPUTS, MEASURE_INPUTS, REVENUE_INPUTS, WEIGHT_INPUTS, DirectModels
-from hostmart.schema import LISTING_KIND
+from hostmart.schema import LISTING_COLUMNS, LISTING_KIND
 from hostmart.sources.warehouse import Warehouse
 
+_LISTING_INPUTS = ("host_id", "listing_neighbourhood", *LISTING_KIND, "has_availability", *silver.NUMBER_READERS)
+
 
 def bronze_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listing rows with a surrogate key and a real date; undated rows go to quarantine."""
@@ -21,14 +23,13 @@ def bronze_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type-2 history of listings after all deliveries; late rows are ignored."""
-    offered = bronze.dated_rows(DirectModels(spark, data_dir)["raw_listing"])
+    offered = bronze.dated_rows(DirectModels(spark, data_dir, used=LISTING_COLUMNS)["raw_listing"])
     return snapshot.merge_snapshot(snapshot.snapshot_table(Warehouse.temporary(spark)), offered)
 
 
 def silver_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and typed listing rows with their LGA code; unreadable numbers go to quarantine."""
-    used = ("host_id", "listing_neighbourhood", *LISTING_KIND, "has_availability", *silver.NUMBER_READERS)
-    return DirectModels(spark, data_dir, shared=used).publish("silver_listing")
+    return DirectModels(spark, data_dir, shared=_LISTING_INPUTS).publish("silver_listing")
 
 
 def silver_host(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ NARROW_RUNS = [
     "csv_monthly_run",
     "build_warehouse",
     "stream_listing_history",
+    "listing_snapshot",
 ]
 
 
