@@ -25,6 +25,7 @@ NARROW_RUNS = [
     "build_warehouse",
     "stream_listing_history",
     "listing_snapshot",
+    "analyst_report",
 ]
 
 
