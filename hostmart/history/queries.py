@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.history import hosts, listings, transfers
-from hostmart.models.bronze import dated_rows
+from hostmart.models.bronze import by_listing, dated_rows
 from hostmart.models.direct import DirectModels
+from hostmart.schema import LISTING_COLUMNS
 from hostmart.sources.warehouse import Warehouse
 
 
 def listing_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored type-2 history of all bronze rows, with late rows in their proper place."""
-    history = listings.full_history(DirectModels(spark, data_dir)["bronze_listing"])
+    history = by_listing(DirectModels(spark, data_dir, used=LISTING_COLUMNS)["bronze_listing"], listings.full_history)
     return Warehouse.temporary(spark).table("silver", "listing_history").replace(history)
 
 

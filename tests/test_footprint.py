@@ -26,6 +26,7 @@ NARROW_RUNS = [
     "stream_listing_history",
     "listing_snapshot",
     "analyst_report",
+    "listing_history_rebuild",
 ]
 
 
