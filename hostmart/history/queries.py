@@ -17,7 +17,7 @@ def listing_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest known version of each listing."""
-    return listings.current_listings(DirectModels(spark, data_dir)["bronze_listing"])
+    return by_listing(DirectModels(spark, data_dir, used=LISTING_COLUMNS)["bronze_listing"], listings.current_listings)
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

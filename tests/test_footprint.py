@@ -27,6 +27,7 @@ NARROW_RUNS = [
     "listing_snapshot",
     "analyst_report",
     "listing_history_rebuild",
+    "listing_current",
 ]
 
 
