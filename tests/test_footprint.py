@@ -28,6 +28,7 @@ NARROW_RUNS = [
     "analyst_report",
     "listing_history_rebuild",
     "listing_current",
+    "silver_listing",
 ]
 
 
