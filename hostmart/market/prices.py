@@ -1,6 +1,6 @@
 """Price reports: subtotals over the star schema, and prices far from their peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmart.functions.arithmetic import mean_amount
@@ -33,8 +33,9 @@ def price_rollup(facts: DataFrame, room_types: DataFrame, property_types: DataFr
     sums = named.groupBy(*_FINEST).agg(
         F.count("*").alias("fact_rows"), F.sum("price").alias("prices"), F.count("price").alias("priced")
     )
-    for member in ("listing_id", "host_id"):
-        sums = sums.unionByName(_first_sightings(named, member), allowMissingColumns=True)
+    # The calendar bounds a listing's rows in a month. A host can have any number, so its repeats are dropped first.
+    for member, sightings in {"listing_id": named, "host_id": named.select(*_FINEST, "host_id").distinct()}.items():
+        sums = sums.unionByName(_first_sightings(sightings, member), allowMissingColumns=True)
     depth = F.col("depth")
     used_levels = (F.when(depth > number, F.col(level)).alias(level) for number, level in enumerate(_LEVELS))
     return (
@@ -66,13 +67,14 @@ def price_outliers(panel: DataFrame, min_peers: int = 10, spreads: int = 3) -> D
     )
 
 
-def _first_sightings(named: DataFrame, member: str) -> DataFrame:
+def _first_sightings(sightings: DataFrame, member: str) -> DataFrame:
     """Per finest group and for each depth, the members that are in no earlier group under the same subtotal."""
-    members = named.groupBy("month_year", member).agg(F.sort_array(F.collect_set(F.array(*_LEVELS))).alias("groups"))
-    group, previous = F.col("group"), F.get("groups", F.col("place") - 1)
-    firsts = (F.count_if(~F.slice(group, 1, depth).eqNullSafe(F.slice(previous, 1, depth))) for depth in _DEPTHS)
+    in_order = Window.partitionBy(member, "month_year").orderBy(*_LEVELS)
+    is_new = [F.row_number().over(in_order) == 1]
+    for level in _LEVELS:
+        is_new.append(is_new[-1] | ~F.lag(level).over(in_order).eqNullSafe(F.col(level)))
     return (
-        members.select("month_year", "groups", F.posexplode("groups").alias("place", "group"))
-        .groupBy("month_year", *(group[number].alias(level) for number, level in enumerate(_LEVELS)))
-        .agg(F.array(*firsts).alias(member))
+        sightings.select(*_FINEST, *(is_new[depth].alias(f"new_{depth}") for depth in _DEPTHS))
+        .groupBy(*_FINEST)
+        .agg(F.array(*(F.count_if(f"new_{depth}") for depth in _DEPTHS)).alias(member))
     )
