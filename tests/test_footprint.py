@@ -31,6 +31,7 @@ NARROW_RUNS = [
     "silver_listing",
     "backfill_listing_folder",
     "star_price_rollup",
+    "stream_load_listings",
 ]
 
 
