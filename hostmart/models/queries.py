@@ -39,7 +39,7 @@ def silver_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing dimension, one row per scrape and LGA code."""
-    return DirectModels(spark, data_dir).publish("dim_listing")
+    return DirectModels(spark, data_dir, used=_LISTING_INPUTS).publish("dim_listing")
 
 
 def dim_host(spark: SparkSession, data_dir: str) -> DataFrame:

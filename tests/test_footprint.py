@@ -32,6 +32,7 @@ NARROW_RUNS = [
     "backfill_listing_folder",
     "star_price_rollup",
     "stream_load_listings",
+    "dim_listing",
 ]
 
 
