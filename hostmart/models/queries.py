@@ -13,7 +13,7 @@ _LISTING_INPUTS = ("host_id", "listing_neighbourhood", *LISTING_KIND, "has_avail
 
 def bronze_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listing rows with a surrogate key and a real date; undated rows go to quarantine."""
-    return DirectModels(spark, data_dir).publish("bronze_listing")
+    return DirectModels(spark, data_dir, used=LISTING_COLUMNS).publish("bronze_listing")
 
 
 def bronze_suburb(spark: SparkSession, data_dir: str) -> DataFrame:

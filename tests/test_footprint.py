@@ -33,6 +33,7 @@ NARROW_RUNS = [
     "star_price_rollup",
     "stream_load_listings",
     "dim_listing",
+    "bronze_listing",
 ]
 
 
