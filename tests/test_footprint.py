@@ -34,6 +34,7 @@ NARROW_RUNS = [
     "stream_load_listings",
     "dim_listing",
     "bronze_listing",
+    "listing_months",
 ]
 
 
