@@ -98,3 +98,10 @@ def test_large_deliveries_get_more_tasks_and_small_ones_change_nothing(spark, me
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 1024)
     read(own, medium_dir)
     assert sizing()[0] == "1024" and int(sizing()[1]) > int(given[1])
+
+
+def test_a_replay_copies_deliveries_without_sorting_them(spark, small_dir, writes):
+    all_queries()["stream_listing_presence"](spark, small_dir)
+    waves = [(plan, options) for path, plan, options in writes if "/waves-" in path]
+    assert len(waves) == 3
+    assert not any("partitionBy" in options or re.search("Sort|Exchange", plan) for plan, options in waves)
