@@ -35,6 +35,7 @@ NARROW_RUNS = [
     "dim_listing",
     "bronze_listing",
     "listing_months",
+    "load_listings",
 ]
 
 
