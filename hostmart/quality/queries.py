@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.models.direct import FACT_INPUTS, WEIGHT_INPUTS, DirectModels
-from hostmart.models.silver import malformed_cells
+from hostmart.models.silver import ALL_READERS, malformed_cells
 from hostmart.quality import deliveries, layers, links, places
 from hostmart.sources.scratch import materialize
 from hostmart.sources.source_files import DELIVERIES, read_table
@@ -27,7 +27,7 @@ def delivery_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of every raw cell that cannot be read as its date or number."""
-    cells = malformed_cells(DirectModels(spark, data_dir)["raw_listing"])
+    cells = malformed_cells(DirectModels(spark, data_dir, used=tuple(ALL_READERS))["raw_listing"])
     return Warehouse.temporary(spark).table("quarantine", "malformed_values").replace(cells)
 
 

@@ -36,6 +36,7 @@ NARROW_RUNS = [
     "bronze_listing",
     "listing_months",
     "load_listings",
+    "malformed_values",
 ]
 
 
