@@ -96,4 +96,5 @@ def star_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _panel_and_homes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     models = DirectModels(spark, data_dir, shared=REVENUE_INPUTS + ARRIVAL_ORDER)
-    return monthly_panel(models["raw_listing"]), hosts.host_homes(models["bronze_listing"], models["raw_lga_suburbs"])
+    panel = monthly_panel(models["raw_listing"], used=REVENUE_INPUTS)
+    return panel, hosts.host_homes(models["bronze_listing"], models["raw_lga_suburbs"])

@@ -1,5 +1,7 @@
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from hostmart.ingest.listings import accepted_rows, split_off_latest_delivery
 from hostmart.market.panel import merge_into_panel, monthly_panel, panel_table
 from hostmart.sources.source_files import DELIVERIES, read_table
@@ -32,6 +34,12 @@ def test_a_merge_rewrites_only_months_with_changes(spark, warehouse):
     assert panel_table(warehouse).version == 2
 
 
+def test_the_panel_leaves_unused_columns_unread(spark):
+    rows = accepted_rows(deliveries(spark, {"host_id": 7, "price": "80"}))
+    guarded = rows.withColumn("property_type", F.raise_error("property_type was read").cast("string"))
+    assert_same_rows(monthly_panel(guarded, used=["host_id", "price"]).select("host_id", "price"), [("7", 80)])
+
+
 def test_merged_deliveries_give_the_panel_of_all_rows(spark, warehouse, odd_dir):
     rows = read_table(spark, odd_dir, DELIVERIES)
     for delivery in split_off_latest_delivery(rows):
