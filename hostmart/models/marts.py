@@ -59,8 +59,13 @@ def neighbourhood_months(listings: DataFrame, hosts: DataFrame, conventions: Con
     rows = _with_changes(kpis, series.orderBy(month, F.asc_nulls_last("lga_code")), conventions)
     rows = rows.withColumn("changes", F.struct("prev_active_listings", *changes))
     if not conventions.one_code_per_name:
-        rows = rows.withColumn("changes", F.collect_list("changes").over(series.orderBy(month).rangeBetween(0, 0)))
-        rows = rows.withColumn("changes", F.explode("changes"))
+        # Rows are repeated by the number of codes alone, so that counting them computes no measure.
+        codes = series.orderBy(month).rangeBetween(0, 0)
+        rows = (
+            rows.withColumns({"changes": F.collect_list("changes").over(codes), "codes": F.count("*").over(codes)})
+            .withColumn("code", F.explode(F.sequence(F.lit(0), F.col("codes") - 1)))
+            .withColumn("changes", F.col("changes")[F.col("code")])
+        )
     return rows.select(
         *_NEIGHBOURHOOD,
         "month_year",

@@ -62,3 +62,8 @@ def test_a_mart_reads_each_table_once_and_reduces_listings_before_any_shuffle(go
 
 def test_the_price_rollup_multiplies_only_aggregated_rows(gold):
     assert "Expand" not in plan_of(price_rollup(gold["fact_listing"], gold["dim_room_type"], gold["dim_property_type"]))
+
+
+@pytest.mark.parametrize("name", ["mart_listing_neighbourhood", "mart_property_type"])
+def test_counting_a_listing_mart_shuffles_only_its_groups(gold, name):
+    assert not re.search("Join|host_id|price", plan_of(gold[name].groupBy().count(), "formatted"))
