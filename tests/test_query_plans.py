@@ -67,3 +67,11 @@ def test_the_price_rollup_multiplies_only_aggregated_rows(gold):
 @pytest.mark.parametrize("name", ["mart_listing_neighbourhood", "mart_property_type"])
 def test_counting_a_listing_mart_shuffles_only_its_groups(gold, name):
     assert not re.search("Join|host_id|price", plan_of(gold[name].groupBy().count(), "formatted"))
+
+
+@pytest.mark.parametrize("name", ["mart_listing_neighbourhood", "mart_property_type"])
+def test_a_mart_shuffles_whole_number_sums_and_emits_them_group_by_group(gold, name):
+    plan = plan_of(gold[name], "formatted")
+    (per_host,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[host_id.*month_year.*count#.*", plan)
+    assert "isEmpty" not in per_host
+    assert re.search(r"Sort \[.*month_year.*host_id.*price", plan_of(gold[name]))
