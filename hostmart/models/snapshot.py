@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmart.models.bronze import BRONZE_COLUMNS, by_listing, transaction_id
+from hostmart.operators.calendar import latest
 from hostmart.operators.versions import newest_already_known, with_validity, without_late_rows
 from hostmart.sources.stored_table import StoredTable
 from hostmart.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ def listing_snapshot(offered: DataFrame) -> DataFrame:
 
 
 def snapshot_table(warehouse: Warehouse) -> StoredTable:
-    """The stored history. Open versions form one partition; the versions that a delivery closed form another."""
+    """The stored history. Open versions form one partition; the others hold versions closed up to their day."""
     return warehouse.table("silver", "listing_snapshot", partition_by=_SEGMENT)
 
 
@@ -55,8 +56,14 @@ def mark_versions(rows: DataFrame) -> DataFrame:
 
 
 def store_marked_versions(table: StoredTable, marked: DataFrame, label: str | None = None) -> DataFrame:
-    """`rebuild_snapshot` without a shuffle, for raw rows that went through `mark_versions`."""
-    periods = (F.col("updated_at").alias("valid_from"), "valid_to", _segment(F.col("closing_delivery")).alias(_SEGMENT))
+    """`rebuild_snapshot` without a shuffle, for raw rows that went through `mark_versions`.
+
+    All versions that were closed before the latest delivery share one partition, in which a listing's versions stay
+    side by side and compress. Only a late part of one of those older deliveries makes a merge read it.
+    """
+    closing, last_day = F.col("closing_delivery"), latest(marked, "delivery_date")
+    closed_up_to = F.when(closing < last_day, F.date_sub(last_day, 1)).otherwise(closing)
+    periods = (F.col("updated_at").alias("valid_from"), "valid_to", _segment(closed_up_to).alias(_SEGMENT))
     table.replace(marked.where("is_version").select(transaction_id(), *_KEPT[1:], *periods), label)
     return read_snapshot(table)
 
@@ -64,8 +71,8 @@ def store_marked_versions(table: StoredTable, marked: DataFrame, label: str | No
 def merge_snapshot(table: StoredTable, offered: DataFrame, label: str | None = None) -> DataFrame:
     """Merge dated rows into the stored history in one step, and return the history.
 
-    A delivery may come in parts, or again. Only the versions that were still open when the earliest offered delivery
-    came, and those after them, are read and rewritten; for a new delivery these are just the open ones.
+    A delivery may come in parts, or again. Only partitions with versions that were still open when the earliest
+    offered delivery came, or with later ones, are read and rewritten; for a new delivery that is just the open one.
     """
     if not table.exists:
         return rebuild_snapshot(table, offered, label)

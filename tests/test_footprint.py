@@ -1,20 +1,25 @@
 """How much the listing runs send through shuffles, sorts and files."""
 
 import re
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from hostmart import session
+from hostmart.ingest.listings import first_arrivals, load_deliveries
+from hostmart.models.bronze import dated_rows
+from hostmart.models.snapshot import listing_snapshot, snapshot_table
 from hostmart.operators.compact import while_packed
 from hostmart.operators.keys import first_per_key, new_keys_only
+from hostmart.plans.build import build_models
 from hostmart.plans.loads import read_deliveries
 from hostmart.registry import all_queries
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, plan_of
-from tests.made_up import frame
+from tests.made_up import deliveries, frame
 
 NARROW_RUNS = [
     "monthly_refresh",
@@ -107,3 +112,16 @@ def test_a_replay_copies_deliveries_without_sorting_them(spark, small_dir, write
     waves = [(plan, options) for path, plan, options in writes if "/waves-" in path]
     assert len(waves) == 3
     assert not any("partitionBy" in options or re.search("Sort|Exchange", plan) for plan, options in waves)
+
+
+def test_old_versions_are_stored_together_and_still_take_a_late_part(spark, warehouse):
+    scrapes = [{"scraped_date": f"2020-0{month}-10", "delivery_date": date(2020, month, 28)} for month in range(1, 7)]
+    load_deliveries(warehouse, deliveries(spark, *scrapes))
+    build_models(warehouse, ["listing_snapshot"])
+    segments = snapshot_table(warehouse).read().groupBy("segment").count()
+    assert_same_rows(segments, [("closed-2020-06-27", 4), ("closed-2020-06-28", 1), ("open", 1)])
+
+    late_part = {"scraped_date": "2020-03-20", "delivery_date": date(2020, 3, 28), "source_file": "b.csv"}
+    load_deliveries(warehouse, deliveries(spark, late_part))
+    history = build_models(warehouse, ["listing_snapshot"])["listing_snapshot"]
+    assert_same_rows(history, listing_snapshot(dated_rows(first_arrivals(deliveries(spark, *scrapes, late_part)))))
