@@ -125,3 +125,14 @@ def test_old_versions_are_stored_together_and_still_take_a_late_part(spark, ware
     load_deliveries(warehouse, deliveries(spark, late_part))
     history = build_models(warehouse, ["listing_snapshot"])["listing_snapshot"]
     assert_same_rows(history, listing_snapshot(dated_rows(first_arrivals(deliveries(spark, *scrapes, late_part)))))
+
+
+def test_a_build_shuffles_file_and_line_only_for_the_rows_that_it_quarantines(spark, warehouse, writes):
+    rows = deliveries(spark, {}, {"scraped_date": "soon", "source_file": "b.csv"})
+    load_deliveries(warehouse, rows)
+    writes.clear()
+    build_models(warehouse, ["bronze_listing"])
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plan for _, plan, _ in writes))
+    assert "line_no" not in shuffled
+    undated = warehouse.table("quarantine", "bronze_listing").read().select("source_file", "line_no")
+    assert_same_rows(undated, rows.where("scraped_date = 'soon'").select("source_file", "line_no"))
