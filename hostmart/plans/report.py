@@ -9,7 +9,8 @@ from hostmart.analysis import questions
 from hostmart.conventions import ESTABLISHED, Conventions
 from hostmart.models.marts import neighbourhood_months
 from hostmart.models.stored import StoredModels
-from hostmart.session import run_together
+from hostmart.operators.joins import estimated_bytes
+from hostmart.session import fit_tasks_to, run_together
 from hostmart.sources.scratch import materialize
 from hostmart.sources.stored_table import StoredTable
 from hostmart.sources.warehouse import Warehouse
@@ -27,6 +28,7 @@ def write_report(warehouse: Warehouse, output: str, conventions: Conventions = E
     spark = warehouse.spark
     gold = StoredModels(warehouse, conventions)
     listings, lgas = gold["dim_listing"], gold["dim_lga"]
+    fit_tasks_to(spark, estimated_bytes(listings))
     mart = materialize(neighbourhood_months(listings, gold["dim_host"], conventions).select(*_MART_COLUMNS))
     answers = {
         "top_bottom_areas": partial(questions.top_bottom_areas, mart, lgas, conventions=conventions),

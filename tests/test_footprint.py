@@ -12,9 +12,11 @@ from hostmart.ingest.listings import first_arrivals, load_deliveries
 from hostmart.models.bronze import dated_rows
 from hostmart.models.snapshot import listing_snapshot, snapshot_table
 from hostmart.operators.compact import while_packed
+from hostmart.operators.joins import estimated_bytes
 from hostmart.operators.keys import first_per_key, new_keys_only
 from hostmart.plans.build import build_models
 from hostmart.plans.loads import read_deliveries
+from hostmart.plans.report import REPORT_TABLES, write_report
 from hostmart.registry import all_queries
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
@@ -136,3 +138,12 @@ def test_a_build_shuffles_file_and_line_only_for_the_rows_that_it_quarantines(sp
     assert "line_no" not in shuffled
     undated = warehouse.table("quarantine", "bronze_listing").read().select("source_file", "line_no")
     assert_same_rows(undated, rows.where("scraped_date = 'soon'").select("source_file", "line_no"))
+
+
+def test_the_report_sizes_its_tasks_by_the_gold_tables(spark, warehouse, tmp_path, monkeypatch):
+    load_deliveries(warehouse, deliveries(spark, {}))
+    stored_bytes = estimated_bytes(build_models(warehouse, REPORT_TABLES)["dim_listing"])
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", stored_bytes // 12)
+    own = spark.newSession()
+    write_report(Warehouse(own, warehouse.location), str(tmp_path / "report"))
+    assert own.conf.get("spark.sql.shuffle.partitions") == "12"
