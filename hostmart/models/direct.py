@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hostmart.conventions import ESTABLISHED, Conventions
-from hostmart.ingest.listings import first_arrivals
+from hostmart.ingest.listings import first_arrivals, listing_text, stored_first_arrivals
 from hostmart.ingest.lookups import as_raw_table
 from hostmart.models.catalog import MODELS, RAW_PREFIX, DerivedModels
-from hostmart.schema import LISTING_KEY, LISTING_KIND
-from hostmart.sources.scratch import COMPRESSION, materialize
+from hostmart.schema import LISTING_KIND
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 
@@ -55,14 +54,14 @@ class DirectModels(DerivedModels):
         return as_raw_table(read_table(self._spark, self._data_dir, source), source)
 
     def _raw_listing(self) -> DataFrame:
-        rows = first_arrivals(read_table(self._spark, self._data_dir, DELIVERIES), self._shared or self._used)
+        deliveries = read_table(self._spark, self._data_dir, DELIVERIES)
         if not self._shared:
-            return rows
-        kept = {*LISTING_KEY, *self._shared}
-        stored = materialize(rows.selectExpr(*(name for name in rows.columns if name in kept)), COMPRESSION)
+            return first_arrivals(deliveries, self._used)
+        stored = stored_first_arrivals(deliveries, self._shared)
+        kept = stored.columns
         return stored.selectExpr(
             *(
                 name if name in kept else f"CAST(raise_error('{name} is not a shared column') AS {kind}) AS {name}"
-                for name, kind in rows.dtypes
+                for name, kind in listing_text(deliveries).dtypes
             )
         )

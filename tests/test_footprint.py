@@ -10,7 +10,9 @@ from pyspark.sql import DataFrameWriter
 from hostmart import session
 from hostmart.ingest.listings import first_arrivals, load_deliveries
 from hostmart.models.bronze import dated_rows
+from hostmart.models.direct import DirectModels
 from hostmart.models.snapshot import listing_snapshot, snapshot_table
+from hostmart.operators import keys
 from hostmart.operators.compact import while_packed
 from hostmart.operators.joins import estimated_bytes
 from hostmart.operators.keys import first_per_key, new_keys_only
@@ -18,6 +20,7 @@ from hostmart.plans.build import build_models
 from hostmart.plans.loads import read_deliveries
 from hostmart.plans.report import REPORT_TABLES, write_report
 from hostmart.registry import all_queries
+from hostmart.schema import LISTING_COLUMNS
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, plan_of
@@ -60,6 +63,19 @@ def writes(monkeypatch) -> list[tuple[str, str, dict]]:
     return seen
 
 
+@pytest.fixture
+def sorted_rows(monkeypatch) -> list[int]:
+    """The number of rows in each sort by which `new_keys_only` settles keys."""
+    counts = []
+
+    def count(rows, key, order):
+        counts.append(rows.count())
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(keys, "first_per_key", count)
+    return counts
+
+
 def plan_text(rows) -> str:
     """The formatted plan. Unlike printed output, it can be taken in several threads at once."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
@@ -147,3 +163,11 @@ def test_the_report_sizes_its_tasks_by_the_gold_tables(spark, warehouse, tmp_pat
     own = spark.newSession()
     write_report(Warehouse(own, warehouse.location), str(tmp_path / "report"))
     assert own.conf.get("spark.sql.shuffle.partitions") == "12"
+
+
+def test_wide_models_sort_only_the_rows_of_repeated_keys(spark, tmp_path, sorted_rows):
+    rows = deliveries(spark, *({"listing_id": number} for number in range(50)), {"listing_id": 7, "price": "1"})
+    rows.write.parquet(str(tmp_path / f"{DELIVERIES}.parquet"))
+    raw = DirectModels(spark, str(tmp_path), shared=LISTING_COLUMNS)["raw_listing"]
+    assert_same_rows(raw.select("listing_id", "price"), [(str(number), "100") for number in range(50)])
+    assert sorted_rows == [2]
