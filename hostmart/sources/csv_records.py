@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the call stack, whatever the length of a field.
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_WITHOUT_QUOTES = r'[^"\r\n]*+'
+_RECORD = rf"({_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 ENDS_INSIDE_QUOTES = rf"(?:{_FIELD},)*+{_OPENED}"
 
 

@@ -171,3 +171,11 @@ def test_wide_models_sort_only_the_rows_of_repeated_keys(spark, tmp_path, sorted
     raw = DirectModels(spark, str(tmp_path), shared=LISTING_COLUMNS)["raw_listing"]
     assert_same_rows(raw.select("listing_id", "price"), [(str(number), "100") for number in range(50)])
     assert sorted_rows == [2]
+
+
+def test_a_load_finds_repeated_keys_without_reading_the_other_columns(spark, warehouse, tmp_path, writes):
+    deliveries(spark, {"host_name": "x" * 256}, {"price": "1"}, {"price": "2"}).write.parquet(str(tmp_path / "rows"))
+    load_deliveries(warehouse, spark.read.parquet(str(tmp_path / "rows")))
+    (counting,) = [plan for _, plan, _ in writes if "bit_or" in plan]
+    assert re.findall("ReadSchema: (.*)", counting) == ["struct<listing_id:bigint,scraped_date:string>"]
+    assert_same_rows(warehouse.raw("listing").read().select("price"), [("1",)])
