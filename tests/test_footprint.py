@@ -179,3 +179,9 @@ def test_a_load_finds_repeated_keys_without_reading_the_other_columns(spark, war
     (counting,) = [plan for _, plan, _ in writes if "bit_or" in plan]
     assert re.findall("ReadSchema: (.*)", counting) == ["struct<listing_id:bigint,scraped_date:string>"]
     assert_same_rows(warehouse.raw("listing").read().select("price"), [("1",)])
+
+
+def test_a_filling_bitmap_sends_few_single_keys_through_the_shuffle(spark, sorted_rows):
+    rows = spark.range(20_000).selectExpr("string(id) key", "id")
+    assert new_keys_only(rows, rows.where("id < 400"), ["key"], ["id"], words=128).count() == 19_600
+    assert 400 <= sorted_rows[0] < 600
