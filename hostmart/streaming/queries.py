@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hostmart import session
 from hostmart.operators.joins import estimated_bytes
 from hostmart.sources.scratch import scratch_path
 from hostmart.sources.source_files import DELIVERIES, read_table
@@ -20,7 +21,6 @@ from hostmart.streaming.presence import read_presence
 from hostmart.streaming.versions import read_versions
 
 WAVES = 3
-SOURCE_BYTES_PER_STATE_PARTITION = 1024**3
 
 
 def stream_load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def stream_area_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods of each listing on the market as a stream tracks them."""
     source_bytes = estimated_bytes(read_table(spark, data_dir, DELIVERIES))
-    partitions = max(spark.sparkContext.defaultParallelism, source_bytes // SOURCE_BYTES_PER_STATE_PARTITION)
+    # One partition of state for each split of a wave keeps the sorts around the state in memory.
+    partitions = max(spark.sparkContext.defaultParallelism, source_bytes // (WAVES * session.SPLIT_BYTES))
     return read_presence(_replay(spark, data_dir, partial(jobs.start_listing_presence, state_partitions=partitions)))
 
 

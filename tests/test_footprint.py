@@ -23,6 +23,8 @@ from hostmart.registry import all_queries
 from hostmart.schema import LISTING_COLUMNS
 from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
+from hostmart.streaming import jobs
+from hostmart.streaming.queries import WAVES, stream_listing_presence
 from tests.compare import assert_same_rows, plan_of
 from tests.made_up import deliveries, frame
 
@@ -185,3 +187,19 @@ def test_a_filling_bitmap_sends_few_single_keys_through_the_shuffle(spark, sorte
     rows = spark.range(20_000).selectExpr("string(id) key", "id")
     assert new_keys_only(rows, rows.where("id < 400"), ["key"], ["id"], words=128).count() == 19_600
     assert 400 <= sorted_rows[0] < 600
+
+
+def test_a_larger_replay_gets_more_state_partitions_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    def record(*arguments, **options):
+        streams.append(start(*arguments, **options))
+        return streams[-1]
+
+    streams, start, splits = [], jobs.start_listing_presence, spark.sparkContext.defaultParallelism + 2
+    deliveries(spark, {}).coalesce(1).write.parquet(str(tmp_path / f"{DELIVERIES}.parquet"))
+    source_bytes = estimated_bytes(read_table(spark, str(tmp_path), DELIVERIES))
+    monkeypatch.setattr(session, "SPLIT_BYTES", source_bytes // (WAVES * splits))
+    monkeypatch.setattr(jobs, "start_listing_presence", record)
+    day = date(2020, 5, 10)
+    assert_same_rows(stream_listing_presence(spark.newSession(), str(tmp_path)), [("1", day, day, 1)])
+    assert streams[0].lastProgress.stateOperators[0].numShufflePartitions >= splits
+    assert streams[0]._jsq.sparkSession().conf().get("spark.sql.files.maxPartitionBytes") == str(session.SPLIT_BYTES)
