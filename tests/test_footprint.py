@@ -25,7 +25,7 @@ from hostmart.sources.source_files import DELIVERIES, read_table
 from hostmart.sources.warehouse import Warehouse
 from hostmart.streaming import jobs
 from hostmart.streaming.queries import WAVES, stream_listing_presence
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, tuples
 from tests.made_up import deliveries, frame
 
 NARROW_RUNS = [
@@ -203,3 +203,12 @@ def test_a_larger_replay_gets_more_state_partitions_instead_of_larger_ones(spark
     assert_same_rows(stream_listing_presence(spark.newSession(), str(tmp_path)), [("1", day, day, 1)])
     assert streams[0].lastProgress.stateOperators[0].numShufflePartitions >= splits
     assert streams[0]._jsq.sparkSession().conf().get("spark.sql.files.maxPartitionBytes") == str(session.SPLIT_BYTES)
+
+
+def test_keys_are_counted_by_five_bytes_and_survive_a_shared_hash(spark):
+    rows = spark.range(4_000_000).selectExpr("string(id) key", "id").withColumn("hash", keys.key_hash(["key"]))
+    assert rows.where(f"hash NOT BETWEEN 0 AND {2**40 - 1}").isEmpty()
+    shared = tuples(rows.join(rows.groupBy("hash").count().where("count > 1"), "hash").select("key", "id"))
+    colliding = frame(spark, shared, "key string, id long")
+    assert shared
+    assert_same_rows(new_keys_only(colliding, colliding.limit(0), ["key"], ["id"]), shared)
